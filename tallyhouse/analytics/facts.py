@@ -14,9 +14,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import rules
-from tallyhouse.cleaning.truth import Part, build_truth
-from tallyhouse.functions.arithmetic import MICROS, holds, micros, sum_or_zero
+from tallyhouse.cleaning.truth import Part, build_truth, review_age, ticket_active
+from tallyhouse.functions.arithmetic import MICROS, micros, sum_or_zero
 from tallyhouse.functions.labels import month_label
 from tallyhouse.operators.frames import named
 from tallyhouse.runtime import materialize
@@ -52,11 +51,6 @@ _COUNTS = {
 }
 
 
-def review_age(as_of: date) -> Column:
-    """Days from the last stock count to ``as_of``; negative for a count dated later."""
-    return F.expr(f"datediff(DATE '{as_of.isoformat()}', last_review)")
-
-
 @cache
 def _derived(as_of: date, has_feedback: bool) -> dict[str, Column]:
     columns = {
@@ -65,7 +59,7 @@ def _derived(as_of: date, has_feedback: bool) -> dict[str, Column]:
         "ghost_revenue": F.expr("if(is_ghost, revenue, NULL)"),
     }
     if has_feedback:
-        columns["ticket_active"] = holds(F.col("ticket_share") > rules.ACTIVE_TICKET_SHARE)
+        columns["ticket_active"] = ticket_active()
     return columns
 
 

@@ -244,6 +244,5 @@ def ghost_sku_matches(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def catalog_conflicts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """SKUs listed more than once, and the revenue that they overstate."""
     sold = sales.kept(read_table(spark, data_dir, "raw_transactions"), as_of)
-    listings = inventory.standardise(read_table(spark, data_dir, "raw_inventory"))
-    costed = inventory.repair_costs(listings, inventory.measure_costs(listings))
-    return catalog.catalog_conflicts(sold, costed)
+    listings = inventory.clean_costs(read_table(spark, data_dir, "raw_inventory"))
+    return catalog.catalog_conflicts(sold, listings)

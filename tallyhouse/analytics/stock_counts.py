@@ -5,15 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.facts import (
-    Keys,
-    count_of,
-    means,
-    review_age,
-    summarise,
-    tally_sums,
-    ticket_rate,
-)
+from tallyhouse.analytics.facts import Keys, count_of, means, summarise, tally_sums, ticket_rate
+from tallyhouse.cleaning.truth import review_age
 from tallyhouse.functions.arithmetic import MICROS, micros
 from tallyhouse.functions.statistics import pearson
 from tallyhouse.operators.asof import with_latest_event

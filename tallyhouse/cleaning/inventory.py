@@ -98,9 +98,14 @@ def repair_costs(listings: DataFrame, rule: CostRule) -> DataFrame:
     return fill_with(rule.fences.blank_outliers(listings, "unit_cost"), {"unit_cost": rule.median})
 
 
+def clamp_stock(listings: DataFrame) -> DataFrame:
+    """Raise negative stock to zero."""
+    return listings.withColumn("stock", clamp(F.col("stock"), lower=0))
+
+
 def repair_supply(listings: DataFrame, medians: dict[str, Median]) -> DataFrame:
     """Fill stock and lead time, and only then raise negative stock to zero."""
-    return fill_with(listings, medians).withColumn("stock", clamp(F.col("stock"), lower=0))
+    return clamp_stock(fill_with(listings, medians))
 
 
 def repair(listings: DataFrame, costs: CostRule, supply: dict[str, Median]) -> DataFrame:
@@ -119,6 +124,18 @@ def clean(raw: DataFrame) -> DataFrame:
     return repair(listings, *measure(listings))
 
 
+def clean_costs(raw: DataFrame) -> DataFrame:
+    """Standardise the product master and repair nothing but its costs."""
+    listings = standardise(raw)
+    return repair_costs(listings, measure_costs(listings))
+
+
+def clean_supply(raw: DataFrame) -> DataFrame:
+    """Standardise the product master and repair nothing but its stock and lead times."""
+    listings = standardise(raw)
+    return repair_supply(listings, measure_supply(listings))
+
+
 def cost_exceptions(raw: DataFrame) -> DataFrame:
     """The listings with an outlying or non-positive cost, as they stand before repair."""
     listings = standardise(raw)

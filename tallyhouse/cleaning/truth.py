@@ -12,16 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import rules
 from tallyhouse.cleaning import feedback, inventory, sales
-from tallyhouse.functions.arithmetic import MICROS, micros, percentage
+from tallyhouse.functions.arithmetic import MICROS, holds, micros, percentage
 from tallyhouse.operators.joins import EVEN, Crowding, balanced_join, measure_crowding
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE
 from tallyhouse.sources.tables import Tables
 
+KEY = ("sale_seq", "inventory_seq")
 COLUMNS = (
-    "sale_seq",
-    "inventory_seq",
+    *KEY,
     *SALES.columns,
     *(name for name in INVENTORY.columns if name != INVENTORY.key),
     "catalog_match",
@@ -106,6 +107,16 @@ def margin(unit_cost: str = "unit_cost", shipping_cost: str = "shipping_cost") -
     return (F.col("quantity") * markup - micros(shipping_cost)) / MICROS
 
 
+def ticket_active() -> Column:
+    """Whether most of a sale's responses report a ticket; false for a tie or without feedback."""
+    return holds(F.col("ticket_share") > rules.ACTIVE_TICKET_SHARE)
+
+
+def review_age(as_of: date) -> Column:
+    """Days from the last stock count to ``as_of``; negative for a count dated later."""
+    return F.expr(f"datediff(DATE '{as_of.isoformat()}', last_review)")
+
+
 @cache
 def _measure_steps() -> list[dict[str, Column]]:
     amounts = {
@@ -134,22 +145,21 @@ def assemble(clean: Tables, hot: HotKeys, parts: Part = Part.ALL) -> DataFrame:
 
 def clean_tables(raw: Tables, as_of: date, parts: Part = Part.ALL) -> Tables:
     """Clean the three tables side by side, repairing only the columns of the given parts."""
-
-    def listings() -> DataFrame:
-        if Part.MARGIN | Part.SUPPLY in parts:
-            return inventory.clean(raw.inventory)
-        rows = inventory.standardise(raw.inventory)
-        if Part.MARGIN in parts:
-            return inventory.repair_costs(rows, inventory.measure_costs(rows))
-        if Part.SUPPLY in parts:
-            return inventory.repair_supply(rows, inventory.measure_supply(rows))
-        return rows
-
-    sold = partial(sales.clean if Part.MARGIN in parts else sales.kept, raw.sales, as_of)
-    responses = partial(
-        feedback.clean if Part.FEEDBACK in parts else feedback.first_responses, raw.feedback
+    inventory_step = {
+        Part.BASIC: inventory.standardise,
+        Part.MARGIN: inventory.clean_costs,
+        Part.SUPPLY: inventory.clean_supply,
+        Part.MARGIN | Part.SUPPLY: inventory.clean,
+    }[parts & ~Part.FEEDBACK]
+    sales_step = sales.clean if Part.MARGIN in parts else sales.kept
+    feedback_step = feedback.clean if Part.FEEDBACK in parts else feedback.first_responses
+    cleaned = concurrently(
+        raw.sales.sparkSession,
+        lambda: inventory_step(raw.inventory),
+        lambda: sales_step(raw.sales, as_of),
+        lambda: feedback_step(raw.feedback),
     )
-    return Tables(*concurrently(raw.sales.sparkSession, listings, sold, responses))
+    return Tables(*cleaned)
 
 
 def prepare(raw: Tables, as_of: date, parts: Part = Part.ALL) -> tuple[Tables, HotKeys]:

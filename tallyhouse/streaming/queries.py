@@ -57,19 +57,13 @@ def stream_online_freeze_list(
 ) -> DataFrame:
     """The SKUs that are losing money Online, kept current as sales arrive."""
     store = open_store(spark, output_dir)
-    listings = inventory.standardise(read_table(spark, data_dir, INVENTORY.table))
-    costs, medians = concurrently(
+    listings, medians = concurrently(
         spark,
-        lambda: inventory.measure_costs(listings),
+        lambda: inventory.clean_costs(read_table(spark, data_dir, INVENTORY.table)),
         lambda: sales.measure(sales.kept(read_table(spark, data_dir, SALES.table), as_of)),
     )
-    freeze_list.start(
-        _stream(spark, data_dir, SALES),
-        inventory.repair_costs(listings, costs),
-        medians["shipping_cost"].value,
-        store,
-        as_of,
-    ).awaitTermination()
+    sold, shipping_fill = _stream(spark, data_dir, SALES), medians["shipping_cost"].value
+    freeze_list.start(sold, listings, shipping_fill, store, as_of).awaitTermination()
     return freeze_list.read(store)
 
 
