@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.arithmetic import clamp, exact_mean, holds, within
 from tallyhouse.functions.cells import number, text, whole_number
+from tallyhouse.functions.labels import in_any_case
 from tallyhouse.operators.dedupe import keep_first, later_repeats
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.repair import Median, fill_with, measure_medians
@@ -20,7 +21,7 @@ FILLED_COLUMNS = ("product_rating", "age", "nps")
 
 def has_ticket() -> Column:
     """Whether ``ticket_text`` is one of the answers that mean yes; padding makes it a no."""
-    return holds(F.lower("ticket_text").isin(*rules.TICKET_ANSWERS))
+    return holds(F.col("ticket_text").isin(*in_any_case(rules.TICKET_ANSWERS)))
 
 
 @cache

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.arithmetic import MICROS, clamp, holds, micros
 from tallyhouse.functions.cells import calendar_date, number, strip, text, whole_number
-from tallyhouse.functions.labels import canonical_code, canonical_label
+from tallyhouse.functions.labels import canonical_code, canonical_label, resolve_alias
+from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.repair import Fences, Median, fill_with, measure_fences, measure_medians
 from tallyhouse.runtime import concurrently
 
@@ -39,12 +40,13 @@ def _readers() -> dict[str, Column]:
 
 
 @cache
-def labels() -> dict[str, Column]:
-    """The standard spelling of each label column, once its missing cells are null."""
-    return {
-        "category": canonical_label(F.col("category"), rules.MISSING_LABEL, rules.CATEGORY_ALIASES),
-        "warehouse": canonical_code(F.col("warehouse")),
-    }
+def label_steps() -> list[dict[str, Column]]:
+    """Projections that standardise the label columns, once their missing cells are null."""
+    category = F.col("category")
+    return [
+        {"category": canonical_label(category), "warehouse": canonical_code(F.col("warehouse"))},
+        {"category": resolve_alias(category, rules.CATEGORY_ALIASES, rules.MISSING_LABEL)},
+    ]
 
 
 @cache
@@ -63,14 +65,12 @@ def _lead_time_steps() -> list[dict[str, Column]]:
 
 def parse_lead_time(frame: DataFrame) -> DataFrame:
     """Turn ``lead_time_days`` such as ``4-8 días`` or ``Inmediato`` into days, or else null."""
-    for step in _lead_time_steps():
-        frame = frame.withColumns(step)
-    return frame.drop("_shortest", "_longest")
+    return in_steps(frame, _lead_time_steps()).drop("_shortest", "_longest")
 
 
 def standardise(raw: DataFrame) -> DataFrame:
     """Type every column and standardise the labels, without repairing anything."""
-    return parse_lead_time(raw.withColumns(_readers())).withColumns(labels())
+    return in_steps(parse_lead_time(raw.withColumns(_readers())), label_steps())
 
 
 def measure_costs(listings: DataFrame) -> CostRule:

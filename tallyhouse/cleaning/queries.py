@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import feedback, inventory, sales, truth
 from tallyhouse.cleaning.truth import Part
-from tallyhouse.operators.frames import stack, unfold
+from tallyhouse.operators.frames import in_steps, stack, unfold
 from tallyhouse.operators.repair import fill_with
 from tallyhouse.rules import AS_OF
 from tallyhouse.runtime import concurrently
@@ -186,7 +186,7 @@ def _trace(raw: DataFrame, step: Callable[[DataFrame], DataFrame], *columns: str
 
 
 def _label_sales(raw: DataFrame) -> DataFrame:
-    return sales.typed(raw).withColumns(sales.labels())
+    return in_steps(sales.typed(raw), sales.label_steps())
 
 
 def _limit_feedback(raw: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.arithmetic import MICROS, holds, micros
-from tallyhouse.functions.cells import calendar_date, number, text, whole_number
-from tallyhouse.functions.labels import canonical_label
+from tallyhouse.functions.cells import calendar_date, is_after, number, text, whole_number
+from tallyhouse.functions.labels import canonical_label, resolve_alias
+from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.repair import Median, fill_with, measure_medians
 
 PARSED_COLUMNS = ("sale_date", "quantity", "unit_price", "shipping_cost", "delivery_days")
@@ -36,18 +37,22 @@ def _readers() -> dict[str, Column]:
 @cache
 def _faults(as_of: date) -> dict[str, Column]:
     return {
-        "is_future": holds(F.expr(f"sale_date > DATE '{as_of.isoformat()}'")),
-        "bad_quantity": holds(F.col("quantity") <= 0),
+        "is_future": is_after(F.col("sale_date"), as_of, day_first=True),
+        "bad_quantity": holds(_readers()["quantity"] <= 0),
     }
 
 
 @cache
-def labels() -> dict[str, Column]:
-    """The standard spelling of each label column. A missing status is not guessed."""
-    return {
-        "shipping_status": canonical_label(F.col("shipping_status"), rules.UNKNOWN_STATUS),
-        "city": canonical_label(F.col("city"), rules.MISSING_LABEL, rules.CITY_ALIASES),
-    }
+def label_steps() -> list[dict[str, Column]]:
+    """Projections that standardise the label columns. A missing status is not guessed."""
+    status, city = F.col("shipping_status"), F.col("city")
+    return [
+        {"shipping_status": canonical_label(status), "city": canonical_label(city)},
+        {
+            "shipping_status": F.coalesce(status, F.lit(rules.UNKNOWN_STATUS)),
+            "city": resolve_alias(city, rules.CITY_ALIASES, rules.MISSING_LABEL),
+        },
+    ]
 
 
 @cache
@@ -63,7 +68,7 @@ def typed(raw: DataFrame) -> DataFrame:
 
 def validated(raw: DataFrame, as_of: date) -> DataFrame:
     """All typed sales with the flags ``is_future`` and ``bad_quantity``; null breaks no rule."""
-    return typed(raw).withColumns(_faults(as_of))
+    return raw.withColumns(_readers() | _faults(as_of))
 
 
 def excluded(raw: DataFrame, as_of: date) -> DataFrame:
@@ -73,7 +78,7 @@ def excluded(raw: DataFrame, as_of: date) -> DataFrame:
 
 def kept(raw: DataFrame, as_of: date) -> DataFrame:
     """The valid sales with standard labels. Each row is judged alone, so streams work too."""
-    return validated(raw, as_of).where(f"NOT {IS_EXCLUDED}").drop(*FAULTS).withColumns(labels())
+    return in_steps(validated(raw, as_of).where(f"NOT {IS_EXCLUDED}").drop(*FAULTS), label_steps())
 
 
 def measure(kept_sales: DataFrame) -> dict[str, Median]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.cleaning import feedback, inventory, sales
 from tallyhouse.functions.arithmetic import MICROS, holds, micros, percentage
+from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.joins import EVEN, Crowding, balanced_join, measure_crowding
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE
@@ -129,9 +130,7 @@ def _measure_steps() -> list[dict[str, Column]]:
 
 def add_measures(matched: DataFrame) -> DataFrame:
     """Add revenue, margin after goods and shipping, margin percentage and days delivered late."""
-    for step in _measure_steps():
-        matched = matched.withColumns(step)
-    return matched
+    return in_steps(matched, _measure_steps())
 
 
 def assemble(clean: Tables, hot: HotKeys, parts: Part = Part.ALL) -> DataFrame:

@@ -4,6 +4,7 @@ Most cells are written plainly, so each reader tests for the plain form first an
 general, slower route for the rest.
 """
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
@@ -103,3 +104,13 @@ def calendar_date(cell: Column, *, day_first: bool) -> Column:
         )
         .try_cast("date")
     )
+
+
+def is_after(cell: Column, day: date, *, day_first: bool) -> Column:
+    """Whether the cell is a readable date after ``day``. Never null.
+
+    Text that ends in an earlier year cannot be, which spares most cells the parsing.
+    """
+    ends_in_earlier_year = F.substring(cell, -5, 5).between("/0000", f"/{day.year - 1:04d}")
+    is_later = calendar_date(cell, day_first=day_first) > F.lit(day.isoformat()).cast("date")
+    return F.coalesce(F.when(~ends_in_earlier_year, is_later), F.lit(False))

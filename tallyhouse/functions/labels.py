@@ -1,7 +1,7 @@
 """Standard spellings for free-text labels, and labels for calendar months."""
 
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Iterable, Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,30 +12,23 @@ _CAPITALISED_WORDS = r"^\p{Lu}\p{Ll}*+(?: \p{Lu}\p{Ll}*+)*+\z"
 _LETTERS_AND_SPACES = r"^[\p{L} ]*+\z"
 
 
-def title_case(cell: Column) -> Column:
-    """Capitalise every run of letters, so ``audio_hogar`` becomes ``Audio_Hogar``.
+def canonical_label(cell: Column) -> Column:
+    """Strip a label and capitalise every run of letters: ``audio_hogar`` gives ``Audio_Hogar``.
 
     ``initcap`` only starts a word after a space, so other text is capitalised run by run.
     """
-    runs = F.regexp_extract_all(cell, F.lit(r"\p{L}++|\P{L}++"), 0)
-    return F.when(cell.rlike(_LETTERS_AND_SPACES), F.initcap(cell)).otherwise(
-        F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    runs = F.regexp_extract_all(strip(cell), F.lit(r"\p{L}++|\P{L}++"), 0)
+    return (
+        F.when(cell.rlike(_CAPITALISED_WORDS), cell)
+        .when(cell.rlike(_LETTERS_AND_SPACES), F.initcap(F.trim(cell)))
+        .otherwise(F.array_join(F.transform(runs, lambda run: F.initcap(run)), ""))
     )
 
 
-def canonical_label(cell: Column, missing: str, aliases: Mapping[str, str] | None = None) -> Column:
-    """Strip a label and replace it by its alias or else title-case it; null becomes ``missing``.
-
-    ``aliases`` is keyed by lower-case spelling.
-    """
-    stripped = strip(cell)
-    is_canonical = cell.rlike(_CAPITALISED_WORDS)
-    rewritten = title_case(stripped)
-    if aliases:
-        lookup = F.create_map(*map(F.lit, chain.from_iterable(aliases.items())))
-        is_canonical &= ~cell.isin(*(spelling.title() for spelling in aliases))
-        rewritten = F.coalesce(F.try_element_at(lookup, F.lower(stripped)), rewritten)
-    return F.coalesce(F.when(is_canonical, cell).otherwise(rewritten), F.lit(missing))
+def resolve_alias(label: Column, aliases: Mapping[str, str], missing: str) -> Column:
+    """Replace a canonical label by the one it stands for, and null by ``missing``."""
+    meanings = (F.when(label == spelling.title(), meant) for spelling, meant in aliases.items())
+    return F.coalesce(*meanings, label, F.lit(missing))
 
 
 def canonical_code(cell: Column) -> Column:
@@ -43,6 +36,15 @@ def canonical_code(cell: Column) -> Column:
     return F.upper(strip(cell))
 
 
+def in_any_case(words: Iterable[str]) -> list[str]:
+    """All ways to capitalise some short words. Looking these up is cheaper than lower-casing."""
+    return [
+        "".join(letters)
+        for word in words
+        for letters in product(*(sorted({letter, letter.upper()}) for letter in word))
+    ]
+
+
 def month_label(day: Column | str, undated: str | None = None) -> Column:
     """The ``yyyy-MM`` of a date, or ``undated`` without one. No time zone is involved."""
     day = F.col(day) if isinstance(day, str) else day

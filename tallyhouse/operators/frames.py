@@ -15,6 +15,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def in_steps(frame: DataFrame, steps: Iterable[dict[str, Column]]) -> DataFrame:
+    """Apply projections one after another, so that a later one can reuse a costly earlier value."""
+    return reduce(DataFrame.withColumns, steps, frame)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

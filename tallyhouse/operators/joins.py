@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SLOTS_PER_PARTITION = 32
 PIECES_PER_PARTITION = 8
-MIN_PIECE_ROWS = 25_000
+MIN_PIECE_ROWS = 50_000
 
 # The most rows of a narrow lookup table that may be sent to every executor.
 BROADCAST_ROWS = 100_000

@@ -3,14 +3,14 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.cleaning import feedback, inventory, sales
 from tallyhouse.functions.cells import text
 from tallyhouse.functions.labels import month_label
-from tallyhouse.operators.frames import labelled, named, stack
+from tallyhouse.operators.frames import in_steps, named, stack
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.schemas import SALES, SEQUENCE
 from tallyhouse.sources.tables import Tables, with_raw_text
@@ -22,20 +22,11 @@ def label_mapping(raw: Tables) -> DataFrame:
     Spellings are counted first, so each is standardised once and not once per row.
     """
     label_rules = [
-        (raw.inventory, inventory.labels()),
-        (raw.sales, sales.labels()),
-        (raw.feedback, {"ticket_text": feedback.has_ticket().cast("string")}),
+        (raw.inventory, inventory.label_steps()),
+        (raw.sales, sales.label_steps()),
+        (raw.feedback, [{"ticket_text": feedback.has_ticket().cast("string")}]),
     ]
-    return stack(
-        labelled(
-            table.groupBy(text(name).alias(name))
-            .count()
-            .select(*named(raw_value=F.col(name), clean_value=rule, row_count=F.col("count"))),
-            column_name=name,
-        )
-        for table, labels in label_rules
-        for name, rule in labels.items()
-    )
+    return stack(_spellings(table, name, steps) for table, steps in label_rules for name in steps[0])
 
 
 def parse_failures(raw: Tables) -> DataFrame:
@@ -98,6 +89,14 @@ def quality_trend(raw_sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _spellings(raw: DataFrame, name: str, steps: list[dict[str, Column]]) -> DataFrame:
+    counts = raw.groupBy(text(name).alias(name)).count().withColumn("raw_value", F.col(name))
+    cleaned = in_steps(counts, ({name: step[name]} for step in steps if name in step))
+    return cleaned.selectExpr(
+        f"'{name}' AS column_name", "raw_value", f"{name} AS clean_value", "count AS row_count"
+    )
+
+
 def _outcomes(
     raw: DataFrame, read: Callable[[DataFrame], DataFrame], columns: Sequence[str]
 ) -> DataFrame:
