@@ -9,7 +9,6 @@ Totals are 0 without values, means are null without values, and means weigh ever
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.truth import Part, build_truth, review_age, ticket_active
 from tallyhouse.functions.arithmetic import MICROS, micros, sum_or_zero
 from tallyhouse.functions.labels import month_label
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import named
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.tables import read_raw
@@ -51,7 +51,7 @@ _COUNTS = {
 }
 
 
-@cache
+@built_once
 def _derived(as_of: date, has_feedback: bool) -> dict[str, Column]:
     columns = {
         "sale_month": month_label("sale_date"),
@@ -63,7 +63,7 @@ def _derived(as_of: date, has_feedback: bool) -> dict[str, Column]:
     return columns
 
 
-@cache
+@built_once
 def _tallies(columns: tuple[str, ...]) -> dict[str, Column]:
     tallies = {name: F.expr(share) for name, (needs, share) in _COUNTS.items() if needs in columns}
     for name in _AMOUNTS:
@@ -84,7 +84,7 @@ def load_facts(spark: SparkSession, data_dir: str, as_of: date, parts: Part) ->
     return sale_facts(build_truth(read_raw(spark, data_dir), as_of, parts), as_of)
 
 
-@cache
+@built_once
 def count_of(what: str) -> Column:
     """Measure: how many ``sales``, ``orders``, ``units``, ``ghosts``, ``tickets`` or ``late``.
 
@@ -98,13 +98,13 @@ def values_of(amount: str) -> Column:
     return count_of(f"{amount}_values")
 
 
-@cache
+@built_once
 def total(amount: str) -> Column:
     """Measure: the sum of a column."""
     return sum_or_zero(f"{_TALLY}{amount}_sum") / MICROS
 
 
-@cache
+@built_once
 def mean(amount: str) -> Column:
     """Measure: the mean of a column."""
     return F.try_divide(F.sum(f"{_TALLY}{amount}_sum"), values_of(amount) * MICROS)
@@ -120,7 +120,7 @@ def means(*amounts: str) -> dict[str, Column]:
     return {amount: mean(amount) for amount in amounts}
 
 
-@cache
+@built_once
 def ticket_rate() -> Column:
     """Measure: the share of all sales, with or without feedback, that have an active ticket."""
     return F.try_divide(count_of("tickets"), count_of("sales"))

@@ -25,7 +25,7 @@ KPI_SECTION = "kpi"
 
 
 def summary_entries(facts: DataFrame) -> DataFrame:
-    """Every number of the briefing as ``(section, entry, amount)``, from one pass over the facts."""
+    """Every number of the briefing as ``(section, entry, amount)``, from a single scan."""
     by_sku, by_zone = roll_up_many(
         facts,
         [["sku_id"], service.ZONE],

@@ -1,7 +1,5 @@
 """Customer feedback: the first response per id counts, with repaired rating, age and score."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tallyhouse import rules
 from tallyhouse.functions.arithmetic import clamp, exact_mean, holds, within
 from tallyhouse.functions.cells import number, text, whole_number
 from tallyhouse.functions.labels import in_any_case
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.dedupe import keep_first, later_repeats
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.repair import Median, fill_with, measure_medians
@@ -24,7 +23,7 @@ def has_ticket() -> Column:
     return holds(F.col("ticket_text").isin(*in_any_case(rules.TICKET_ANSWERS)))
 
 
-@cache
+@built_once
 def _readers() -> dict[str, Column]:
     return {
         "feedback_id": text("feedback_id"),
@@ -40,7 +39,7 @@ def _readers() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _limits() -> dict[str, Column]:
     return {
         "product_rating": within(F.col("product_rating"), *rules.RATING_RANGE),
@@ -49,7 +48,7 @@ def _limits() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _means_per_sale() -> list[Column]:
     return named(
         nps=exact_mean("nps"),

@@ -1,15 +1,15 @@
 """The product master: standard labels, and repaired stock, lead time and cost. No row is lost."""
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.functions.arithmetic import MICROS, clamp, holds, micros
+from tallyhouse.functions.arithmetic import along, clamp, holds
 from tallyhouse.functions.cells import calendar_date, number, strip, text, whole_number
 from tallyhouse.functions.labels import canonical_code, canonical_label, resolve_alias
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.repair import Fences, Median, fill_with, measure_fences, measure_medians
 from tallyhouse.runtime import concurrently
@@ -26,7 +26,7 @@ class CostRule:
     median: Median
 
 
-@cache
+@built_once
 def _readers() -> dict[str, Column]:
     return {
         "sku_id": text("sku_id"),
@@ -39,7 +39,7 @@ def _readers() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def label_steps() -> list[dict[str, Column]]:
     """Projections that standardise the label columns, once their missing cells are null."""
     category = F.col("category")
@@ -49,7 +49,7 @@ def label_steps() -> list[dict[str, Column]]:
     ]
 
 
-@cache
+@built_once
 def _lead_time_steps() -> list[dict[str, Column]]:
     """Projections from free text to days. A single number is a range that ends where it starts."""
     phrase = F.col("lead_time_days")
@@ -58,7 +58,7 @@ def _lead_time_steps() -> list[dict[str, Column]]:
         "_shortest": number(F.substring_index(phrase, "-", 1)),
         "_longest": number(F.substr(phrase, F.instr(phrase, "-") + 1)),
     }
-    midpoint = (micros("_shortest") + micros("_longest")) / (2 * MICROS)
+    midpoint = along(F.col("_shortest"), F.col("_longest"), 0.5)
     days = F.when(phrase == rules.LEAD_TIME_IMMEDIATE, 0.0).otherwise(midpoint)
     return [{"lead_time_days": bare}, ends, {"lead_time_days": days}]
 

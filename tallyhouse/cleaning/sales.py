@@ -1,7 +1,6 @@
 """Sales: future and non-positive sales are set aside, and the rest is filled and standardised."""
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tallyhouse import rules
 from tallyhouse.functions.arithmetic import MICROS, holds, micros
 from tallyhouse.functions.cells import calendar_date, is_after, number, text, whole_number
 from tallyhouse.functions.labels import canonical_label, resolve_alias
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.repair import Median, fill_with, measure_medians
 
@@ -18,7 +18,7 @@ FAULTS = ("is_future", "bad_quantity")
 IS_EXCLUDED = f"({' OR '.join(FAULTS)})"
 
 
-@cache
+@built_once
 def _readers() -> dict[str, Column]:
     return {
         "transaction_id": text("transaction_id"),
@@ -34,7 +34,7 @@ def _readers() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _faults(as_of: date) -> dict[str, Column]:
     return {
         "is_future": is_after(F.col("sale_date"), as_of, day_first=True),
@@ -42,7 +42,7 @@ def _faults(as_of: date) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def label_steps() -> list[dict[str, Column]]:
     """Projections that standardise the label columns. A missing status is not guessed."""
     status, city = F.col("shipping_status"), F.col("city")
@@ -55,7 +55,7 @@ def label_steps() -> list[dict[str, Column]]:
     ]
 
 
-@cache
+@built_once
 def revenue() -> Column:
     """Quantity times unit price of a typed sale."""
     return F.col("quantity") * micros("unit_price") / MICROS

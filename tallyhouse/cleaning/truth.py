@@ -6,7 +6,7 @@ A SKU that is listed twice doubles its sales; ``catalog_conflicts`` reports by h
 
 from datetime import date
 from enum import Flag, auto
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.cleaning import feedback, inventory, sales
 from tallyhouse.functions.arithmetic import MICROS, holds, micros, percentage
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import in_steps
 from tallyhouse.operators.joins import EVEN, Crowding, balanced_join, measure_crowding
 from tallyhouse.runtime import concurrently
@@ -118,14 +119,14 @@ def review_age(as_of: date) -> Column:
     return F.expr(f"datediff(DATE '{as_of.isoformat()}', last_review)")
 
 
-@cache
+@built_once
 def _measure_steps() -> list[dict[str, Column]]:
     amounts = {
         "revenue": sales.revenue(),
         "margin": margin(),
         "delivery_gap_days": (F.col("delivery_days") * MICROS - micros("lead_time_days")) / MICROS,
     }
-    return [amounts, {"margin_pct": percentage("margin", "revenue")}]
+    return [amounts, {"margin_pct": percentage(micros("margin"), micros("revenue"))}]
 
 
 def add_measures(matched: DataFrame) -> DataFrame:
@@ -135,8 +136,10 @@ def add_measures(matched: DataFrame) -> DataFrame:
 
 def assemble(clean: Tables, hot: HotKeys, parts: Part = Part.ALL) -> DataFrame:
     """Join clean tables into the truth table, leaving out the columns of the other parts."""
-    # Feedback goes first: it is narrower than a listing and never multiplies rows.
-    sold = join_feedback(clean.sales, clean.feedback, hot) if Part.FEEDBACK in parts else clean.sales
+    sold = clean.sales
+    if Part.FEEDBACK in parts:
+        # Feedback goes first: it is narrower than a listing and never multiplies rows.
+        sold = join_feedback(sold, clean.feedback, hot)
     omitted = {name for part, names in PART_COLUMNS.items() if part not in parts for name in names}
     measured = add_measures(join_catalog(sold, clean.inventory, hot))
     return measured.selectExpr(*(name for name in COLUMNS if name not in omitted))

@@ -21,6 +21,13 @@ def micros(amount: Column | str) -> Column:
     return F.when(whole / MICROS == amount, whole).otherwise(scaled)
 
 
+def along(start: Column, end: Column, share: Column | float) -> Column:
+    """The point ``share`` of the way from ``start`` to ``end``, which may lie beyond either."""
+    origin = micros(start)
+    moved = (origin + (micros(end) - origin) * share) / MICROS
+    return F.when(start == end, start).otherwise(moved)
+
+
 def exact_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 without any."""
     return F.coalesce(F.sum(micros(amount)), F.lit(0.0)) / MICROS

@@ -5,11 +5,12 @@ general, slower route for the rest.
 """
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.memo import built_once
+
 # Cell texts that mean "no value". Case and spaces count.
 MISSING_TOKENS = (
     "",
@@ -61,7 +62,7 @@ def unless_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
-@cache
+@built_once
 def text(name: str) -> Column:
     """The named raw column as written, with missing cells as null."""
     return unless_missing(F.col(name))

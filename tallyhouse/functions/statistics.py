@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def varies(value: Column) -> Column:
-    """Aggregate: whether the values differ. A constant's variance can round to just above 0."""
+    """Aggregate: whether the values differ. A constant's variance can end up just above 0."""
     return F.min(value) < F.max(value)
 
 

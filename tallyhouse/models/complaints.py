@@ -10,25 +10,30 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import exact_mean
+from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.joins import balanced_join, measure_crowding
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.runtime import concurrently, materialize, use_all_cores
 from tallyhouse.sources.schemas import SEQUENCE
 
-# Word stems of each theme, in lower case and without accents. The first theme that fits is taken.
+# How the words of each theme begin, in lower case and without accents. The first theme that fits
+# a clause is taken.
 THEME_STEMS = {
-    "price": "preci car[oa]s?\\b carisim barat cobr cuesta cost factur vale valor descuent pag[aoeu]",
-    "support": "soporte asesor reclam garantia reembols devoluc contest respond atenci atiend queja",
-    "quality": "calidad defect danad rot[oa] rajad rayad fall[ao] apag encend enciend funcion bateri "
-    "pantall carcasa calient mancha golp pieza",
-    "delivery": "entreg envi[oa] paquete repart mensajer transport lleg tard demor retras lent "
-    "extravi perdid rastre guia",
+    "price": r"preci|car[oa]s?\b|carisim|barat|cobr|cuesta|cost|factur|vale|descuent|pag[aoeu]",
+    "support": r"soporte|asesor|reclam|garantia|reembols|devoluc|contest|respond|atenci|queja",
+    "quality": (
+        r"calidad|defect|danad|rot[oa]|rajad|rayad|fall[ao]|falt[ao]|apag|encend|enciend|funcion"
+        r"|bateri|pantall|carcasa|(?:re)?calient|mancha|golp|pieza"
+    ),
+    "delivery": (
+        r"entreg|envi[oa]|paquete|repart|mensajer|transport|lleg|tard|demor|retras|lent|extravi"
+        r"|perdid|rastre|guia"
+    ),
 }
 OTHER_THEME = "other"
 
-# A complaint word is this many times as common among the unhappy, and this many standard errors.
+# A complaint word is this many times as common among the unhappy, and by this many standard errors.
 MIN_LIFT = 1.5
 MIN_Z_SCORE = 2.5
 
@@ -36,6 +41,7 @@ MIN_WORD_LENGTH = 4
 TOP_TERMS = 5
 
 _ACCENTED, _PLAIN = "áéíóúüñ", "aeiouun"
+_CLAUSE_BREAK = r"[.,;:!?()\r\n]+"
 
 
 def complaint_themes(responses: DataFrame, truth: DataFrame) -> DataFrame:
@@ -44,53 +50,75 @@ def complaint_themes(responses: DataFrame, truth: DataFrame) -> DataFrame:
     ``responses`` are first responses with unfilled scores. ``share_pct`` relates to all of the
     category's unhappy responses with a comment; a comment may raise several themes, or none.
     """
-    scored = responses.where("nps IS NOT NULL AND comment_text IS NOT NULL")
-    comments = materialize(scored.select(SEQUENCE, "transaction_id", "nps", "comment_text"))
-    unhappy, vocabulary = concurrently(
+    comments = materialize(
+        responses.where("nps IS NOT NULL AND comment_text IS NOT NULL").selectExpr(
+            SEQUENCE, "transaction_id", "nps", "comment_text", "sha2(comment_text, 256) AS text_id"
+        )
+    )
+    unhappy, complaints = concurrently(
         comments.sparkSession,
-        lambda: materialize(_by_category(comments.where("nps < 0"), truth)),
+        lambda: materialize(_unhappy_texts(comments, truth)),
         lambda: materialize(_complaint_words(comments)),
     )
-    words = _words(unhappy)
-    crowding = measure_crowding(words, "word", SEQUENCE)
-    complaints = materialize(balanced_join(words, vocabulary, "word", left_crowding=crowding))
+    # Spark's size estimates do not allow for one row per word, so broadcasts are ruled out.
+    complaints = complaints.hint("merge")
 
     topic = ["category", "theme"]
     reach = (
-        complaints.select(*topic, SEQUENCE, "nps")
-        .distinct()
+        unhappy.join(complaints.select("text_id", "theme").distinct(), "text_id")
         .groupBy(*topic)
-        .agg(*named(responses=F.count("*"), nps=exact_mean("nps")))
+        .agg(*named(responses=F.sum("writers"), nps=exact_sum("nps_sum") / F.sum("writers")))
     )
-    usage = complaints.groupBy(*topic, "word").agg(F.count_distinct(SEQUENCE).alias("uses"))
+    usage = unhappy.join(complaints, "text_id").groupBy(*topic, "word").sum("writers")
     terms = (
-        top_rows(usage, [F.desc("uses"), "word"], TOP_TERMS, topic)
+        top_rows(usage, [F.desc("sum(writers)"), "word"], TOP_TERMS, topic)
         .groupBy(*topic)
         .agg(F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY sort_order) AS top_terms"))
     )
+    sizes = unhappy.groupBy("category").agg(F.sum("writers").alias("size"))
     return (
         reach.join(terms, topic)
-        .join(unhappy.groupBy("category").count(), "category")
-        .selectExpr(*topic, "responses", "100 * responses / count AS share_pct", "nps", "top_terms")
+        .join(sizes, "category")
+        .selectExpr(*topic, "responses", "100 * responses / size AS share_pct", "nps", "top_terms")
     )
 
 
-def _by_category(comments: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each comment once for every category that its sale has."""
+def _unhappy_texts(comments: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per category and distinct comment: how many unhappy customers wrote it, and their scores."""
+    unhappy = comments.where("nps < 0")
     categories = truth.select("transaction_id", "category").dropna().distinct()
-    crowding = measure_crowding(comments, "transaction_id", SEQUENCE)
-    matched = balanced_join(comments, categories, "transaction_id", left_crowding=crowding)
-    return matched.drop("transaction_id")
+    crowding = measure_crowding(unhappy, "transaction_id", SEQUENCE)
+    return (
+        balanced_join(unhappy, categories, "transaction_id", left_crowding=crowding)
+        .groupBy("category", "text_id")
+        .agg(*named(writers=F.count("*"), nps_sum=exact_sum("nps")))
+    )
 
 
-def _words(comments: DataFrame) -> DataFrame:
+def _complaint_words(comments: DataFrame) -> DataFrame:
+    """The complaint words of each distinct comment, as ``(text_id, theme, word)``."""
+    writers = [F.expr("count_if(nps < 0) AS bad"), F.expr("count_if(nps >= 0) AS good")]
+    texts = materialize(comments.groupBy("text_id", "comment_text").agg(*writers))
+    words = materialize(_words(use_all_cores(texts)).distinct())
+    usage = (
+        words.drop("theme")
+        .distinct()
+        .groupBy("word")
+        .agg(*named(bad=F.sum("bad"), good=F.sum("good")))
+    )
+    telling = usage.where(_is_telling(*texts.selectExpr("sum(bad)", "sum(good)").first()))
+    crowding = measure_crowding(words, "word", "text_id")
+    found = balanced_join(words, telling.select("word"), "word", left_crowding=crowding)
+    return found.select("text_id", "theme", "word")
+
+
+def _words(texts: DataFrame) -> DataFrame:
     """Replace each whole comment by its meaningful words, with the theme of their clause."""
-    unmarked = F.regexp_replace(F.lower("comment_text"), r"\p{M}", "")
-    clauses = F.array_distinct(F.split(F.translate(unmarked, _ACCENTED, _PLAIN), r"[.,;:!?()\r\n]+"))
+    plain = F.translate(F.regexp_replace(F.lower("comment_text"), r"\p{M}", ""), _ACCENTED, _PLAIN)
     words = F.regexp_extract_all("clause", F.lit(rf"\p{{L}}{{{MIN_WORD_LENGTH},}}"), 0)
     stop_words = ", ".join(f"'{word}'" for word in StopWordsRemover.loadDefaultStopWords("spanish"))
     return (
-        comments.withColumn("clause", F.explode(clauses))
+        texts.withColumn("clause", F.explode(F.array_distinct(F.split(plain, _CLAUSE_BREAK))))
         .withColumn("theme", _theme(F.col("clause")))
         .withColumn("word", F.explode(words))
         .where(f"word NOT IN ({stop_words.translate(str.maketrans(_ACCENTED, _PLAIN))})")
@@ -99,22 +127,15 @@ def _words(comments: DataFrame) -> DataFrame:
 
 
 def _theme(clause: Column) -> Column:
-    fits = (
-        F.when(clause.rlike(rf"\b(?:{'|'.join(stems.split())})"), theme)
-        for theme, stems in THEME_STEMS.items()
-    )
+    fits = (F.when(clause.rlike(rf"\b(?:{stems})"), theme) for theme, stems in THEME_STEMS.items())
     return F.coalesce(*fits, F.lit(OTHER_THEME))
 
 
-def _complaint_words(comments: DataFrame) -> DataFrame:
-    """The words that pass a two-proportion test between unhappy and other commenters."""
-    unhappy, others = comments.selectExpr("count_if(nps < 0)", "count_if(nps >= 0)").first()
-    users = _words(comments).select(SEQUENCE, "word", "nps").distinct().groupBy("word")
-    counts = users.agg(*map(F.expr, ["count_if(nps < 0) AS bad", "count_if(nps >= 0) AS good"]))
+def _is_telling(unhappy: int | None, others: int | None) -> Column:
+    """A two-proportion test of a word's use. With nobody to compare with, every word passes."""
     if not (unhappy and others):
-        return counts.select("word")
+        return F.lit(True)
     bad_share, good_share = F.col("bad") / unhappy, F.col("good") / others
     pooled = (F.col("bad") + F.col("good")) / (unhappy + others)
     error = F.sqrt(pooled * (1 - pooled) * (1 / unhappy + 1 / others))
-    telling = (bad_share >= MIN_LIFT * good_share) & (bad_share - good_share >= MIN_Z_SCORE * error)
-    return counts.where(telling).select("word")
+    return (bad_share >= MIN_LIFT * good_share) & (bad_share - good_share >= MIN_Z_SCORE * error)

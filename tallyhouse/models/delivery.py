@@ -19,7 +19,7 @@ _DEPENDENT = 1e-11
 
 
 def delivery_effect_split(truth: DataFrame, delivery_fences: Fences) -> DataFrame:
-    """Each city's delivery time adjusted for its warehouses, and each warehouse's for its cities."""
+    """The delivery time of each city and of each warehouse, adjusted for the other factor."""
     delivered = truth.dropna(subset=["warehouse", "delivery_days"]).where(
         ~delivery_fences.is_outlier("delivery_days")
     )

@@ -27,6 +27,10 @@ MONTHS_FOR_SEASON = 13
 # A forecast stays within this factor of the slowest and of the busiest month seen.
 MAX_SWING = 2.0
 
+# Relative errors up to this size are ordinary noise, and weigh in the fit by their square.
+_USUAL_ERROR = 0.05
+_REWEIGHTINGS = 25
+
 
 def demand_forecast(truth: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
     """Forecast ``horizon`` months from ``first_month`` on, using only the sales before it.
@@ -69,8 +73,9 @@ def demand_forecast(truth: DataFrame, first_month: date, horizon: int = 3) -> Da
 def project_total(history: Mapping[int, int], targets: Sequence[int]) -> list[float]:
     """Extend positive monthly totals to the target months; months are counted from year 0.
 
-    The logarithm of units per day is fitted by a line plus a yearly wave. Months weigh by size and
-    recency, so that a few sales with a mistyped year cannot tilt the line.
+    The logarithm of units per day is fitted by a line plus a yearly wave. Old and nearly empty
+    months weigh little, and the fit minimises absolute errors, so that neither a few sales with a
+    mistyped year nor one freak month can tilt it.
     """
     if not history:
         return [0.0] * len(targets)
@@ -79,15 +84,26 @@ def project_total(history: Mapping[int, int], targets: Sequence[int]) -> list[fl
 
     def design(at: np.ndarray) -> np.ndarray:
         angle = at * (2 * np.pi / 12)
-        return np.stack([np.ones(len(at)), at - months[-1], np.sin(angle), np.cos(angle)][:terms], 1)
+        columns = [np.ones(len(at)), at - months[-1], np.sin(angle), np.cos(angle)]
+        return np.column_stack(columns[:terms])
 
     def days(at: np.ndarray) -> np.ndarray:
         return np.array([calendar.monthrange(m // 12, m % 12 + 1)[1] for m in at.tolist()])
 
     log_rate = np.log(units / days(months))
-    weight = np.sqrt(units * 0.5 ** ((months[-1] - months) / HALF_LIFE))
-    curve = np.linalg.lstsq(design(months) * weight[:, None], log_rate * weight)[0]
+    weight = np.minimum(units, np.median(units[-12:])) * 0.5 ** ((months[-1] - months) / HALF_LIFE)
+    curve = _fit_robustly(design(months), log_rate, weight)
 
     ahead, swing = np.array(targets), np.log(MAX_SWING)
     bounded = np.clip(design(ahead) @ curve, log_rate.min() - swing, log_rate.max() + swing)
     return (np.exp(bounded) * days(ahead)).tolist()
+
+
+def _fit_robustly(design: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Huber regression, by iteratively reweighted least squares."""
+    error = np.zeros(len(target))
+    for _ in range(_REWEIGHTINGS):
+        root = np.sqrt(weight / np.maximum(error, _USUAL_ERROR))
+        coefficients = np.linalg.lstsq(design * root[:, None], target * root)[0]
+        error = np.abs(target - design @ coefficients)
+    return coefficients

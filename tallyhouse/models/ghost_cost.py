@@ -12,9 +12,6 @@ from tallyhouse.operators.repair import measure_fences
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import SEQUENCE
 
-# The share of training SKUs, at each end of the markups, that the fitted line ignores.
-MARKUP_TAIL = 0.02
-
 # Below this variance of log prices, a slope cannot be told and cost is taken as proportional.
 _MIN_PRICE_VARIANCE = 1e-3
 
@@ -63,25 +60,21 @@ def ghost_margin_estimate(clean_sales: DataFrame, listings: DataFrame) -> DataFr
 def _known_costs(listings: DataFrame) -> DataFrame:
     """Each SKU's first listing, with its cost unless that is missing or an exception."""
     suspect = inventory.is_cost_exception(measure_fences(listings, "unit_cost"))
-    costs = listings.select("sku_id", SEQUENCE, F.when(~suspect, F.col("unit_cost")).alias("known_cost"))
-    return keep_first(costs, "sku_id", SEQUENCE)
+    known_cost = F.when(~suspect, F.col("unit_cost")).alias("known_cost")
+    return keep_first(listings.select("sku_id", SEQUENCE, known_cost), "sku_id", SEQUENCE)
 
 
 def _fit_cost(training: DataFrame) -> Column:
-    """Fit log cost to mean log price. The oddest markups, mostly mistyped costs, are left out."""
-    markup = F.expr("log_price - ln(known_cost)")
-    usual = training.agg(F.percentile_approx(markup, [MARKUP_TAIL, 1 - MARKUP_TAIL])).first()[0]
-    if usual is None:
+    """Fit log cost to mean log price. Outlying markups, mostly mistyped costs, are left out."""
+    marked_up = training.selectExpr("*", "round(log_price - ln(known_cost), 3) AS markup")
+    usual = marked_up.where(~measure_fences(marked_up, "markup").is_outlier("markup"))
+    mean_price, mean_cost, variance, covariance = usual.selectExpr(
+        "avg(log_price)",
+        "avg(ln(known_cost))",
+        "var_pop(log_price)",
+        "covar_pop(log_price, ln(known_cost))",
+    ).first()
+    if mean_cost is None:
         return F.lit(None).cast("double")
-    mean_price, mean_cost, variance, covariance = (
-        training.where(markup.between(*usual))
-        .selectExpr(
-            "avg(log_price)",
-            "avg(ln(known_cost))",
-            "var_pop(log_price)",
-            "covar_pop(log_price, ln(known_cost))",
-        )
-        .first()
-    )
     slope = covariance / variance if variance > _MIN_PRICE_VARIANCE else 1.0
     return F.exp(mean_cost + slope * (F.col("log_price") - mean_price))

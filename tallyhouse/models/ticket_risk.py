@@ -49,9 +49,8 @@ def ticket_risk(facts: DataFrame, score_from: date) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    encoded = hasher.transform(rows)
-    training = encoded.where("NOT is_recent").selectExpr("double(ticket_active) AS label", "features")
-    recent = encoded.where("is_recent")
+    encoded = hasher.transform(rows).withColumn("label", F.col("ticket_active").cast("double"))
+    training, recent = encoded.where("NOT is_recent"), encoded.where("is_recent")
 
     training_rows, ticket_rate = training.selectExpr("count(*)", "avg(label)").first()
     if ticket_rate in (None, 0, 1):

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.frames import named, small_frame
 from tallyhouse.operators.joins import balanced_join, measure_crowding
 from tallyhouse.runtime import materialize
 
@@ -29,9 +29,8 @@ def additive_effects(
     Returns ``(factor, label, row_count, mean, adjusted_mean)``: each label's plain mean, and the
     overall mean plus the label's effect.
     """
-    pairs = materialize(
-        rows.groupBy(*factors).agg(F.expr("count(*) AS n"), F.expr(f"double(sum({value})) AS total"))
-    )
+    sums = named(n=F.count("*"), total=F.sum(value).cast("double"))
+    pairs = materialize(rows.groupBy(*factors).agg(*sums))
     pair_count, overall, magnitude = pairs.selectExpr(
         "count(*)", "zeroifnull(sum(total) / sum(n))", "zeroifnull(sum(total * total / n))"
     ).first()

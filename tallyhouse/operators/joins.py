@@ -1,13 +1,12 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows.
 
 Adaptive execution only splits a skewed partition if both join inputs come straight from a shuffle,
-and never on the optional side of an outer join. The joins here salt crowded keys instead. Keys are
-hashed into a fixed number of slots and the rows per slot are counted, so that measuring is one
-narrow scan whose result does not grow with the table. Only rows in crowded slots get a salt, and
-only their partners on the other side are repeated.
+and never on the optional side of an outer join. The joins here salt crowded keys instead. Only rows
+with a crowded key get a salt, and only their partners on the other side are repeated.
 """
 
 import math
+import statistics
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,38 +14,38 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLOTS_PER_PARTITION = 32
+# A key is crowded if it has more rows than one piece: an eighth of a shuffle partition, or this
+# minimum, below which splitting is not worth it.
 PIECES_PER_PARTITION = 8
 MIN_PIECE_ROWS = 50_000
 
+# Keys are first counted in hash slots, so that no task has to report all of its keys.
+SLOTS_PER_PARTITION = 16
+MAX_SLOTS = 65_536
+
 # The most rows of a narrow lookup table that may be sent to every executor.
 BROADCAST_ROWS = 100_000
 
 
-def _slot(key: str, slots: int) -> str:
-    return f"pmod(xxhash64({key}), {slots})"
-
-
 @dataclass(frozen=True)
 class Crowding:
-    """Into how many pieces the crowded key slots of one join input are split.
+    """Into how many pieces the crowded keys of one join input are split, by hash of the key.
 
     ``row_id`` names a column that differs between the rows of a key. The salt is its hash, so a
     retried task sends every row where the lost task sent it.
     """
 
     row_id: str = ""
-    slots: int = 1
     pieces: Mapping[int, int] = field(default_factory=dict)
 
     def pieces_of(self, key: str) -> str:
         """SQL for the number of pieces of a row's key."""
         tiers = defaultdict(list)
-        for slot, count in sorted(self.pieces.items()):
-            tiers[count].append(str(slot))
+        for key_hash, count in sorted(self.pieces.items()):
+            tiers[count].append(str(key_hash))
         branches = " ".join(
-            f"WHEN {_slot(key, self.slots)} IN ({', '.join(slots)}) THEN {count}"
-            for count, slots in tiers.items()
+            f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {count}"
+            for count, hashes in tiers.items()
         )
         return f"CASE {branches} ELSE 1 END"
 
@@ -57,21 +56,27 @@ EVEN = Crowding()
 def measure_crowding(
     frame: DataFrame, key: str, row_id: str, min_piece_rows: int = MIN_PIECE_ROWS
 ) -> Crowding:
-    """Find the slots of ``key`` that hold more than a small part of one shuffle partition.
+    """Find the crowded keys of a table; there are at most eight per shuffle partition.
 
-    Only speed depends on the result, so it may be measured on a raw table and used for the
-    cleaned one.
+    One scan of the key column counts rows per slot. Only if some slots stand out does a second
+    scan count the keys in those. Nothing but speed depends on the result, so it may be measured on
+    a raw table and used for the cleaned one.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = partitions * SLOTS_PER_PARTITION
-    sizes = dict(frame.groupBy(F.expr(_slot(key, slots))).count().collect())
-    piece_rows = max(sum(sizes.values()) / (partitions * PIECES_PER_PARTITION), min_piece_rows)
-    pieces = {
-        slot: 2 ** math.ceil(math.log2(rows / piece_rows))
-        for slot, rows in sizes.items()
-        if rows > piece_rows
-    }
-    return Crowding(row_id, slots, pieces)
+    slots = min(partitions * SLOTS_PER_PARTITION, MAX_SLOTS)
+    hashes = frame.selectExpr(f"xxhash64({key}) AS hash", f"pmod(xxhash64({key}), {slots}) AS slot")
+
+    sizes = dict(hashes.groupBy("slot").count().collect())
+    piece = max(sum(sizes.values()) / (partitions * PIECES_PER_PARTITION), min_piece_rows)
+    usual = statistics.median(sizes.get(slot, 0) for slot in range(slots))
+    suspects = [str(slot) for slot, rows in sizes.items() if rows > 1.25 * usual + 0.75 * piece]
+    if not suspects:
+        return EVEN
+
+    keys = hashes.where(f"slot IN ({', '.join(suspects)})").groupBy("hash").count()
+    crowded = keys.where(f"count > {piece}").collect()
+    pieces = {key_hash: 2 ** math.ceil(math.log2(rows / piece)) for key_hash, rows in crowded}
+    return Crowding(row_id, pieces)
 
 
 def _salt(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import canonical_code
+from tallyhouse.runtime import materialize_all, use_all_cores
 
 # A key is a text and an edit. Positive edits are the position of a substitution.
 _SAME, _KNOWN_IS_LONGER, _UNKNOWN_IS_LONGER = 0, -1, -2
@@ -24,15 +25,19 @@ def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
     Returns the unknown rows that have a known code at edit distance 0 or 1, with the smallest
     ``distance``, the ``candidate_count`` at that distance and the lowest candidate as ``match``.
     """
+    unknown, known = map(use_all_cores, materialize_all(unknown, known.select(code)))
+    probes = _keys(unknown, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
+    # Spark's size estimates do not allow for one row per character, so broadcasts are ruled out.
+    probes = probes.hint("merge")
     candidates = (
-        _keys(known.select(code), code, shortened=_KNOWN_IS_LONGER, whole=_UNKNOWN_IS_LONGER)
-        .groupBy("edit", "key")
+        _keys(known, code, shortened=_KNOWN_IS_LONGER, whole=_UNKNOWN_IS_LONGER)
+        .join(probes, ["key", "edit"], "semi")
+        .groupBy("key", "edit")
         .agg(F.expr("count(*) AS candidates"), F.min(code).alias("lowest"))
     )
-    probes = _keys(unknown, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
     same = f"FILTER (WHERE edit = {_SAME})"
     return (
-        probes.join(candidates, ["edit", "key"])
+        probes.join(candidates, ["key", "edit"])
         .groupBy(*unknown.columns)
         .agg(
             F.expr(f"coalesce(min(lowest) {same}, min(lowest)) AS match"),

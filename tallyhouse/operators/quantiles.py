@@ -17,7 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import MICROS, micros
+from tallyhouse.functions.arithmetic import along
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.joins import broadcast_if_small, join_on
 from tallyhouse.runtime import materialize
@@ -168,9 +169,10 @@ def _interpolate(
     return Quantiles(count, quantiles)
 
 
+@built_once
 def _interpolated(probability: float) -> Column:
     """Aggregate over a group's settled brackets: the quantile between its two ranks."""
     whole, rest, denominator = _position(probability)
-    lower = micros(F.expr(f"max(low) FILTER (WHERE rank = {whole})"))
-    upper = micros(F.expr(f"max(low) FILTER (WHERE rank = {whole} + least({rest}, 1))"))
-    return (lower + (upper - lower) * F.expr(f"max({rest})") / denominator) / MICROS
+    lower = F.expr(f"max(low) FILTER (WHERE rank = {whole})")
+    upper = F.expr(f"max(low) FILTER (WHERE rank = {whole} + least({rest}, 1))")
+    return along(lower, upper, F.expr(f"max({rest}) / {denominator}"))

@@ -10,16 +10,17 @@ from tallyhouse.sources.store import Store
 def write_audit(store: Store, output: Store) -> dict[str, DataFrame]:
     """Compare a store's raw, clean and excluded tables as stored, and publish the audit tables."""
     stored = processed.load(store)
+    clean, excluded, as_of = stored.clean, stored.excluded, stored.as_of
     raw = processed.read_tables(store.current(), processed.RAW)
     with output.draft() as draft:
-        draft.notes["as_of"] = stored.as_of.isoformat()
+        draft.notes["as_of"] = as_of.isoformat()
         tables = draft.write_all(
             {
-                "quality_comparison": profile.quality_comparison(raw, stored.clean, stored.excluded),
-                "cleaning_audit": profile.cleaning_audit(raw, stored.clean),
-                "column_nulls": profile.column_nulls(raw, stored.clean),
-                "exclusion_counts": ledger.exclusion_counts(raw, stored.as_of),
-                "cleaning_ledger": ledger.cleaning_ledger(raw, stored.as_of),
+                "quality_comparison": profile.quality_comparison(raw, clean, excluded),
+                "cleaning_audit": profile.cleaning_audit(raw, clean),
+                "column_nulls": profile.column_nulls(raw, clean),
+                "exclusion_counts": ledger.exclusion_counts(raw, as_of),
+                "cleaning_ledger": ledger.cleaning_ledger(raw, as_of),
             }
         )
         totals = ledger.decision_totals(tables["cleaning_ledger"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import catalog, loyalty, overview, profit, service, stock_counts
 from tallyhouse.analytics.facts import Keys, roll_up_many, sale_facts
 from tallyhouse.analytics.filters import SaleFilter, filter_domains, passing_any, per_filter
+from tallyhouse.functions.arithmetic import holds
 from tallyhouse.operators.frames import small_frame, stack
 from tallyhouse.plans import processed
 from tallyhouse.sources.store import Store
@@ -64,11 +65,11 @@ def refresh_dashboard(
     spark: SparkSession, processed_dir: str, filters: Mapping[int, SaleFilter], output_dir: str
 ) -> Dashboard:
     """Compute the dashboard from a processed store, without cleaning again, and publish it."""
-    stored = processed.load(Store(spark, processed_dir))
+    truth, as_of = processed.read_truth(Store(spark, processed_dir).current())
     dashboard = Dashboard(
-        panels=panels(sale_facts(stored.truth, stored.as_of), filters),
-        correlation_matrix=overview.correlation_matrix(stored.truth),
-        filter_domains=filter_domains(stored.truth),
+        panels=panels(sale_facts(truth, as_of), filters),
+        correlation_matrix=overview.correlation_matrix(truth),
+        filter_domains=filter_domains(truth),
     )
     return Dashboard(**Store(spark, output_dir).publish(dashboard._asdict()))
 
@@ -85,7 +86,7 @@ def _panels(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
     bits = {filter_id: 1 << position for position, filter_id in enumerate(filters)}
     facts = passing_any(facts, conditions)
 
-    mask = sum(F.when(conditions[key], bit).otherwise(0).cast("bigint") for key, bit in bits.items())
+    mask = sum(holds(conditions[key]).cast("bigint") * bit for key, bit in bits.items())
     in_mask = {key: F.expr(f"(mask & {bit}) != 0") for key, bit in bits.items()}
     rolled = roll_up_many(facts.withColumn("mask", mask), [("mask", *grain) for grain in GRAINS])
     sliced = {grain: per_filter(rows, in_mask) for grain, rows in zip(GRAINS, rolled, strict=True)}

@@ -1,4 +1,4 @@
-"""Merging the next exports into the stored raw tables. Merging the same export twice is harmless."""
+"""Merging the next exports into the stored raw tables. Merging one twice is harmless."""
 
 from datetime import date
 

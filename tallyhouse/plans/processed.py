@@ -12,7 +12,7 @@ from tallyhouse.cleaning import feedback, inventory, sales, truth
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.functions.cells import number
 from tallyhouse.operators.frames import labelled, named, stack
-from tallyhouse.runtime import concurrently
+from tallyhouse.runtime import concurrently, use_all_cores
 from tallyhouse.sources.csv_files import read_source_csv
 from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.store import Draft, Snapshot, Store
@@ -71,23 +71,20 @@ def build(raw: Tables, store: Store, as_of: date, keep_raw: bool = True) -> Proc
     has what later audits and refreshes need.
     """
     with store.draft() as draft:
-        draft.tables, draft.notes = {}, {"as_of": as_of.isoformat()}
+        draft.tables, draft.notes = {}, {}
         if keep_raw:
-            raw = Tables(*draft.write_all(dict(zip(RAW, raw, strict=True))).values())
+            draft.write_all(dict(zip(RAW, map(use_all_cores, raw), strict=True)))
+            raw = read_tables(draft, RAW)
         write_cleaned(draft, raw, as_of)
-        rebuild_truth(draft)
+        rebuild_truth(draft, as_of)
     return load(store)
 
 
 def load(store: Store) -> Processed:
     """Load the seven outputs, Parquet or CSV, or fail naming every one that is absent."""
     snapshot = store.current().require(OUTPUTS)
-    return Processed(
-        clean=read_tables(snapshot, CLEAN),
-        excluded=read_tables(snapshot, EXCLUDED),
-        truth=snapshot.read(TRUTH),
-        as_of=date.fromisoformat(snapshot.notes["as_of"]),
-    )
+    clean, excluded = read_tables(snapshot, CLEAN), read_tables(snapshot, EXCLUDED)
+    return Processed(clean, excluded, *read_truth(snapshot))
 
 
 def export_csv(processed: Processed, store: Store) -> None:
@@ -107,7 +104,9 @@ def control_totals(processed: Processed) -> DataFrame:
         TRUTH: ("transaction_id", F.col("margin")),
     }
     figures = named(
-        row_count=F.count("*"), distinct_ids=F.count_distinct("id"), control_total=exact_sum("amount")
+        row_count=F.count("*"),
+        distinct_ids=F.count_distinct("id"),
+        control_total=exact_sum("amount"),
     )
     return stack(
         labelled(table.select(*checks[name]).toDF("id", "amount").agg(*figures), output_name=name)
@@ -120,6 +119,11 @@ def read_tables(snapshot: Snapshot, names: tuple[str, str, str]) -> Tables:
     return Tables(*map(snapshot.require(names).read, names))
 
 
+def read_truth(snapshot: Snapshot) -> tuple[DataFrame, date]:
+    """The truth table of a store, and the day it was built for."""
+    return snapshot.require([TRUTH]).read(TRUTH), date.fromisoformat(snapshot.notes["as_of"])
+
+
 def write_cleaned(draft: Draft, raw: Tables, as_of: date) -> tuple[Tables, Tables]:
     """Write the three clean and the three excluded tables side by side, and return both sets."""
     concurrently(
@@ -142,7 +146,7 @@ def write_sales(draft: Draft, raw: DataFrame, as_of: date) -> DataFrame:
     """Write the clean and the excluded sales; return the former."""
     concurrently(
         raw.sparkSession,
-        lambda: draft.write(CLEAN_SALES, sales.clean(raw, as_of)),
+        lambda: draft.write(CLEAN_SALES, sales.clean(use_all_cores(raw), as_of)),
         lambda: draft.write(EXCLUDED_SALES, sales.excluded(raw, as_of)),
     )
     return draft.read(CLEAN_SALES)
@@ -152,22 +156,23 @@ def write_feedback(draft: Draft, raw: DataFrame) -> DataFrame:
     """Write the clean feedback and its later repeats; return the former."""
     concurrently(
         raw.sparkSession,
-        lambda: draft.write(CLEAN_FEEDBACK, feedback.clean(raw)),
+        lambda: draft.write(CLEAN_FEEDBACK, feedback.clean(use_all_cores(raw))),
         lambda: draft.write(EXCLUDED_FEEDBACK, feedback.excluded(raw)),
     )
     return draft.read(CLEAN_FEEDBACK)
 
 
-def write_truth(draft: Draft, rows: DataFrame) -> DataFrame:
+def write_truth(draft: Draft, rows: DataFrame, as_of: date) -> DataFrame:
     """Write the truth table with each file in date order.
 
     A period filter can then skip most of every file, without the extra shuffle or the many small
     files that a folder per month would cost.
     """
+    draft.notes["as_of"] = as_of.isoformat()
     return draft.write(TRUTH, rows.sortWithinPartitions("sale_date"))
 
 
-def rebuild_truth(draft: Draft) -> DataFrame:
+def rebuild_truth(draft: Draft, as_of: date) -> DataFrame:
     """Write the truth table from the clean tables that the draft holds."""
     clean = read_tables(draft, CLEAN)
-    return write_truth(draft, truth.assemble(clean, truth.measure_hot_keys(clean)))
+    return write_truth(draft, truth.assemble(clean, truth.measure_hot_keys(clean)), as_of)

@@ -15,6 +15,7 @@ from tallyhouse.cleaning.truth import Part, build_truth
 from tallyhouse.plans import dashboard, ingest, merge, processed, refresh, report
 from tallyhouse.quality import profile
 from tallyhouse.rules import AS_OF
+from tallyhouse.runtime import use_all_cores
 from tallyhouse.sources.store import Store, open_store
 from tallyhouse.sources.tables import read_raw, read_table
 
@@ -43,8 +44,10 @@ def truth_table(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Every kept sale with its listing, its feedback, revenue, margin and ghost flag."""
+    raw = read_raw(spark, data_dir)
+    truth = build_truth(raw._replace(sales=use_all_cores(raw.sales)), as_of)
     with open_store(spark, output_dir).draft() as draft:
-        return processed.write_truth(draft, build_truth(read_raw(spark, data_dir), as_of))
+        return processed.write_truth(draft, truth, as_of)
 
 
 def reload_processed_store(
@@ -87,9 +90,9 @@ def kpi_cube(
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the processed store, and from it the dashboard's panels for every saved filter."""
+    """Store the truth table, and compute from it the dashboard's panels for every saved filter."""
     store, output = open_store(spark), open_store(spark, output_dir)
-    processed.build(read_raw(spark, data_dir), store, as_of, keep_raw=False)
+    truth_table(spark, data_dir, as_of, store.root)
     filters = load_filters(read_table(spark, data_dir, "saved_filters"))
     return dashboard.refresh_dashboard(spark, store.root, filters, output.root).panels
 

@@ -44,8 +44,8 @@ def refresh_truth(
                 processed.write_sales(draft, merged.select(SEQUENCE, *SALES.columns), as_of)
 
             concurrently(store.spark, refresh_inventory, refresh_sales)
-            processed.rebuild_truth(draft)
-            draft.notes.update(as_of=as_of.isoformat(), exports=[*applied, export_id])
+            processed.rebuild_truth(draft, as_of)
+            draft.notes["exports"] = [*applied, export_id]
     return restatement(before.read(processed.TRUTH), store.read(processed.TRUTH))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analytics import catalog, loyalty, profit, service, stock_counts, summary
 from tallyhouse.analytics.facts import sale_facts
 from tallyhouse.operators.frames import labelled, stack
+from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.store import Store
 
 FINDINGS = "findings"
@@ -52,7 +53,7 @@ def _headlines(tables: dict[str, DataFrame]) -> DataFrame:
     def first(name: str) -> DataFrame:
         return tables[name].where("sort_order = 1")
 
-    worst_channel = tables["loss_exposure"].where("NOT is_total").orderBy("loss", "channel").limit(1)
+    worst_channel = top_rows(tables["loss_exposure"].where("NOT is_total"), ["loss", "channel"], 1)
     unloved = tables["overstocked_unloved"].where("high_stock AND low_nps")
     headlines = [
         (1, "worst_sku", first("worst_sku_detail"), "sku_id", "margin"),

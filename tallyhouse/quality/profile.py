@@ -107,8 +107,9 @@ def health_by_stage(raw: Tables, clean: Tables) -> DataFrame:
 
 def quality_comparison(raw: Tables, clean: Tables, excluded: Tables) -> DataFrame:
     """One row per table that sets its raw, clean and excluded state side by side."""
+    row_count = F.count("*").alias("row_count")
     set_aside = stack(
-        labelled(table.selectExpr("count(*) AS row_count"), dataset=source.dataset, stage="excluded")
+        labelled(table.agg(row_count), dataset=source.dataset, stage="excluded")
         for source, table in excluded.by_source()
     )
 

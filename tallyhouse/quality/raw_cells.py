@@ -26,7 +26,7 @@ def label_mapping(raw: Tables) -> DataFrame:
         (raw.sales, sales.label_steps()),
         (raw.feedback, [{"ticket_text": feedback.has_ticket().cast("string")}]),
     ]
-    return stack(_spellings(table, name, steps) for table, steps in label_rules for name in steps[0])
+    return stack(_spellings(rows, name, steps) for rows, steps in label_rules for name in steps[0])
 
 
 def parse_failures(raw: Tables) -> DataFrame:

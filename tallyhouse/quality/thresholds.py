@@ -1,4 +1,4 @@
-"""The numbers that cleaning rests on: fences, the outliers beyond them and the medians filled in."""
+"""The numbers that cleaning rests on: fences, their outliers and the medians filled in."""
 
 from datetime import date
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import feedback, inventory, sales
-from tallyhouse.functions.arithmetic import MICROS, micros
+from tallyhouse.functions.arithmetic import along
+from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import labelled, named, stack, unfold
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.quantiles import grouped_quantiles, value_counts
@@ -81,10 +82,12 @@ def imputation_values(raw: Tables, as_of: date) -> DataFrame:
 def approx_cleaning_thresholds(raw: Tables) -> DataFrame:
     """Estimate quartiles and fences of the raw numbers from fixed-size sketches, in one scan."""
 
+    def quartiles(name: str) -> Column:
+        return F.percentile_approx(F.col(name).cast("double"), [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+
     def sketch(table: DataFrame, *columns: str) -> DataFrame:
-        quartiles = f"percentile_approx(double({{}}), array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY})"
         records = (
-            {"column_name": name, "value_count": F.count(name), "at": F.expr(quartiles.format(name))}
+            {"column_name": name, "value_count": F.count(name), "at": quartiles(name)}
             for name in columns
         )
         return table.agg(unfold(records))
@@ -139,7 +142,10 @@ def iterative_cost_trim(listings: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def _fences(first_quartile: str, third_quartile: str) -> dict[str, Column]:
-    first, third = micros(first_quartile), micros(third_quartile)
-    reach = (third - first) * FENCE_REACH
-    return {"lower_fence": (first - reach) / MICROS, "upper_fence": (third + reach) / MICROS}
+    first, third = F.col(first_quartile), F.col(third_quartile)
+    return {
+        "lower_fence": along(first, third, -FENCE_REACH),
+        "upper_fence": along(third, first, -FENCE_REACH),
+    }

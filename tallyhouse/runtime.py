@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+def use_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal the rows of a stored table out to all cores, if it would leave half of them idle.
+
+    This pays ahead of costly work per row. A large table has enough partitions and is left alone.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() * 2 <= cores else stored
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in the order given.
 

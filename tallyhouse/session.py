@@ -7,15 +7,23 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash joins skip the sort, and are chosen only where every partition is known to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs share their parsing stages, so code compiled for one can serve the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a method beyond this size to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column triples the time taken to build a plan.
+    # Recording the Python call site of every column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and the resources come from ``spark-submit``."""
@@ -29,8 +37,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "256k",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -13,7 +13,9 @@ TABLE = "first_responses"
 COLUMNS = (FEEDBACK.key, SEQUENCE, "transaction_id", "nps", "has_ticket", "repeats")
 
 
-def start(arriving_feedback: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start(
+    arriving_feedback: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Start the job. Its state is one short row per id, and a batch writes only the ids it saw."""
 
     def update(changed: DataFrame, draft: Draft) -> None:

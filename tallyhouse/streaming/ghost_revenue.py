@@ -46,8 +46,8 @@ def start(
         amounts = {name: exact_sum(name) for name in ("revenue", "ghost_revenue")}
         add_to_totals(draft, TABLE, changes, KEYS, **amounts)
 
-    kept = sales.kept(arriving_sales, as_of).select("sku_id", *KEYS, sales.revenue().alias("revenue"))
-    return fold_into(kept, store, update, interval)
+    kept = sales.kept(arriving_sales, as_of).withColumn("revenue", sales.revenue())
+    return fold_into(kept.select("sku_id", *KEYS, "revenue"), store, update, interval)
 
 
 def read(store: Store) -> DataFrame:

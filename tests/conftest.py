@@ -37,4 +37,5 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows, apart from the saved filters."""
-    return made_up.write_folder(tmp_path_factory.mktemp("empty"), {"saved_filters": made_up.FILTERS})
+    tables = {"saved_filters": made_up.FILTERS}
+    return made_up.write_folder(tmp_path_factory.mktemp("empty"), tables)

@@ -38,13 +38,22 @@ FILTERS = [
 ]
 
 CELLS = {
-    "category": ["laptop", "LAPTOPS\t", " smart-phone", "???", "Tablet\xa0", "audio_hogar 3d", "Monitor"],
+    "category": [
+        *("laptop", "LAPTOPS\t", " smart-phone", "Tablet\xa0", "Monitor"),
+        *("???", "audio_hogar 3d"),
+    ],
     "stock": ["0", "-4", "10", "10.5", " 30 ", "2e1", "+7", "7."],
     "unit_cost": ["0.1", "0.2", "10.10", "10.1", "20", "30.3", "0", "-1", "9000", "1.5e1", ".5"],
     "reorder_point": ["5", "5.0", "12", "5.5", "3000000000", "1e2"],
-    "lead_time_days": ["5", "7 días", "4 - 9 DÍAS", "Inmediato ", "12 dias", "-4", "3-", "2--1", "1e-1"],
+    "lead_time_days": [
+        *("5", "7 días", "4 - 9 DÍAS", "Inmediato "),
+        *("12 dias", "-4", "3-", "2--1", "1e-1"),
+    ],
     "warehouse": ["norte", " Norte", "SUR", "\xa0páramo", "na", "  "],
-    "last_review": ["2025-01-10", "12/1/2025", " 2/3/2026 ", "2026-03-01", "2026-05-01", "2021-07-04"],
+    "last_review": [
+        *("2021-07-04", "2025-01-10", "12/1/2025", " 2/3/2026 "),
+        *("2026-03-01", "2026-05-01"),
+    ],
     "sale_date": [
         *(f"{day}/{month}/2025" for day in (1, 28) for month in (3, 8, 9, 11, 12)),
         *("15/01/2026", "2026-01-15", "01/03/2026", "02/03/2026", " 5/4/2027\t", "29/02/2024"),
@@ -54,7 +63,8 @@ CELLS = {
     "shipping_cost": ["0", "0.1", "0.2", "0.3", "4.75"],
     "delivery_days": ["1", "3", "5", "5.0", "7", "9", "777", "-1"],
     "shipping_status": ["Recibido", "RECIBIDO ", "con_demora", " en reparto", " "],
-    "city": ["BOG", "\tbog", "Bog", "Bogotá", "bogota", "med ", "Medellín", "paso d'arenal", 'a,"b"\nc\\'],
+    "city": [
+        *("BOG", "\tbog", "Bog", "Bogotá", "bogota", "med ", "Medellín", "paso d'arenal", 'a,"b"\nc\\'],
     "channel": ["Online", "Online", "online", "Online ", "Tienda"],
     "product_rating": ["1", "2", "4.5", "5", "0", "99"],
     "logistics_rating": ["1", "3", "5.0", "9"],

@@ -83,6 +83,12 @@ def test_all_seven_outputs_come_back_from_csv(built, store):
 def test_the_dashboard_stops_without_processed_outputs(spark, store, tmp_path):
     with pytest.raises(MissingTablesError) as error:
         dashboard.refresh_dashboard(spark, store.root, {1: SaleFilter()}, str(tmp_path))
+    assert error.value.tables == [processed.TRUTH]
+
+
+def test_loading_names_all_seven_absent_outputs(store):
+    with pytest.raises(MissingTablesError) as error:
+        processed.load(store)
     assert error.value.tables == list(processed.OUTPUTS)
 
 

@@ -157,6 +157,7 @@ def test_estimated_costs_halve_the_error_of_the_median(spark, data_dir):
 
 
 def test_held_out_costs_are_not_learned_from(spark, small_dir, monkeypatch):
+    # Which costs are exceptions depends on all costs, so that rule is switched off here.
     monkeypatch.setattr(ghost_cost, "measure_fences", lambda *_: Fences())
     raw = read_raw(spark, small_dir)
     sold, listings = sales.clean(raw.sales, AS_OF), inventory.standardise(raw.inventory)
@@ -250,6 +251,14 @@ def test_a_sale_with_a_mistyped_year_does_not_tilt_the_forecast():
     assert forecast.project_total(history | {1925 * 12: 1}, [start]) == pytest.approx(usual)
 
 
+def test_one_freak_month_hardly_moves_the_forecast():
+    start = 2026 * 12
+    history = {start - age: 3000 - 20 * age for age in range(1, 25)}
+    usual = forecast.project_total(history, [start])
+    spiked = forecast.project_total(history | {start - 2: 40_000}, [start])
+    assert spiked == pytest.approx(usual, rel=0.05)
+
+
 def test_complaints_are_told_apart_from_filler_and_from_each_other(spark):
     # The comments are made up for the test.
     written = [
