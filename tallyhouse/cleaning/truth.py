@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.cleaning import feedback, inventory, sales
 from tallyhouse.functions.arithmetic import MICROS, holds, micros, percentage
+from tallyhouse.functions.cells import text
 from tallyhouse.functions.memo import built_once
-from tallyhouse.operators.frames import in_steps
-from tallyhouse.operators.joins import EVEN, Crowding, balanced_join, measure_crowding
+from tallyhouse.operators.frames import in_steps, named
+from tallyhouse.operators.joins import (
+    EVEN,
+    Crowding,
+    balanced_join,
+    measure_crowding,
+    measure_fan_out,
+)
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE
 from tallyhouse.sources.tables import Tables
@@ -67,11 +74,15 @@ class HotKeys(NamedTuple):
 
 def measure_hot_keys(tables: Tables, parts: Part = Part.ALL) -> HotKeys:
     """Measure the join keys of raw or clean tables."""
-    keys = [(tables.sales, "sku_id", "sale_seq"), (tables.inventory, "sku_id", "inventory_seq")]
+    sold = tables.sales.select(*named(sku_id=text("sku_id"), transaction_id=text("transaction_id")))
+    listed = tables.inventory.select(text("sku_id").alias("sku_id"))
+    actions = [
+        partial(measure_crowding, sold, "sku_id", "sale_seq"),
+        partial(measure_fan_out, listed, "sku_id", "inventory_seq"),
+    ]
     if Part.FEEDBACK in parts:
-        keys.append((tables.sales, "transaction_id", "sale_seq"))
-    actions = [partial(measure_crowding, *key) for key in keys]
-    return HotKeys(*concurrently(tables.sales.sparkSession, *actions))
+        actions.append(partial(measure_crowding, sold, "transaction_id", "sale_seq"))
+    return HotKeys(*concurrently(sold.sparkSession, *actions))
 
 
 def join_feedback(sold: DataFrame, responses: DataFrame, hot: HotKeys) -> DataFrame:

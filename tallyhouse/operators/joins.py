@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 PIECES_PER_PARTITION = 8
 MIN_PIECE_ROWS = 50_000
 
+# A key of a lookup table is split if it gives each of its partners more rows than this.
+MAX_FAN_OUT = 32
+
 # Keys are first counted in hash slots, so that no task has to report all of its keys.
 SLOTS_PER_PARTITION = 16
 MAX_SLOTS = 65_536
@@ -62,7 +65,7 @@ def measure_crowding(
     scan count the keys in those. Nothing but speed depends on the result, so it may be measured on
     a raw table and used for the cleaned one.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(frame)
     slots = min(partitions * SLOTS_PER_PARTITION, MAX_SLOTS)
     hashes = frame.selectExpr(f"xxhash64({key}) AS hash", f"pmod(xxhash64({key}), {slots}) AS slot")
 
@@ -74,8 +77,28 @@ def measure_crowding(
         return EVEN
 
     keys = hashes.where(f"slot IN ({', '.join(suspects)})").groupBy("hash").count()
-    crowded = keys.where(f"count > {piece}").collect()
-    pieces = {key_hash: 2 ** math.ceil(math.log2(rows / piece)) for key_hash, rows in crowded}
+    return _split(keys, row_id, piece, partitions * PIECES_PER_PARTITION)
+
+
+def measure_fan_out(frame: DataFrame, key: str, row_id: str) -> Crowding:
+    """Find the most repeated keys of a table that should have one row per key.
+
+    Such a key multiplies its partners, so it overloads a task long before it is crowded itself.
+    """
+    keys = frame.groupBy(F.expr(f"xxhash64({key}) AS hash")).count()
+    return _split(keys, row_id, MAX_FAN_OUT, _partitions(frame) * PIECES_PER_PARTITION)
+
+
+def _partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _split(key_counts: DataFrame, row_id: str, piece: float, most: int) -> Crowding:
+    """Split the ``most`` largest keys that exceed a piece. Other keys are joined unsplit."""
+    largest = key_counts.where(f"count > {piece}").orderBy(F.desc("count"), "hash").take(most)
+    pieces = {
+        key_hash: 2 ** math.ceil(math.log2(min(rows / piece, most))) for key_hash, rows in largest
+    }
     return Crowding(row_id, pieces)
 
 
@@ -105,24 +128,27 @@ def balanced_join(
     """
     if how not in ("inner", "left", "anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    if right_crowding.pieces and how != "inner":
-        # A left row is repeated for each piece of a crowded right key, so no single piece can tell
-        # that the row is unmatched. The distinct right keys can.
-        options = {"left_crowding": left_crowding, "nulls_match": nulls_match}
-        unmatched = balanced_join(left, right.select(key).distinct(), key, "anti", **options)
-        if how == "anti":
-            return unmatched
-        matched = balanced_join(left, right, key, right_crowding=right_crowding, **options)
-        return matched.unionByName(unmatched, allowMissingColumns=True)
-
-    salts = []
+    if how == "anti" and right_crowding.pieces:
+        right, right_crowding = right.select(key).distinct(), EVEN
+
+    keys = [key]
     if left_crowding.pieces:
         left, right = _salt(left, right, key, left_crowding, "_left_salt")
-        salts.append("_left_salt")
-    if right_crowding.pieces:
-        right, left = _salt(right, left, key, right_crowding, "_right_salt")
-        salts.append("_right_salt")
-    return join_on(left, right, [key, *salts], how, nulls_match=nulls_match).drop(*salts)
+        keys.append("_left_salt")
+    if not right_crowding.pieces:
+        return join_on(left, right, keys, how, nulls_match=nulls_match).drop("_left_salt")
+
+    # A left row now visits every piece of its key, and only its visit to piece 0 may report it
+    # unmatched. A marker there tells that visit when the partners are all in other pieces.
+    right, left = _salt(right, left, key, right_crowding, "_piece")
+    markers = right.where("_piece > 0").selectExpr(*keys, "0 AS _piece", "false AS _is_partner")
+    partners = right.withColumn("_is_partner", F.lit(True))
+    partners = partners.unionByName(markers.distinct(), allowMissingColumns=True)
+    return (
+        join_on(left, partners, [*keys, "_piece"], how, nulls_match=nulls_match)
+        .where("coalesce(_is_partner, _piece = 0)")
+        .drop("_left_salt", "_piece", "_is_partner")
+    )
 
 
 def join_on(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import inventory
 from tallyhouse.functions.cells import calendar_date
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.joins import balanced_join, broadcast_if_small, measure_crowding
 from tallyhouse.runtime import concurrently, materialize
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE, Source
 from tallyhouse.sources.store import Draft, Store
@@ -49,9 +49,10 @@ def merge_sales(stored: DataFrame, updates: DataFrame) -> DataFrame:
         lambda: materialize(keep_last(keyed, key, SEQUENCE)),
         lambda: measure_crowding(stored, key, SEQUENCE),
     )
-    untouched = balanced_join(stored, latest.select(key), key, "anti", left_crowding=crowding)
+    ids = broadcast_if_small(latest.select(key))
+    untouched = balanced_join(stored, ids, key, "anti", left_crowding=crowding)
     corrected = (
-        balanced_join(stored, latest.select(key), key, left_crowding=crowding)
+        balanced_join(stored, ids, key, left_crowding=crowding)
         .where("outcome != 'inserted'")
         .selectExpr(key, "'updated' AS outcome")
         .distinct()

@@ -10,7 +10,7 @@ from tallyhouse.analytics.profit import IS_ONLINE
 from tallyhouse.cleaning import sales, truth
 from tallyhouse.functions.arithmetic import exact_sum, sum_or_zero
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import measure_crowding
+from tallyhouse.operators.joins import measure_crowding, measure_fan_out
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import SEQUENCE
 from tallyhouse.sources.store import Draft, Store
@@ -33,7 +33,7 @@ def start(
     The totals of all Online SKUs are kept, so that a SKU can leave the list and come back.
     """
     costs = materialize(clean_listings.select(SEQUENCE, "sku_id", "unit_cost"))
-    listed_skus = measure_crowding(costs, "sku_id", "inventory_seq")
+    listed_skus = measure_fan_out(costs, "sku_id", "inventory_seq")
 
     def update(batch: DataFrame, draft: Draft) -> None:
         with cached(batch):

@@ -64,13 +64,18 @@ CELLS = {
     "delivery_days": ["1", "3", "5", "5.0", "7", "9", "777", "-1"],
     "shipping_status": ["Recibido", "RECIBIDO ", "con_demora", " en reparto", " "],
     "city": [
-        *("BOG", "\tbog", "Bog", "Bogotá", "bogota", "med ", "Medellín", "paso d'arenal", 'a,"b"\nc\\'],
+        *("BOG", "\tbog", "Bog", "Bogotá", "bogota", "med ", "Medelli\N{COMBINING ACUTE ACCENT}n"),
+        *("paso d'arenal", 'a,"b"\nc\\'),
+    ],
     "channel": ["Online", "Online", "online", "Online ", "Tienda"],
     "product_rating": ["1", "2", "4.5", "5", "0", "99"],
     "logistics_rating": ["1", "3", "5.0", "9"],
     "comment_text": ["muy caro, no vale", 'llegó "tarde"\r\nSaludos', "  bien 📦 ", "a\\", "..."],
     "recommends": ["S", "tal vez"],
-    "ticket_text": ["Sí", "SI", "yEs", "1", "1.0", "true", " si", "sí", "no"],
+    "ticket_text": [
+        *("Sí", "SI", "yEs", "1"),
+        *("1.0", "true", " si", "si\N{COMBINING ACUTE ACCENT}", "no"),
+    ],
     "age": ["17", "18", "35", "100", "101"],
     "nps": ["0.1", "0.2", "-0.3", "-100", "150", "-150", "40", "0"],
 }

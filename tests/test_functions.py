@@ -38,7 +38,7 @@ def test_strip_removes_unicode_white_space_at_the_ends_only(check):
 
 
 def test_numbers(check):
-    readable = {"5": 5, "-0.25": -0.25, "+.5": 0.5, "7.": 7, "\xa012\t": 12, "1.2E3": 1200, "3\n": 3}
+    readable = {"5": 5, "-2.5": -2.5, "+.5": 0.5, "7.": 7, "\xa012\t": 12, "1.2E3": 1200, "3\n": 3}
     unreadable = ["12,5", "$9", "7d", "1f", "0x10", "NaN", "inf", "1e999", ".", "1e", "٣", "\x001"]
     check(cells.number, readable | dict.fromkeys(unreadable))
 
@@ -65,8 +65,8 @@ def test_only_a_readable_later_date_is_after_a_day(check):
 
 
 def test_labels_are_capitalised_after_every_non_letter(check):
-    spellings = ["audio_hogar", "IMPRESIÓN 3d", " paso d'arenal\t", "Cali", "SAN  telmo ", "wi-fi", ""]
-    spellings.append("medelli\N{COMBINING ACUTE ACCENT}n")
+    spellings = ["audio_hogar", "IMPRESIÓN 3d", " paso d'arenal\t", "Cali", "SAN  telmo ", "wi-fi"]
+    spellings += ["", "medelli\N{COMBINING ACUTE ACCENT}n"]
     check(labels.canonical_label, {cell: cell.strip().title() for cell in spellings})
 
 

@@ -116,8 +116,8 @@ def test_ticket_risk_beats_lateness_alone_and_the_base_rate(spark, data_dir):
         lateness = answered.delivery_gap_days.astype(float).fillna(0)
         past = facts[facts.sale_date < "2025-10-01"].dropna(subset="ticket_share")
         assert area_under_curve(answered.risk, outcomes) > area_under_curve(lateness, outcomes)
-        errors = [((risk - outcomes) ** 2).mean() for risk in (answered.risk, past.ticket_active.mean())]
-        assert errors[0] < errors[1]
+        base_rate = past.ticket_active.mean()
+        assert ((answered.risk - outcomes) ** 2).mean() < ((base_rate - outcomes) ** 2).mean()
 
 
 def test_ticket_risk_ignores_the_outcomes_of_scored_sales(small_facts):
@@ -138,7 +138,8 @@ def test_ticket_risk_without_history_or_without_tickets(small_facts):
 
 
 def test_estimated_costs_halve_the_error_of_the_median(spark, data_dir):
-    first = evaluate(data_dir, "fenced_listings").sort_values("ingest_seq").drop_duplicates("sku_id")
+    listings = evaluate(data_dir, "fenced_listings")
+    first = listings.sort_values("ingest_seq").drop_duplicates("sku_id")
     sold = evaluate(data_dir, "clean_transactions").query("unit_price > 0")
     sold = sold.dropna(subset=["sku_id", "quantity", "shipping_cost"])
     known = first[~first.is_outlier & (first.unit_cost > 0) & first.sku_id.isin(sold.sku_id)]
@@ -152,8 +153,8 @@ def test_estimated_costs_halve_the_error_of_the_median(spark, data_dir):
     assert (found.estimated_cost >= 0).all()
     if len(holdout) >= 200:
         median = known[known.ingest_seq % 5 != 0].unit_cost.astype(float).median()
-        errors = [(guess - holdout.known_cost).abs().mean() for guess in (holdout.estimated_cost, median)]
-        assert errors[0] <= errors[1] / 2
+        error = (holdout.estimated_cost - holdout.known_cost).abs().mean()
+        assert error <= (median - holdout.known_cost).abs().mean() / 2
 
 
 def test_held_out_costs_are_not_learned_from(spark, small_dir, monkeypatch):
@@ -222,8 +223,9 @@ def test_forecast_beats_repeating_the_last_month(spark, data_dir):
     sold = evaluate(data_dir, "sale_facts").dropna(subset=["warehouse", "sale_date", "quantity"])
     history = sold[sold.sale_month < "2025-12"]
     units = sold.groupby(["category", "warehouse", "sale_month"]).quantity.sum()
+    units = {key: int(count) for key, count in units.items()}
     expected = [
-        (*series, month, int(units.get((*series, month), 0)), int(units.get((*series, "2025-11"), 0)))
+        (*series, month, units.get((*series, month), 0), units.get((*series, "2025-11"), 0))
         for series in history.groupby(["category", "warehouse"]).groups
         for month in ("2025-12", "2026-01", "2026-02")
     ]

@@ -63,7 +63,7 @@ def test_grouped_quantiles_are_exact(spark, samples):
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    # In binary floating point, 0.3 + 1.5 * (0.3 - 0.1) is below 0.6.
+    # In binary floating point, 0.1 - 1.5 * (0.3 - 0.1) is above -0.2.
     values = [-0.21, -0.2, 0.1, 0.2, 0.2, 0.2, 0.3, 0.6, 0.61, None]
     frame = small_frame(spark, [(value,) for value in values], "x double")
     outliers = frame.where(measure_fences(frame, "x").is_outlier("x"))
@@ -88,7 +88,7 @@ def test_balanced_join_returns_a_plain_joins_rows(skewed_sides, how, nulls_match
     left, right = skewed_sides
     crowding = {"left_crowding": joins.measure_crowding(left, "key", "left_id", min_piece_rows=10)}
     if split_right:
-        crowding["right_crowding"] = joins.measure_crowding(right, "key", "right_id", 10)
+        crowding["right_crowding"] = joins.measure_fan_out(right, "key", "right_id")
     assert all(side.pieces for side in crowding.values())
 
     found = joins.balanced_join(left, right, "key", how, nulls_match=nulls_match, **crowding)
@@ -96,6 +96,21 @@ def test_balanced_join_returns_a_plain_joins_rows(skewed_sides, how, nulls_match
     assert_same_rows(found.collect(), left.join(right, equal, how).drop(right.key).collect())
 
 
+def test_a_wrong_measurement_never_changes_the_rows(skewed_sides):
+    left, right = skewed_sides
+    every_key = dict.fromkeys((row[0] for row in left.select(F.xxhash64("key")).collect()), 16)
+    found = joins.balanced_join(
+        left,
+        right,
+        "key",
+        "left",
+        left_crowding=joins.Crowding("left_id", every_key),
+        right_crowding=joins.Crowding("right_id", every_key),
+    )
+    expected = left.join(right, left.key == right.key, "left").drop(right.key)
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_balanced_join_spreads_a_key_with_a_third_of_the_rows(spark):
     left = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     right = spark.range(900_000).selectExpr("id AS key").hint("merge")
@@ -113,7 +128,8 @@ def test_only_a_small_lookup_is_broadcast(spark):
 
 
 def test_one_whole_row_is_kept_per_key_whatever_the_row_order(spark):
-    rows = [(5, "a", "x"), (2, "a", None), (9, "a", "y"), (7, None, "z"), (3, None, "w"), (4, "b", "v")]
+    rows = [(5, "a", "x"), (2, "a", None), (9, "a", "y")]
+    rows += [(7, None, "z"), (3, None, "w"), (4, "b", "v")]
     frame = small_frame(spark, rows, "seq bigint, key string, note string").repartition(4)
     assert_same_rows(keep_first(frame, "key", "seq").collect(), [rows[1], rows[4], rows[5]])
     assert_same_rows(keep_last(frame, "key", "seq").collect(), [rows[2], rows[3], rows[5]])

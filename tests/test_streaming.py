@@ -20,7 +20,7 @@ from tallyhouse.streaming import (
     validation,
 )
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql
 
 
 class Inbox:
@@ -142,6 +142,6 @@ def test_an_earlier_response_that_arrives_late_moves_the_alert(inbox, store):
     inbox.deliver(FEEDBACK, made_up.raw_rows(FEEDBACK, [later]))
     assert run_city_alerts(inbox, store).collect() == []
     inbox.deliver(SALES, made_up.raw_rows(SALES, sold))
-    assert_same_rows(run_city_alerts(inbox, store).collect(), [("A", "2026-01", 1, 0, -100.0, True)])
+    assert run_city_alerts(inbox, store).collect() == [("A", "2026-01", 1, 0, -100.0, True)]
     inbox.deliver(FEEDBACK, made_up.raw_rows(FEEDBACK, [earlier]))
-    assert_same_rows(run_city_alerts(inbox, store).collect(), [("B", "2026-01", 1, 1, None, False)])
+    assert run_city_alerts(inbox, store).collect() == [("B", "2026-01", 1, 1, None, False)]

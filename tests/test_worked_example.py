@@ -107,8 +107,8 @@ def test_rankings(facts):
 
 def test_audit_counts_a_sale_with_two_faults_twice_in_the_ledger_only(spark, store, tmp_path):
     tables = audit.write_audit(store, Store(spark, str(tmp_path)))
-    removed = tables["exclusion_counts"].where("dataset = 'Transacciones' AND rule = 'rows_removed'")
-    assert removed.first().records == 2
+    sales_rules = tables["exclusion_counts"].where("dataset = 'Transacciones'")
+    assert sales_rules.where("rule = 'rows_removed'").first().records == 2
     assert dict(tables["decision_totals"].collect())["Eliminar"] == 3
     assert_same_rows(
         [row[:4] for row in tables["quality_comparison"].collect()],
