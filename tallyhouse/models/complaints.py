@@ -99,7 +99,7 @@ def _complaint_words(comments: DataFrame) -> DataFrame:
     """The complaint words of each distinct comment, as ``(text_id, theme, word)``."""
     writers = [F.expr("count_if(nps < 0) AS bad"), F.expr("count_if(nps >= 0) AS good")]
     texts = materialize(comments.groupBy("text_id", "comment_text").agg(*writers))
-    words = materialize(_words(use_all_cores(texts)).distinct())
+    words = materialize(_words(use_all_cores(texts, "text_id")).distinct())
     usage = (
         words.drop("theme")
         .distinct()

@@ -1,5 +1,6 @@
 """Product segments by volume, profitability, satisfaction and stock."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -37,7 +38,7 @@ def sku_segments(facts: DataFrame, count: int = 5) -> DataFrame:
     standardised = [
         F.zeroifnull((value - centre) / spread)
         for value, (centre, spread) in zip(features, scales, strict=True)
-        if spread
+        if spread and math.isfinite(spread)
     ]
     if not standardised:
         return skus.withColumn("segment", F.lit(0))

@@ -25,7 +25,8 @@ def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
     Returns the unknown rows that have a known code at edit distance 0 or 1, with the smallest
     ``distance``, the ``candidate_count`` at that distance and the lowest candidate as ``match``.
     """
-    unknown, known = map(use_all_cores, materialize_all(unknown, known.select(code)))
+    sides = materialize_all(unknown, known.select(code))
+    unknown, known = (use_all_cores(side, code) for side in sides)
     probes = _keys(unknown, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
     # Spark's size estimates do not allow for one row per character, so broadcasts are ruled out.
     probes = probes.hint("merge")

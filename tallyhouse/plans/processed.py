@@ -14,7 +14,7 @@ from tallyhouse.functions.cells import number
 from tallyhouse.operators.frames import labelled, named, stack
 from tallyhouse.runtime import concurrently, use_all_cores
 from tallyhouse.sources.csv_files import read_source_csv
-from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.schemas import SEQUENCE, SOURCES
 from tallyhouse.sources.store import Draft, Snapshot, Store
 from tallyhouse.sources.tables import Tables
 
@@ -73,7 +73,9 @@ def build(raw: Tables, store: Store, as_of: date, keep_raw: bool = True) -> Proc
     with store.draft() as draft:
         draft.tables, draft.notes = {}, {}
         if keep_raw:
-            draft.write_all(dict(zip(RAW, map(use_all_cores, raw), strict=True)))
+            draft.write_all(
+                {source.table: use_all_cores(rows, SEQUENCE) for source, rows in raw.by_source()}
+            )
             raw = read_tables(draft, RAW)
         write_cleaned(draft, raw, as_of)
         rebuild_truth(draft, as_of)
@@ -146,7 +148,7 @@ def write_sales(draft: Draft, raw: DataFrame, as_of: date) -> DataFrame:
     """Write the clean and the excluded sales; return the former."""
     concurrently(
         raw.sparkSession,
-        lambda: draft.write(CLEAN_SALES, sales.clean(use_all_cores(raw), as_of)),
+        lambda: draft.write(CLEAN_SALES, sales.clean(use_all_cores(raw, SEQUENCE), as_of)),
         lambda: draft.write(EXCLUDED_SALES, sales.excluded(raw, as_of)),
     )
     return draft.read(CLEAN_SALES)
@@ -156,7 +158,7 @@ def write_feedback(draft: Draft, raw: DataFrame) -> DataFrame:
     """Write the clean feedback and its later repeats; return the former."""
     concurrently(
         raw.sparkSession,
-        lambda: draft.write(CLEAN_FEEDBACK, feedback.clean(use_all_cores(raw))),
+        lambda: draft.write(CLEAN_FEEDBACK, feedback.clean(use_all_cores(raw, SEQUENCE))),
         lambda: draft.write(EXCLUDED_FEEDBACK, feedback.excluded(raw)),
     )
     return draft.read(CLEAN_FEEDBACK)

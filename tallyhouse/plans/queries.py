@@ -16,6 +16,7 @@ from tallyhouse.plans import dashboard, ingest, merge, processed, refresh, repor
 from tallyhouse.quality import profile
 from tallyhouse.rules import AS_OF
 from tallyhouse.runtime import use_all_cores
+from tallyhouse.sources.schemas import SEQUENCE
 from tallyhouse.sources.store import Store, open_store
 from tallyhouse.sources.tables import read_raw, read_table
 
@@ -45,7 +46,7 @@ def truth_table(
 ) -> DataFrame:
     """Every kept sale with its listing, its feedback, revenue, margin and ghost flag."""
     raw = read_raw(spark, data_dir)
-    truth = build_truth(raw._replace(sales=use_all_cores(raw.sales)), as_of)
+    truth = build_truth(raw._replace(sales=use_all_cores(raw.sales, SEQUENCE)), as_of)
     with open_store(spark, output_dir).draft() as draft:
         return processed.write_truth(draft, truth, as_of)
 

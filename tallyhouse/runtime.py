@@ -42,13 +42,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def use_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal the rows of a stored table out to all cores, if it would leave half of them idle.
+def use_all_cores(stored: DataFrame, row_id: str) -> DataFrame:
+    """Deal a stored table out to all cores by ``row_id``, if it would leave a third of them idle.
 
     This pays ahead of costly work per row. A large table has enough partitions and is left alone.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() * 2 <= cores else stored
+    is_narrow = stored.rdd.getNumPartitions() <= cores * 2 / 3
+    return stored.repartition(cores, row_id) if is_narrow else stored
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -39,6 +39,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "1m",
             "spark.ui.showConsoleProgress": "false",
         }
     )
