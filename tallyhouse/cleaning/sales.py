@@ -36,6 +36,7 @@ def _readers() -> dict[str, Column]:
 
 @built_once
 def _faults(as_of: date) -> dict[str, Column]:
+    """The two rules, on the raw cells: a query that needs no dates then parses very few."""
     return {
         "is_future": is_after(F.col("sale_date"), as_of, day_first=True),
         "bad_quantity": holds(_readers()["quantity"] <= 0),

@@ -14,10 +14,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is crowded if it has more rows than one piece: an eighth of a shuffle partition, or this
-# minimum, below which splitting is not worth it.
-PIECES_PER_PARTITION = 8
-MIN_PIECE_ROWS = 50_000
+# A key is crowded if it fills an eighth of a shuffle partition and has a minimum of rows, below
+# which splitting is not worth it.
+CROWDED_KEYS_PER_PARTITION = 8
+MIN_CROWDED_ROWS = 50_000
+
+# Pieces land on tasks at random, so they are cut this much finer than the limit to even out.
+PIECES_PER_LIMIT = 4
 
 # A key of a lookup table is split if it gives each of its partners more rows than this.
 MAX_FAN_OUT = 32
@@ -57,7 +60,7 @@ EVEN = Crowding()
 
 
 def measure_crowding(
-    frame: DataFrame, key: str, row_id: str, min_piece_rows: int = MIN_PIECE_ROWS
+    frame: DataFrame, key: str, row_id: str, min_rows: int = MIN_CROWDED_ROWS
 ) -> Crowding:
     """Find the crowded keys of a table; there are at most eight per shuffle partition.
 
@@ -70,14 +73,14 @@ def measure_crowding(
     hashes = frame.selectExpr(f"xxhash64({key}) AS hash", f"pmod(xxhash64({key}), {slots}) AS slot")
 
     sizes = dict(hashes.groupBy("slot").count().collect())
-    piece = max(sum(sizes.values()) / (partitions * PIECES_PER_PARTITION), min_piece_rows)
+    limit = max(sum(sizes.values()) / (partitions * CROWDED_KEYS_PER_PARTITION), min_rows)
     usual = statistics.median(sizes.get(slot, 0) for slot in range(slots))
-    suspects = [str(slot) for slot, rows in sizes.items() if rows > 1.25 * usual + 0.75 * piece]
+    suspects = [str(slot) for slot, rows in sizes.items() if rows > 1.25 * usual + 0.75 * limit]
     if not suspects:
         return EVEN
 
     keys = hashes.where(f"slot IN ({', '.join(suspects)})").groupBy("hash").count()
-    return _split(keys, row_id, piece, partitions * PIECES_PER_PARTITION)
+    return _split(keys.where(f"count > {limit}"), row_id, limit / PIECES_PER_LIMIT)
 
 
 def measure_fan_out(frame: DataFrame, key: str, row_id: str) -> Crowding:
@@ -86,16 +89,17 @@ def measure_fan_out(frame: DataFrame, key: str, row_id: str) -> Crowding:
     Such a key multiplies its partners, so it overloads a task long before it is crowded itself.
     """
     keys = frame.groupBy(F.expr(f"xxhash64({key}) AS hash")).count()
-    return _split(keys, row_id, MAX_FAN_OUT, _partitions(frame) * PIECES_PER_PARTITION)
+    return _split(keys.where(f"count > {MAX_FAN_OUT}"), row_id, MAX_FAN_OUT)
 
 
 def _partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _split(key_counts: DataFrame, row_id: str, piece: float, most: int) -> Crowding:
-    """Split the ``most`` largest keys that exceed a piece. Other keys are joined unsplit."""
-    largest = key_counts.where(f"count > {piece}").orderBy(F.desc("count"), "hash").take(most)
+def _split(key_counts: DataFrame, row_id: str, piece: float) -> Crowding:
+    """Cut the largest keys into pieces of about ``piece`` rows. Other keys are joined unsplit."""
+    most = _partitions(key_counts) * CROWDED_KEYS_PER_PARTITION
+    largest = key_counts.orderBy(F.desc("count"), "hash").take(most)
     pieces = {
         key_hash: 2 ** math.ceil(math.log2(min(rows / piece, most))) for key_hash, rows in largest
     }

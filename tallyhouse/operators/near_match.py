@@ -3,7 +3,7 @@
 Two codes are one edit apart exactly if deleting a character from one gives the other, or deleting
 the character at the same position from both gives the same text. Each code therefore posts a key
 per character, and equal keys are the matches: there are no candidates to verify and none to miss.
-The known codes are counted per key before the join, so thousands of similar codes cost one row.
+Known codes are counted per key before they meet an unknown one, so many similar codes cost one row.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from tallyhouse.runtime import materialize_all, use_all_cores
 # A key is a text and an edit. Positive edits are the position of a substitution.
 _SAME, _KNOWN_IS_LONGER, _UNKNOWN_IS_LONGER = 0, -1, -2
 
-# Longer texts travel as a digest, which keeps the shuffle linear in the length of a code.
+# Longer keys are sorted and compared as their SHA-256 digest, which has one character more.
 _LONGEST_PLAIN_KEY = 63
 
 
@@ -25,8 +25,8 @@ def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
     Returns the unknown rows that have a known code at edit distance 0 or 1, with the smallest
     ``distance``, the ``candidate_count`` at that distance and the lowest candidate as ``match``.
     """
-    sides = materialize_all(unknown, known.select(code))
-    unknown, known = (use_all_cores(side, code) for side in sides)
+    unknown, known = materialize_all(unknown, known.select(code))
+    unknown, known = _within_reach(unknown, known, code), _within_reach(known, unknown, code)
     probes = _keys(unknown, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
     # Spark's size estimates do not allow for one row per character, so broadcasts are ruled out.
     probes = probes.hint("merge")
@@ -48,6 +48,13 @@ def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
     )
 
 
+def _within_reach(codes: DataFrame, others: DataFrame, code: str) -> DataFrame:
+    """Drop codes too long to be one edit from any of the others, such as a pasted note."""
+    length = F.length(canonical_code(F.col(code)))
+    longest = others.agg(F.max(length)).first()[0] or 0
+    return use_all_cores(codes, code).where(length <= longest + 1)
+
+
 def _keys(codes: DataFrame, code: str, shortened: int, whole: int) -> DataFrame:
     """Post each code whole (position 0) and with each of its characters deleted.
 

@@ -16,6 +16,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def connect(data_dir: str | Path):
     """An in-process DuckDB with a view on every table of a data folder."""
     database = duckdb.connect()
+    database.execute("SET threads = 2")
     for table in TABLE_SCHEMAS:
         database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return database

@@ -11,7 +11,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8)
+    session = local_session(cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -86,7 +86,7 @@ def skewed_sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_balanced_join_returns_a_plain_joins_rows(skewed_sides, how, nulls_match, split_right):
     left, right = skewed_sides
-    crowding = {"left_crowding": joins.measure_crowding(left, "key", "left_id", min_piece_rows=10)}
+    crowding = {"left_crowding": joins.measure_crowding(left, "key", "left_id", min_rows=10)}
     if split_right:
         crowding["right_crowding"] = joins.measure_fan_out(right, "key", "right_id")
     assert all(side.pieces for side in crowding.values())
