@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -59,16 +60,13 @@ def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def report_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the answers to the five business questions, with the tables behind them."""
-    stored = processed.load(Store(spark, args.store))
-    truth = stored.truth.where(_filter(args).condition())
-    return report.write_findings(truth, stored.as_of, Store(spark, args.output)).orderBy("question")
+    findings = report.write_findings(*_filtered_truth(spark, args), Store(spark, args.output))
+    return findings.orderBy("question")
 
 
 def summary_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the aggregates-only JSON briefing."""
-    stored = processed.load(Store(spark, args.store))
-    truth = stored.truth.where(_filter(args).condition())
-    return report.write_summary(truth, stored.as_of, Store(spark, args.output))
+    return report.write_summary(*_filtered_truth(spark, args), Store(spark, args.output))
 
 
 def export_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,6 +105,9 @@ def locate_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a sub-command, show the start of its result and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tallyhouse").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
@@ -125,6 +126,11 @@ def _filter(args: argparse.Namespace) -> SaleFilter:
     return SaleFilter(*args.period, tuple(args.category), tuple(args.warehouse))
 
 
+def _filtered_truth(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, date]:
+    truth, as_of = processed.read_truth(Store(spark, args.store).current())
+    return truth.where(_filter(args).condition()), as_of
+
+
 def _parser() -> argparse.ArgumentParser:
     store, output, as_of, sale_filter = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--store", required=True, help="folder of the processed store")
@@ -139,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     sale_filter.add_argument("--warehouse", nargs="+", default=[], help="clean warehouse codes")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail data quality on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="log statistics and written tables")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -1,5 +1,6 @@
 """Median filling and interquartile-range outlier rules, measured once and applied as constants."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tallyhouse.operators.quantiles import column_quantiles
 # How many interquartile ranges a value may lie outside the quartiles.
 FENCE_REACH = 1.5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Median:
@@ -41,10 +44,12 @@ class Fences:
 
 def measure_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Compute the exact median of each column."""
-    return {
+    medians = {
         column: Median(float(found.at[0.5]) if found.at else None, found.count)
         for column, found in column_quantiles(frame, columns, [0.5]).items()
     }
+    log.info("Measured %s", medians)
+    return medians
 
 
 def measure_fences(frame: DataFrame, column: str) -> Fences:
@@ -53,7 +58,9 @@ def measure_fences(frame: DataFrame, column: str) -> Fences:
     if not quartiles:
         return Fences()
     reach = Fraction(FENCE_REACH) * (quartiles[0.75] - quartiles[0.25])
-    return Fences(float(quartiles[0.25] - reach), float(quartiles[0.75] + reach))
+    fences = Fences(float(quartiles[0.25] - reach), float(quartiles[0.75] + reach))
+    log.info("Measured %s for %s", fences, column)
+    return fences
 
 
 def fill_with(frame: DataFrame, medians: Mapping[str, Median]) -> DataFrame:

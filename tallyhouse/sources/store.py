@@ -13,6 +13,7 @@ whatever retention policy applies.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from tallyhouse.sources.files import Files
 
 MANIFESTS = "_manifests"
 
+log = logging.getLogger(__name__)
+
 
 class MissingTablesError(FileNotFoundError):
     """Tables that a job needs have not been published, or their files are gone."""
@@ -106,6 +109,7 @@ class Draft(Snapshot):
         folder = f"{table}/v{self.version:06d}-{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{folder}"
         self.created.append(path)
+        log.info("Writing %s", path)
         if file_format == "csv":
             write_csv(frame, path)
         elif file_format == "json":
@@ -153,6 +157,7 @@ class Store:
             raise
         manifest = json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1)
         self.files.create_text(self._manifest_path(draft.version), manifest)
+        log.info("Published version %d of %s", draft.version, self.root)
         self._published.append(draft)
         self._created.update(draft.created)
 

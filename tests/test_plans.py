@@ -10,10 +10,13 @@ from tallyhouse import runtime
 from tallyhouse.analytics import overview, queries
 from tallyhouse.analytics.facts import sale_facts
 from tallyhouse.analytics.filters import SaleFilter
-from tallyhouse.cleaning.truth import build_truth
+from tallyhouse.cleaning.truth import HotKeys, assemble, build_truth, clean_tables
+from tallyhouse.definitions import definition
+from tallyhouse.operators.joins import measure_crowding
 from tallyhouse.plans.queries import truth_table
 from tallyhouse.rules import AS_OF
 from tallyhouse.sources.tables import read_raw
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -37,6 +40,17 @@ def test_the_truth_reads_each_table_once_and_stays_in_the_jvm(spark, small_dir,
     assert "partial_min_by" in text
 
 
+def test_the_truth_is_the_same_with_every_join_salted(spark, awkward_dir):
+    clean = clean_tables(read_raw(spark, awkward_dir), AS_OF)
+    hot = HotKeys(
+        sold_skus=measure_crowding(clean.sales, "sku_id", "sale_seq", min_rows=1),
+        listed_skus=measure_crowding(clean.inventory, "sku_id", "inventory_seq", min_rows=1),
+        sale_ids=measure_crowding(clean.sales, "transaction_id", "sale_seq", min_rows=1),
+    )
+    assert all(crowding.pieces for crowding in hot)
+    assert_matches_sql(assemble(clean, hot), awkward_dir, definition("truth_table"))
+
+
 def test_a_margin_query_reads_only_its_columns_and_no_feedback(spark, small_dir, plan):
     text = plan(queries.loss_making_skus(spark, small_dir))
     assert columns_read(text) == [
