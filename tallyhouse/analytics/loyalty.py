@@ -15,7 +15,7 @@ from tallyhouse.analytics.facts import (
 )
 from tallyhouse.functions.arithmetic import holds
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import grouped_quantiles, value_counts
 from tallyhouse.operators.ranking import rank_labels
 from tallyhouse.runtime import concurrently, materialize
@@ -67,17 +67,16 @@ def sku_alerts(facts: DataFrame, listings: DataFrame) -> DataFrame:
         *named(sale_count=count_of("sales"), nps=mean("nps"), ticket_rate=ticket_rate()),
         *tally_sums(facts, of=["sales", "tickets"]),
     )
-    sold, medians, crowding = concurrently(
+    sold, medians = concurrently(
         facts.sparkSession,
         lambda: materialize(per_listing),
         lambda: grouped_quantiles(
             value_counts(listings, ["category"], "stock"), ["category"], {"median_stock": 0.5}
         ),
-        lambda: measure_crowding(listings, "category", SEQUENCE),
     )
     usual_ticket_rate = sold.agg(ticket_rate()).scalar()
     return (
-        balanced_join(listings, medians, "category", "left", left_crowding=crowding)
+        lookup_join(listings, medians, "category", "left", row_id=SEQUENCE)
         .join(sold, SEQUENCE, "left")
         .select(
             SEQUENCE,

@@ -1,6 +1,6 @@
 """The briefing that written recommendations start from. It holds aggregates and no single sale."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import overview, profit, service
@@ -56,9 +56,15 @@ def as_document(entries: DataFrame) -> DataFrame:
         .alias(key)
         for name, key in KPI_KEYS.items()
     ]
-    pairs = "collect_list(struct(entry, amount)) FILTER (WHERE section = '{}')"
-    maps = [
-        F.map_from_entries(F.sort_array(F.expr(pairs.format(section)))).alias(section)
-        for section in (LOWEST_MARGINS, CITY_SCORES, WAREHOUSE_TICKETS)
-    ]
-    return entries.agg(*numbers, *maps)
+    return entries.agg(
+        *numbers,
+        _section_map(LOWEST_MARGINS, ordered_by="amount"),
+        _section_map(CITY_SCORES, ordered_by="entry"),
+        _section_map(WAREHOUSE_TICKETS, ordered_by="entry"),
+    )
+
+
+def _section_map(section: str, ordered_by: str) -> Column:
+    rows = f"collect_list(struct({ordered_by} AS place, entry, amount))"
+    ordered = F.sort_array(F.expr(f"{rows} FILTER (WHERE section = '{section}')"))
+    return F.map_from_arrays(ordered["entry"], ordered["amount"]).alias(section)

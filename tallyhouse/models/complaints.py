@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.joins import balanced_join, lookup_join, measure_crowding
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.runtime import concurrently, materialize, use_all_cores
 from tallyhouse.sources.schemas import SEQUENCE
@@ -107,8 +107,7 @@ def _complaint_words(comments: DataFrame) -> DataFrame:
         .agg(*named(bad=F.sum("bad"), good=F.sum("good")))
     )
     telling = usage.where(_is_telling(*texts.selectExpr("sum(bad)", "sum(good)").first()))
-    crowding = measure_crowding(words, "word", "text_id")
-    found = balanced_join(words, telling.select("word"), "word", left_crowding=crowding)
+    found = lookup_join(words, materialize(telling.select("word")), "word", row_id="text_id")
     return found.select("text_id", "theme", "word")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.runtime import materialize
 
 
 def keep_first(frame: DataFrame, key: str, order: str, **per_key: str) -> DataFrame:
@@ -29,8 +30,7 @@ def later_repeats(frame: DataFrame, key: str, order: str, kept_as: str) -> DataF
         .where("copies > 1")
         .drop("copies")
     )
-    crowding = measure_crowding(frame, key, order)
-    joined = balanced_join(frame, repeated, key, left_crowding=crowding, nulls_match=True)
+    joined = lookup_join(frame, materialize(repeated), key, row_id=order, nulls_match=True)
     return joined.where(f"{order} > {kept_as}")
 
 

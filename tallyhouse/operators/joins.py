@@ -155,6 +155,26 @@ def balanced_join(
     )
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    row_id: str,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join many rows to a narrow, already computed table that has one row per key.
+
+    A small lookup is broadcast, and the rows stay where they are. A large one is joined with the
+    crowded keys of ``rows`` split.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(lookup), [key], how, nulls_match=nulls_match)
+    crowding = measure_crowding(rows, key, row_id)
+    return balanced_join(rows, lookup, key, how, left_crowding=crowding, nulls_match=nulls_match)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import SALES, SEQUENCE
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.till_exports import ACCEPTED, parse_lines
@@ -12,12 +11,16 @@ REJECTED_LINES = "rejected_lines"
 
 
 def ingest_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Publish the accepted records in the raw sales schema, and the rejected lines with their
-    file, text and reason. Returns every record line with its status."""
-    parsed = materialize(parse_lines(lines))
-    accepted = parsed.where(f"line_status = '{ACCEPTED}'").select(SEQUENCE, *SALES.columns)
+    """Publish accepted records as raw sales, and rejected lines with their file, text and reason.
+
+    Returns every record line with its status, as stored.
+    """
+    parsed = parse_lines(lines)
+    accepted = parsed.where(f"line_status = '{ACCEPTED}'").drop("line_status", "line_text")
     rejected = parsed.where(f"line_status != '{ACCEPTED}'").selectExpr(
         SEQUENCE, "file_name", "line_text", "line_status AS reason"
     )
-    store.publish({ACCEPTED_SALES: accepted, REJECTED_LINES: rejected})
-    return parsed.drop("line_text")
+    stored = store.publish({ACCEPTED_SALES: accepted, REJECTED_LINES: rejected})
+    both = stored[ACCEPTED_SALES].unionByName(stored[REJECTED_LINES], allowMissingColumns=True)
+    status = f"coalesce(reason, '{ACCEPTED}') AS line_status"
+    return both.selectExpr(SEQUENCE, "file_name", status, *SALES.columns)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import inventory
 from tallyhouse.functions.cells import calendar_date
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.operators.joins import balanced_join, broadcast_if_small, measure_crowding
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE, Source
 from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.tables import blank_missing
@@ -44,15 +44,10 @@ def merge_sales(stored: DataFrame, updates: DataFrame) -> DataFrame:
     key = SALES.key
     stored = _with_defaults(blank_missing(stored, SALES), outcome="unchanged")
     keyed = blank_missing(updates, SALES).where(f"{key} IS NOT NULL")
-    latest, crowding = concurrently(
-        stored.sparkSession,
-        lambda: materialize(keep_last(keyed, key, SEQUENCE)),
-        lambda: measure_crowding(stored, key, SEQUENCE),
-    )
-    ids = broadcast_if_small(latest.select(key))
-    untouched = balanced_join(stored, ids, key, "anti", left_crowding=crowding)
+    latest = materialize(keep_last(keyed, key, SEQUENCE))
+    untouched = lookup_join(stored, latest.select(key), key, "anti", row_id=SEQUENCE)
     corrected = (
-        balanced_join(stored, ids, key, left_crowding=crowding)
+        lookup_join(stored, latest.select(key), key, row_id=SEQUENCE)
         .where("outcome != 'inserted'")
         .selectExpr(key, "'updated' AS outcome")
         .distinct()

@@ -30,8 +30,10 @@ def missing_cells(table: DataFrame) -> DataFrame:
 
 
 def repeats(table: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, ``duplicates`` and ``repeated_sets`` by the compared columns, and
-    the table's ``null_pct``. Null equals null, and duplicates are the rows beyond the first."""
+    """One row with ``row_count``, ``duplicates``, ``repeated_sets`` and ``null_pct``.
+
+    Duplicates are the rows beyond the first that agree in the compared columns, nulls included.
+    """
     columns = _cells(table)
     nulls_in_row = " + ".join(f"int({name} IS NULL)" for name in columns)
     sets = table.groupBy(*compared).agg(

@@ -7,7 +7,8 @@ therefore read as lines, and each line is checked and matched to the header of i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.csv_files import number_in_file_order
 from tallyhouse.sources.schemas import SALES, SEQUENCE
 from tallyhouse.sources.tables import blank_missing
@@ -34,8 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     merely short is accepted with nulls. Empty lines and header lines give no row.
     """
     filled = lines.where("line_text != ''")
-    crowding = measure_crowding(lines, "file_name", SEQUENCE)
-    records = balanced_join(filled, _headers(filled), "file_name", left_crowding=crowding)
+    records = lookup_join(filled, materialize(_headers(filled)), "file_name", row_id=SEQUENCE)
     status = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(F.col("fields").isNull(), "bad_quotes")

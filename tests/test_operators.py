@@ -121,6 +121,15 @@ def test_balanced_join_spreads_a_key_with_a_third_of_the_rows(spark):
     assert max(rows for _, rows in per_task) < 150_000
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["small lookup", "large lookup"])
+def test_lookup_join_gives_the_same_rows_at_any_size(skewed_sides, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows, lookup = skewed_sides[0], skewed_sides[1].groupBy("key").count()
+    found = joins.lookup_join(rows, lookup, "key", "left", row_id="left_id")
+    expected = rows.join(lookup, "key", "left").select(found.columns)
+    assert_same_rows(found.collect(), expected.collect())
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     small, large = spark.range(10), spark.range(joins.BROADCAST_ROWS + 1)
     assert joins.broadcast_if_small(small) is not small

@@ -133,7 +133,7 @@ def test_till_files_end_as_raw_sales_and_quarantined_lines(spark, store, tmp_pat
     ingest.ingest_lines(read_lines(spark, str(tmp_path / "tills")), store)
 
     accepted = store.read(ingest.ACCEPTED_SALES)
-    assert accepted.columns == ["ingest_seq", *SALES.columns]
+    assert accepted.columns == ["ingest_seq", "file_name", *SALES.columns]
     assert_same_rows(
         accepted.select("transaction_id", "sku_id", "shipping_status", "city").collect(),
         [("t1", long_field.replace('""', '"'), None, None), (None, None, None, " Cali ")],
