@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.functions.arithmetic import MICROS, holds, micros
-from tallyhouse.functions.cells import calendar_date, is_after, number, text, whole_number
+from tallyhouse.functions.arithmetic import MICROS, micros
+from tallyhouse.functions.cells import (
+    calendar_date,
+    is_after,
+    is_zero_or_less,
+    number,
+    text,
+    whole_number,
+)
 from tallyhouse.functions.labels import canonical_label, resolve_alias
 from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import in_steps
@@ -39,7 +46,7 @@ def _faults(as_of: date) -> dict[str, Column]:
     """The two rules, on the raw cells: a query that needs no dates then parses very few."""
     return {
         "is_future": is_after(F.col("sale_date"), as_of, day_first=True),
-        "bad_quantity": holds(_readers()["quantity"] <= 0),
+        "bad_quantity": is_zero_or_less(F.col("quantity")),
     }
 
 

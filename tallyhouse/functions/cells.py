@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import holds
 from tallyhouse.functions.memo import built_once
 
 # Cell texts that mean "no value". Case and spaces count.
@@ -46,7 +47,7 @@ _PLAIN_DECIMAL = r"-?[0-9]{1,15}+(?:\.[0-9]++)?"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR = r"(?!0000)[0-9]{4}"
 _SLASH_DATE = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
-_ISO_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+_ISO_DATE = rf"({_YEAR})-([0-9]{{2}})-([0-9]{{2}})"
 
 
 def _exactly(pattern: str) -> str:
@@ -83,12 +84,18 @@ def number(cell: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """Read a number that has no fraction and fits 32 bits, so ``5.0`` is 5 and ``5.5`` is null."""
-    value = strip(cell).try_cast("double")
-    return (
-        F.when(cell.rlike(_exactly(_PLAIN_INTEGER)), cell.try_cast("int"))
-        .when(cell.rlike(_padded(_DECIMAL)) & (value % 1 == 0), value.try_cast("int"))
-        .cast("bigint")
-    )
+    is_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
+    is_plain = is_digit | cell.rlike(_exactly(_PLAIN_INTEGER))
+    return F.when(is_plain, cell.try_cast("int")).otherwise(_any_whole_number(cell)).cast("bigint")
+
+
+def is_zero_or_less(cell: Column) -> Column:
+    """Whether the cell is a whole number that is not positive. Never null.
+
+    Text that starts with a digit from 1 to 9 cannot be, which spares most cells the parsing.
+    """
+    starts_positive = (cell >= "1") & (cell < chr(ord("9") + 1))
+    return holds(~starts_positive & (_any_whole_number(cell) <= 0))
 
 
 def calendar_date(cell: Column, *, day_first: bool) -> Column:
@@ -96,13 +103,10 @@ def calendar_date(cell: Column, *, day_first: bool) -> Column:
     first = F.substring_index(cell, "/", 1)
     second = F.substring_index(F.substring_index(cell, "/", 2), "/", -1)
     year = F.substring_index(cell, "/", -1)
-    month, day, reorder = (second, first, "$3-$2-$1") if day_first else (first, second, "$3-$1-$2")
+    month, day = (second, first) if day_first else (first, second)
     return (
         F.when(cell.rlike(_exactly(_SLASH_DATE)), F.concat_ws("-", year, month, day))
-        .when(cell.rlike(_padded(_ISO_DATE)), strip(cell))
-        .when(
-            cell.rlike(_padded(_SLASH_DATE)), F.regexp_replace(cell, _padded(_SLASH_DATE), reorder)
-        )
+        .otherwise(_year_month_day(cell, day_first))
         .try_cast("date")
     )
 
@@ -113,5 +117,17 @@ def is_after(cell: Column, day: date, *, day_first: bool) -> Column:
     Text that ends in an earlier year cannot be, which spares most cells the parsing.
     """
     ends_in_earlier_year = F.substring(cell, -5, 5).between("/0000", f"/{day.year - 1:04d}")
-    is_later = calendar_date(cell, day_first=day_first) > F.lit(day.isoformat()).cast("date")
-    return F.coalesce(F.when(~ends_in_earlier_year, is_later), F.lit(False))
+    is_later = _year_month_day(cell, day_first).try_cast("date") > day
+    return holds(~ends_in_earlier_year & is_later)
+
+
+def _any_whole_number(cell: Column) -> Column:
+    value = strip(cell).try_cast("double")
+    return F.when(cell.rlike(_padded(_DECIMAL)) & (value % 1 == 0), value.try_cast("int"))
+
+
+def _year_month_day(cell: Column, day_first: bool) -> Column:
+    """Rewrite a date of either form for a cast. The groups of the other form stay empty."""
+    either = _padded(f"(?:{_SLASH_DATE}|{_ISO_DATE})")
+    rewritten = F.regexp_replace(cell, either, "$3$4-$2$5-$1$6" if day_first else "$3$4-$1$5-$2$6")
+    return F.when(cell.rlike(either), rewritten)

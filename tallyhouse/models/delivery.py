@@ -3,6 +3,8 @@
 Both models leave out outlying delivery times, most of which are placeholders such as 777.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +36,18 @@ def nps_regression(facts: DataFrame, delivery_fences: Fences) -> DataFrame:
     """
     columns = [*PREDICTORS, "nps"]
     complete = facts.dropna(subset=columns).where(~delivery_fences.is_outlier("delivery_days"))
-    triangle = np.triu_indices(len(columns))
-    row_count, varying, means, covariances = complete.agg(
+    pairs = combinations_with_replacement(columns, 2)
+    # These keep 97 running values; Spark stops generating code for an aggregate above 100.
+    row_count, varying, sums, covariances = complete.agg(
         F.count("*"),
         F.array(*(varies(F.col(name)) for name in columns)),
-        F.array(*map(F.avg, columns)),
-        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*triangle, strict=True))),
+        F.array(*map(F.sum, columns)),
+        F.array(*(F.var_pop(x) if x == y else F.covar_pop(x, y) for x, y in pairs)),
     ).first()
 
     coefficients, r_squared = [None] * len(columns), None
     if row_count > len(PREDICTORS) and all(varying[:-1]):
+        means, triangle = np.array(sums) / row_count, np.triu_indices(len(columns))
         covariance = np.empty((len(columns), len(columns)))
         covariance[triangle] = covariance.T[triangle] = covariances
         slopes = _unique_slopes(covariance)

@@ -49,6 +49,12 @@ def test_whole_numbers_have_no_fraction_and_fit_32_bits(check):
     check(cells.whole_number, readable | dict.fromkeys(unreadable))
 
 
+def test_only_a_readable_whole_number_is_zero_or_less(check):
+    broken = dict.fromkeys(["0", "-0.0", "\xa0-3 ", "-2e1", "00"], True)
+    others = dict.fromkeys(["1", "99", "+4", "007", "-0.5", "-9999999999", "-", None], False)
+    check(cells.is_zero_or_less, broken | others)
+
+
 def test_dates_follow_the_order_of_their_column(check):
     april, march = date(2025, 4, 3), date(2025, 3, 4)
     unreadable = dict.fromkeys(["31/02/2025", "2025-4-3", "3/4/25", "2025", "2025-04-03 10:00"])

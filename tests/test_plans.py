@@ -21,8 +21,8 @@ from tests.comparing import assert_matches_sql
 
 @pytest.fixture
 def plan(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
+    def explain(frame, mode="formatted") -> str:
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -60,6 +60,14 @@ def test_a_margin_query_reads_only_its_columns_and_no_feedback(spark, small_dir,
     assert "TakeOrderedAndProject" in text
 
 
+@pytest.mark.parametrize("query", [queries.correlation_matrix, queries.loss_causes])
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, small_dir, plan, query):
+    result = query(spark, small_dir)
+    result.collect()
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(result, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_top_list_per_warehouse_is_cut_before_the_shuffle(spark, small_dir, plan):
     text = plan(queries.stock_count_schedule(spark, small_dir))
     assert re.search(r"row_number\(\), 50, Partial", text)
