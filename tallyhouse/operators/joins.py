@@ -29,8 +29,9 @@ MAX_FAN_OUT = 32
 SLOTS_PER_PARTITION = 16
 MAX_SLOTS = 65_536
 
-# The most rows of a narrow lookup table that may be sent to every executor.
+# The most that a lookup table may hold if it is to be sent to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,7 @@ def lookup_join(
     A small lookup is broadcast, and the rows stay where they are. A large one is joined with the
     crowded keys of ``rows`` split.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), [key], how, nulls_match=nulls_match)
     crowding = measure_crowding(rows, key, row_id)
     return balanced_join(rows, lookup, key, how, left_crowding=crowding, nulls_match=nulls_match)
@@ -191,6 +192,13 @@ def join_on(
     return joined.drop(*partners.values())
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether an already computed table is small enough to broadcast, in rows and in bytes."""
+    as_text = F.struct("*").cast("string")
+    rows, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(as_text)))).first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow, already computed table for broadcast if its row count allows it."""
     rows = lookup.count() if rows is None else rows

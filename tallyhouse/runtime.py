@@ -1,16 +1,27 @@
 """Running jobs safely on a cluster: shared scratch space, durable checkpoints, parallel actions."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_session_lock = threading.Lock()
+_contexts_with_library = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if context.getCheckpointDir() is None:
@@ -37,6 +48,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """``materialize`` a frame and have Spark free the shuffle files that it took to compute it.
+
+    They would otherwise stay on the executors' disks until the next garbage collection.
+    """
+    settings = frame.sparkSession.conf
+    with _session_lock:
+        before = settings.get(SHUFFLE_CLEANUP_SETTING)
+        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # A DataFrame keeps the setting under which it was created.
+            frame = frame.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(frame)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, even if only the submitting host has it."""
+    package = Path(__file__).parent
+    with _session_lock:
+        if spark.sparkContext in _contexts_with_library or not package.is_dir():
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{scratch_folder(spark)}/{package.name}.zip"
+        Files(spark).create(path, packed.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _contexts_with_library.add(spark.sparkContext)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -38,18 +38,28 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, content: str) -> None:
+        """``create`` a UTF-8 file."""
+        self.create(path, content.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         system, location = self._locate(path)
         pending = self._path(location.getParent(), f"_pending-{uuid.uuid4().hex}")
         stream = system.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(pending, location):
             system.delete(pending, False)
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        system, location = self._locate(path)
+        if self.exists(new_path) or not system.rename(location, self._path(new_path)):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Callers pass only paths that they created in the same run."""
         system, location = self._locate(path)
