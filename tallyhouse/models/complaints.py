@@ -1,27 +1,30 @@
 """What unhappy customers write about, per category.
 
-Which words are complaints is learned from the data: those that customers with a negative score use
-clearly more often than the others. That drops greetings, filler and praise without a list of them.
-The clause around such a word is then filed under a theme by common Spanish word stems, or under
-``other``, where new kinds of complaint show up.
+Each clause of a comment is filed under the themes whose word stems it has. A comment without any
+goes under ``other``, where new kinds of complaint show up, so every unhappy comment is counted.
+Comparing unhappy customers with the rest serves only to put a theme's most telling words first.
 """
 
+import re
+import unicodedata
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import balanced_join, lookup_join, measure_crowding
+from tallyhouse.operators.joins import balanced_join, measure_crowding
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.runtime import concurrently, materialize, use_all_cores
+from tallyhouse.runtime import materialize, materialize_all, use_all_cores
 from tallyhouse.sources.schemas import SEQUENCE
 
-# How the words of each theme begin, in lower case and without accents. The first theme that fits
-# a clause is taken.
+# Patterns for how the words of each theme begin, in lower case and without accents.
 THEME_STEMS = {
     "price": r"preci|car[oa]s?\b|carisim|barat|cobr|cuesta|cost|factur|vale|descuent|pag[aoeu]",
-    "support": r"soporte|asesor|reclam|garantia|reembols|devoluc|contest|respond|atenci|queja",
+    "service": r"soporte|asesor|reclam|garantia|reembols|devoluc|contest|respond|atenci|queja",
     "quality": (
         r"calidad|defect|danad|rot[oa]|rajad|rayad|fall[ao]|falt[ao]|apag|encend|enciend|funcion"
         r"|bateri|pantall|carcasa|(?:re)?calient|mancha|golp|pieza"
@@ -33,10 +36,6 @@ THEME_STEMS = {
 }
 OTHER_THEME = "other"
 
-# A complaint word is this many times as common among the unhappy, and by this many standard errors.
-MIN_LIFT = 1.5
-MIN_Z_SCORE = 2.5
-
 MIN_WORD_LENGTH = 4
 TOP_TERMS = 5
 
@@ -44,40 +43,49 @@ _ACCENTED, _PLAIN = "áéíóúüñ", "aeiouun"
 _CLAUSE_BREAK = r"[.,;:!?()\r\n]+"
 
 
-def complaint_themes(responses: DataFrame, truth: DataFrame) -> DataFrame:
+def load_stems(theme_stems: DataFrame) -> dict[str, str]:
+    """Turn the analysts' table of ``theme`` and ``stem`` into patterns. It does not grow."""
+    stems = defaultdict(set)
+    for theme, stem in theme_stems.select("theme", "stem").collect():
+        stems[theme].add(re.escape(_plain_word(stem)))
+    return {theme: "|".join(sorted(found)) for theme, found in stems.items()}
+
+
+def complaint_themes(
+    responses: DataFrame, truth: DataFrame, stems: Mapping[str, str] = THEME_STEMS
+) -> DataFrame:
     """Per category and theme: the unhappy responses that raise it, their score and their words.
 
     ``responses`` are first responses with unfilled scores. ``share_pct`` relates to all of the
-    category's unhappy responses with a comment; a comment may raise several themes, or none.
+    category's unhappy responses with a comment; a comment may raise several themes.
     """
     comments = materialize(
-        responses.where("nps IS NOT NULL AND comment_text IS NOT NULL").selectExpr(
-            SEQUENCE, "transaction_id", "nps", "comment_text", "sha2(comment_text, 256) AS text_id"
+        responses.where("nps IS NOT NULL AND comment_text IS NOT NULL").select(
+            SEQUENCE, "transaction_id", "nps", "comment_text"
         )
     )
-    unhappy, complaints = concurrently(
-        comments.sparkSession,
-        lambda: materialize(_unhappy_texts(comments, truth)),
-        lambda: materialize(_complaint_words(comments)),
+    writers = [F.expr("count_if(nps < 0) AS bad"), F.expr("count_if(nps >= 0) AS good")]
+    unhappy, texts = materialize_all(
+        _unhappy_texts(comments, truth), comments.groupBy("comment_text").agg(*writers)
     )
-    # Spark's size estimates do not allow for one row per word, so broadcasts are ruled out.
-    complaints = complaints.hint("merge")
+    themed = materialize(_by_theme(use_all_cores(unhappy, "comment_text"), stems))
 
     topic = ["category", "theme"]
-    reach = (
-        unhappy.join(complaints.select("text_id", "theme").distinct(), "text_id")
-        .groupBy(*topic)
-        .agg(*named(responses=F.sum("writers"), nps=exact_sum("nps_sum") / F.sum("writers")))
+    reach = themed.groupBy(*topic).agg(
+        *named(responses=F.sum("writers"), nps=exact_sum("nps_sum") / F.sum("writers"))
     )
-    usage = unhappy.join(complaints, "text_id").groupBy(*topic, "word").sum("writers")
+    usage = themed.withColumn("word", F.explode("words")).groupBy(*topic, "word").sum("writers")
+    # Spark's size estimates do not allow for one row per word, so broadcasts are ruled out.
+    weighed = usage.join(_leanings(use_all_cores(texts, "comment_text")).hint("merge"), "word")
+    most_telling = [F.desc(F.col("sum(writers)") * F.col("leaning")), "word"]
     terms = (
-        top_rows(usage, [F.desc("sum(writers)"), "word"], TOP_TERMS, topic)
+        top_rows(weighed, most_telling, TOP_TERMS, topic)
         .groupBy(*topic)
         .agg(F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY sort_order) AS top_terms"))
     )
     sizes = unhappy.groupBy("category").agg(F.sum("writers").alias("size"))
     return (
-        reach.join(terms, topic)
+        reach.join(terms, topic, "left")
         .join(sizes, "category")
         .selectExpr(*topic, "responses", "100 * responses / size AS share_pct", "nps", "top_terms")
     )
@@ -90,51 +98,56 @@ def _unhappy_texts(comments: DataFrame, truth: DataFrame) -> DataFrame:
     crowding = measure_crowding(unhappy, "transaction_id", SEQUENCE)
     return (
         balanced_join(unhappy, categories, "transaction_id", left_crowding=crowding)
-        .groupBy("category", "text_id")
+        .groupBy("category", "comment_text")
         .agg(*named(writers=F.count("*"), nps_sum=exact_sum("nps")))
     )
 
 
-def _complaint_words(comments: DataFrame) -> DataFrame:
-    """The complaint words of each distinct comment, as ``(text_id, theme, word)``."""
-    writers = [F.expr("count_if(nps < 0) AS bad"), F.expr("count_if(nps >= 0) AS good")]
-    texts = materialize(comments.groupBy("text_id", "comment_text").agg(*writers))
-    words = materialize(_words(use_all_cores(texts, "text_id")).distinct())
-    usage = (
-        words.drop("theme")
-        .distinct()
-        .groupBy("word")
-        .agg(*named(bad=F.sum("bad"), good=F.sum("good")))
+def _by_theme(texts: DataFrame, stems: Mapping[str, str]) -> DataFrame:
+    """Replace each comment by a row per ``theme``, with the ``words`` of the clauses about it."""
+
+    def topic(theme: str, clauses: Column) -> Column:
+        return F.struct(F.lit(theme).alias("theme"), clauses.alias("about"))
+
+    def about(pattern: str) -> Column:
+        return F.filter("clauses", lambda clause: clause.rlike(rf"\b(?:{pattern})"))
+
+    topics = F.array(
+        *(topic(theme, about(pattern)) for theme, pattern in stems.items()),
+        topic(OTHER_THEME, F.col("clauses")),
+    )
+    raised = F.filter(topics, lambda found: F.size(found["about"]) > 0)
+    return (
+        texts.withColumn("clauses", F.array_distinct(F.split(_plain_comment(), _CLAUSE_BREAK)))
+        .withColumn("raised", raised)
+        # The last topic takes every comment, so it counts only if it is the only one.
+        .selectExpr("*", "inline(slice(raised, 1, greatest(size(raised) - 1, 1)))")
+        .withColumn("words", _words(F.concat_ws(" ", "about")))
+        .drop("comment_text", "clauses", "raised", "about")
     )
-    telling = usage.where(_is_telling(*texts.selectExpr("sum(bad)", "sum(good)").first()))
-    found = lookup_join(words, materialize(telling.select("word")), "word", row_id="text_id")
-    return found.select("text_id", "theme", "word")
 
 
-def _words(texts: DataFrame) -> DataFrame:
-    """Replace each whole comment by its meaningful words, with the theme of their clause."""
-    plain = F.translate(F.regexp_replace(F.lower("comment_text"), r"\p{M}", ""), _ACCENTED, _PLAIN)
-    words = F.regexp_extract_all("clause", F.lit(rf"\p{{L}}{{{MIN_WORD_LENGTH},}}"), 0)
-    stop_words = ", ".join(f"'{word}'" for word in StopWordsRemover.loadDefaultStopWords("spanish"))
+def _leanings(texts: DataFrame) -> DataFrame:
+    """Each word but the stop words, with a ``leaning`` that is 1 if only the unhappy use it."""
+    unhappy, others = texts.selectExpr("greatest(sum(bad), 1)", "greatest(sum(good), 1)").first()
+    bad_share, good_share = F.sum("bad") / unhappy, F.sum("good") / others
+    stop_words = map(_plain_word, StopWordsRemover.loadDefaultStopWords("spanish"))
     return (
-        texts.withColumn("clause", F.explode(F.array_distinct(F.split(plain, _CLAUSE_BREAK))))
-        .withColumn("theme", _theme(F.col("clause")))
-        .withColumn("word", F.explode(words))
-        .where(f"word NOT IN ({stop_words.translate(str.maketrans(_ACCENTED, _PLAIN))})")
-        .drop("comment_text", "clause")
+        texts.withColumn("word", F.explode(_words(_plain_comment())))
+        .where(f"word NOT IN {tuple(stop_words)}")
+        .groupBy("word")
+        .agg((bad_share / (bad_share + good_share)).alias("leaning"))
     )
 
 
-def _theme(clause: Column) -> Column:
-    fits = (F.when(clause.rlike(rf"\b(?:{stems})"), theme) for theme, stems in THEME_STEMS.items())
-    return F.coalesce(*fits, F.lit(OTHER_THEME))
+def _words(plain: Column) -> Column:
+    pattern = F.lit(rf"\p{{L}}{{{MIN_WORD_LENGTH},}}")
+    return F.array_distinct(F.regexp_extract_all(plain, pattern, 0))
+
+
+def _plain_comment() -> Column:
+    return F.translate(F.regexp_replace(F.lower("comment_text"), r"\p{M}", ""), _ACCENTED, _PLAIN)
 
 
-def _is_telling(unhappy: int | None, others: int | None) -> Column:
-    """A two-proportion test of a word's use. With nobody to compare with, every word passes."""
-    if not (unhappy and others):
-        return F.lit(True)
-    bad_share, good_share = F.col("bad") / unhappy, F.col("good") / others
-    pooled = (F.col("bad") + F.col("good")) / (unhappy + others)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / unhappy + 1 / others))
-    return (bad_share >= MIN_LIFT * good_share) & (bad_share - good_share >= MIN_Z_SCORE * error)
+def _plain_word(word: str) -> str:
+    return unicodedata.normalize("NFC", word.lower()).translate(str.maketrans(_ACCENTED, _PLAIN))

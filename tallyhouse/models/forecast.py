@@ -6,6 +6,7 @@ are therefore fitted to all series together, and each series gets its recent sha
 
 import calendar
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -20,19 +21,29 @@ SERIES = ("category", "warehouse")
 # The months after which a month weighs half as much, in the fitted curve and in a series' share.
 HALF_LIFE = 18
 
-# The months with sales that it takes to fit growth, and to fit a season as well.
-MONTHS_FOR_GROWTH = 4
-MONTHS_FOR_SEASON = 13
-
-# A forecast stays within this factor of the slowest and of the busiest month seen.
-MAX_SWING = 2.0
-
 # Relative errors up to this size are ordinary noise, and weigh in the fit by their square.
 _USUAL_ERROR = 0.05
 _REWEIGHTINGS = 25
 
 
-def demand_forecast(truth: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
+@dataclass(frozen=True)
+class Caution:
+    """How much history it takes to fit growth, and a season as well, and how far a forecast may go.
+
+    A forecast stays within the factor ``max_swing`` of the slowest and the busiest month seen.
+    """
+
+    months_for_growth: int = 4
+    months_for_season: int = 13
+    max_swing: float = 2.0
+
+
+DEFAULT_CAUTION = Caution()
+
+
+def demand_forecast(
+    truth: DataFrame, first_month: date, horizon: int = 3, caution: Caution = DEFAULT_CAUTION
+) -> DataFrame:
     """Forecast ``horizon`` months from ``first_month`` on, using only the sales before it.
 
     Each forecast stands next to the units really sold and to those of the last month of history.
@@ -45,7 +56,7 @@ def demand_forecast(truth: DataFrame, first_month: date, horizon: int = 3) -> Da
         .agg(F.sum("quantity").alias("units"))
     )
     history = dict(monthly.where(f"month < {start}").groupBy("month").sum("units").collect())
-    expected = project_total(history, targets)
+    expected = project_total(history, targets, caution)
 
     latest = max(history, default=start)
     recency = F.when(F.col("month") < start, F.pow(0.5, (latest - F.col("month")) / HALF_LIFE))
@@ -70,7 +81,9 @@ def demand_forecast(truth: DataFrame, first_month: date, horizon: int = 3) -> Da
     return series.where("share IS NOT NULL").select(*SERIES, unfold(forecasts))
 
 
-def project_total(history: Mapping[int, int], targets: Sequence[int]) -> list[float]:
+def project_total(
+    history: Mapping[int, int], targets: Sequence[int], caution: Caution = DEFAULT_CAUTION
+) -> list[float]:
     """Extend positive monthly totals to the target months; months are counted from year 0.
 
     The logarithm of units per day is fitted by a line plus a yearly wave. Old and nearly empty
@@ -80,7 +93,8 @@ def project_total(history: Mapping[int, int], targets: Sequence[int]) -> list[fl
     if not history:
         return [0.0] * len(targets)
     months, units = np.array(sorted(history.items())).T
-    terms = 4 if len(months) >= MONTHS_FOR_SEASON else 2 if len(months) >= MONTHS_FOR_GROWTH else 1
+    has_season = len(months) >= caution.months_for_season
+    terms = 4 if has_season else 2 if len(months) >= caution.months_for_growth else 1
 
     def design(at: np.ndarray) -> np.ndarray:
         angle = at * (2 * np.pi / 12)
@@ -94,7 +108,7 @@ def project_total(history: Mapping[int, int], targets: Sequence[int]) -> list[fl
     weight = np.minimum(units, np.median(units[-12:])) * 0.5 ** ((months[-1] - months) / HALF_LIFE)
     curve = _fit_robustly(design(months), log_rate, weight)
 
-    ahead, swing = np.array(targets), np.log(MAX_SWING)
+    ahead, swing = np.array(targets), np.log(caution.max_swing)
     bounded = np.clip(design(ahead) @ curve, log_rate.min() - swing, log_rate.max() + swing)
     return (np.exp(bounded) * days(ahead)).tolist()
 

@@ -16,10 +16,13 @@ from tallyhouse.sources.schemas import SEQUENCE
 _MIN_PRICE_VARIANCE = 1e-3
 
 
-def ghost_margin_estimate(clean_sales: DataFrame, listings: DataFrame) -> DataFrame:
+def ghost_margin_estimate(
+    clean_sales: DataFrame, listings: DataFrame, trim_markups: bool = True
+) -> DataFrame:
     """Estimate cost and margin of ghost SKUs, and of held-out listed SKUs as a check.
 
     ``listings`` are standardised but unrepaired, so that only recorded costs are learned from.
+    With ``trim_markups``, the fit leaves out outlying markups, which are mostly mistyped costs.
     """
     priced = clean_sales.dropna(subset=["sku_id", "quantity", "shipping_cost"])
     selling = (
@@ -43,7 +46,7 @@ def ghost_margin_estimate(clean_sales: DataFrame, listings: DataFrame) -> DataFr
     )
     return (
         skus.where("sku_role IN ('ghost', 'holdout')")
-        .withColumn("estimated_cost", _fit_cost(skus.where("sku_role = 'train'")))
+        .withColumn("estimated_cost", _fit_cost(skus.where("sku_role = 'train'"), trim_markups))
         .selectExpr(
             "sku_id",
             "sku_role",
@@ -64,11 +67,12 @@ def _known_costs(listings: DataFrame) -> DataFrame:
     return keep_first(listings.select("sku_id", SEQUENCE, known_cost), "sku_id", SEQUENCE)
 
 
-def _fit_cost(training: DataFrame) -> Column:
-    """Fit log cost to mean log price. Outlying markups, mostly mistyped costs, are left out."""
-    marked_up = training.selectExpr("*", "round(log_price - ln(known_cost), 3) AS markup")
-    usual = marked_up.where(~measure_fences(marked_up, "markup").is_outlier("markup"))
-    mean_price, mean_cost, variance, covariance = usual.selectExpr(
+def _fit_cost(training: DataFrame, trim_markups: bool) -> Column:
+    """Fit log cost to mean log price."""
+    if trim_markups:
+        marked_up = training.selectExpr("*", "round(log_price - ln(known_cost), 3) AS markup")
+        training = marked_up.where(~measure_fences(marked_up, "markup").is_outlier("markup"))
+    mean_price, mean_cost, variance, covariance = training.selectExpr(
         "avg(log_price)",
         "avg(ln(known_cost))",
         "var_pop(log_price)",

@@ -19,7 +19,8 @@ from tallyhouse.models import (
 from tallyhouse.operators.repair import Fences, measure_fences
 from tallyhouse.rules import AS_OF
 from tallyhouse.runtime import concurrently
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.tables import read_table, table_path
 
 # The whole months before the reporting day that are scored, or forecast, rather than learned from.
 SCORED_MONTHS = 5
@@ -69,9 +70,15 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def complaint_themes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """What unhappy customers write about in each category."""
+    """What unhappy customers write about in each category.
+
+    The themes are those of the folder's ``theme_stems``, or the built-in ones if it has none.
+    """
+    has_stems = Files(spark).exists(table_path(data_dir, "theme_stems"))
+    stems = complaints.load_stems(read_table(spark, data_dir, "theme_stems")) if has_stems else {}
     responses = feedback.first_responses(read_table(spark, data_dir, "raw_feedback"))
-    return complaints.complaint_themes(responses, load_facts(spark, data_dir, as_of, Part.BASIC))
+    facts = load_facts(spark, data_dir, as_of, Part.BASIC)
+    return complaints.complaint_themes(responses, facts, stems or complaints.THEME_STEMS)
 
 
 def _facts_and_delivery_fences(

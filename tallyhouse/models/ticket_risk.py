@@ -1,5 +1,6 @@
 """The chance that a sale ends in a support ticket, learned from the feedback on earlier sales."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,21 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime import materialize
 
-# What is known about a sale without asking the customer. Days are capped, because placeholders
-# such as 777 would otherwise outweigh everything else; the steps let risk jump when a delivery is
-# late by more than a few days.
-FEATURES = {
-    "shipping_status": "shipping_status",
-    "category": "category",
-    "warehouse": "warehouse",
-    "delivery_weeks": "if(delivery_days BETWEEN 0 AND 60, delivery_days / 7, NULL)",
-    "weeks_late": "least(greatest(delivery_gap_days, 0), 14) / 7",
-    **{f"over_{days}_late": f"double(delivery_gap_days > {days})" for days in (0, 3, 7)},
-    "count_age_years": "least(greatest(coalesce(review_age_days, 0), 0), 1825) / 365",
-    "never_counted": "double(review_age_days IS NULL)",
-    "log_price": "ln(greatest(unit_price, 1))",
-}
-
 # Labels are hashed into this many weights, so an unseen or a free-text label needs no vocabulary.
 HASHED_FEATURES = 2**12
 
@@ -32,7 +18,41 @@ HASHED_FEATURES = 2**12
 PRIOR_ROWS = 50
 
 
-def ticket_risk(facts: DataFrame, score_from: date) -> DataFrame:
+@dataclass(frozen=True)
+class Caps:
+    """Limits in days, without which placeholders such as 777 would outweigh everything else.
+
+    A longer delivery counts as unknown; more lateness and older stock counts as the limit.
+    """
+
+    delivery: int = 60
+    lateness: int = 14
+    count_age: int = 1825
+
+
+DEFAULT_CAPS = Caps()
+
+
+def features(caps: Caps = DEFAULT_CAPS) -> dict[str, str]:
+    """SQL for what is known about a sale without asking the customer.
+
+    The steps let risk jump when a delivery is late by more than a few days.
+    """
+    is_plausible = f"delivery_days BETWEEN 0 AND {caps.delivery}"
+    return {
+        "shipping_status": "shipping_status",
+        "category": "category",
+        "warehouse": "warehouse",
+        "delivery_weeks": f"if({is_plausible}, delivery_days / 7, NULL)",
+        "weeks_late": f"least(greatest(delivery_gap_days, 0), {caps.lateness}) / 7",
+        **{f"over_{days}_late": f"double(delivery_gap_days > {days})" for days in (0, 3, 7)},
+        "count_age_years": f"least(greatest(review_age_days, 0), {caps.count_age}) / 365",
+        "never_counted": "double(review_age_days IS NULL)",
+        "log_price": "ln(greatest(unit_price, 1))",
+    }
+
+
+def ticket_risk(facts: DataFrame, score_from: date, caps: Caps = DEFAULT_CAPS) -> DataFrame:
     """Learn from the answered sales before ``score_from`` and score all sales from that day on.
 
     ``ticket_active`` is the actual outcome, null without feedback; it never enters a score.
@@ -43,11 +63,11 @@ def ticket_risk(facts: DataFrame, score_from: date) -> DataFrame:
             "inventory_seq",
             "if(ticket_share IS NULL, NULL, ticket_active) AS ticket_active",
             f"sale_date >= DATE '{score_from.isoformat()}' AS is_recent",
-            *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
+            *(f"{sql} AS {name}" for name, sql in features(caps).items()),
         ).where("is_recent OR ticket_active IS NOT NULL")
     )
     hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+        inputCols=list(features(caps)), outputCol="features", numFeatures=HASHED_FEATURES
     )
     encoded = hasher.transform(rows).withColumn("label", F.col("ticket_active").cast("double"))
     training, recent = encoded.where("NOT is_recent"), encoded.where("is_recent")

@@ -1,100 +1,96 @@
 """Least-squares effects of two categorical factors on a number.
 
 The fit depends only on the count and the sum of each pair of labels, so the rows are read once.
-The normal equations are solved by conjugate gradients, scaled by each label's row count and started
-from zero. Of all equally good fits, that reaches the one whose squared effects, summed over rows,
-are smallest; this matters when the labels fall into groups that share no row.
+The first factor may have any number of labels: given the second's effects, each of its own is a
+plain mean, so Spark eliminates it from the normal equations. That leaves one equation per label of
+the second factor, and those are solved directly.
+
+Of all equally good fits, the one is taken whose squared effects, summed over rows, are smallest.
+This matters when the labels fall into *islands* that share no row.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import named, small_frame
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.operators.frames import labelled, named, small_frame
 from tallyhouse.runtime import materialize
 
-# Equations with at most this many pairs of labels are solved in memory, larger ones on the cluster.
-IN_MEMORY_PAIRS = 100_000
-
-# Iteration stops once the squared residual has shrunk by this factor.
-_CONVERGED = 1e-24
+# The most labels that the second factor may have; its equations then take 32 MiB.
+MAX_SECOND_LABELS = 2048
 
 
-def additive_effects(
-    rows: DataFrame, factors: tuple[str, str], value: str, in_memory_pairs: int = IN_MEMORY_PAIRS
-) -> DataFrame:
+def additive_effects(rows: DataFrame, factors: tuple[str, str], value: str) -> DataFrame:
     """Fit ``value = overall mean + first effect + second effect`` to rows without nulls.
 
     Returns ``(factor, label, row_count, mean, adjusted_mean)``: each label's plain mean, and the
     overall mean plus the label's effect.
     """
-    sums = named(n=F.count("*"), total=F.sum(value).cast("double"))
-    pairs = materialize(rows.groupBy(*factors).agg(*sums))
-    pair_count, overall, magnitude = pairs.selectExpr(
-        "count(*)", "zeroifnull(sum(total) / sum(n))", "zeroifnull(sum(total * total / n))"
-    ).first()
-
-    # A node is a label of either factor; a link says how many rows two nodes share.
-    first, second = (f"concat('{factor}:', {factor})" for factor in factors)
-    links = pairs.selectExpr(
-        f"stack(2, {first}, {second}, {second}, {first}) AS (node, other)", "n", "total"
+    first, second = factors
+    sums = named(n=F.sum("n"), total=F.sum("total"))
+    pairs = materialize(
+        rows.groupBy(*named(first=F.col(first), second=F.col(second))).agg(
+            *named(n=F.count("*"), total=F.sum(value).cast("double"))
+        )
+    )
+    labels = pairs.groupBy("second").agg(*sums).limit(MAX_SECOND_LABELS + 1).toPandas()
+    if len(labels) > MAX_SECOND_LABELS:
+        raise ValueError(f"{second} has more than {MAX_SECOND_LABELS} labels")
+    overall = labels["total"].sum() / max(labels["n"].sum(), 1)
+    labels["effect"] = _second_effects(pairs, labels.set_index("second"), overall)
+    effects = small_frame(
+        rows.sparkSession,
+        labels.itertuples(index=False),
+        "second string, n bigint, total double, effect double",
     )
-    nodes = links.groupBy("node").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(total) / sum(n) AS mean"),
-        (F.sum("total") - F.sum("n") * overall).alias("residual"),
+
+    firsts = (
+        pairs.join(F.broadcast(effects.select("second", "effect")), "second")
+        .groupBy("first")
+        .agg(*sums, F.expr("sum(total - n * effect) / sum(n) AS adjusted_mean"))
     )
-    solve = _solve_in_memory if pair_count <= in_memory_pairs else _solve_on_cluster
-    effects = solve(nodes.drop("mean"), links.drop("total"), magnitude * _CONVERGED)
-    return nodes.join(effects, "node").select(
-        F.expr("substring_index(node, ':', 1) AS factor"),
-        F.expr("substr(node, instr(node, ':') + 1) AS label"),
-        F.col("n").alias("row_count"),
-        "mean",
-        (F.col("effect") + overall).alias("adjusted_mean"),
+    seconds = effects.withColumn("adjusted_mean", F.col("effect") + float(overall))
+    figures = ("n AS row_count", "total / n AS mean", "adjusted_mean")
+    return labelled(firsts.selectExpr("first AS label", *figures), factor=first).union(
+        labelled(seconds.selectExpr("second AS label", *figures), factor=second)
     )
 
 
-def _solve_in_memory(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    equations, shared = nodes.toPandas().set_index("node"), links.toPandas()
-    node, other = (equations.index.get_indexer(shared[end]) for end in ("node", "other"))
-    n, residual = equations["n"].to_numpy(float), equations["residual"].to_numpy(float)
+def _second_effects(pairs: DataFrame, labels: pd.DataFrame, overall: float) -> np.ndarray:
+    """Solve the normal equations that are left once the first factor is eliminated."""
+    overlaps = (
+        pairs.groupBy("first")
+        .agg(
+            F.expr("collect_list(struct(second, n)) AS cells"),
+            F.expr("sum(n) AS size"),
+            F.expr("sum(total) / sum(n) AS mean"),
+        )
+        .selectExpr("*", "explode(cells) AS own")
+        .selectExpr("size", "mean", "own", "explode(cells) AS other")
+        .groupBy(F.expr("own.second AS label"), F.expr("other.second AS partner"))
+        .agg(
+            F.expr("sum(double(own.n) * other.n / size) AS weight"),
+            F.expr("sum(double(own.n) * other.n / size * mean) AS explained"),
+        )
+        .toPandas()
+    )
+    label, partner = (labels.index.get_indexer(overlaps[end]) for end in ("label", "partner"))
+    n, total = labels["n"].to_numpy(float), labels["total"].to_numpy(float)
+    equations = np.diag(n)
+    equations[label, partner] -= overlaps["weight"].to_numpy(float)
+    unexplained = total - np.bincount(label, overlaps["explained"].to_numpy(float), len(n))
 
-    effect, direction = np.zeros(len(n)), residual / n
-    error = residual @ direction
-    while error > tolerance:
-        pull = n * direction + np.bincount(node, shared["n"].to_numpy() * direction[other])
-        step = error / (direction @ pull)
-        effect, residual = effect + step * direction, residual - step * pull
-        previous, error = error, residual @ (residual / n)
-        direction = residual / n + error / previous * direction
-    solution = zip(equations.index, effect, strict=True)
-    return small_frame(nodes.sparkSession, solution, "node string, effect double")
+    # The smallest fit gives each factor half of an island's deviation from the overall mean.
+    island = _islands(len(n), label, partner)
+    size, deviation = (np.bincount(island, amounts)[island] for amounts in (n, total - n * overall))
+    equations += (island[:, None] == island) * np.outer(n / size, n)
+    return np.linalg.solve(equations, unexplained + n / size * deviation / 2)
 
 
-def _solve_on_cluster(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    crowding = measure_crowding(links, "other", "node")
-    state = materialize(nodes.selectExpr("*", "0D AS effect", "residual / n AS direction"))
-    error = state.selectExpr("zeroifnull(sum(residual * direction))").first()[0]
-    while error > tolerance:
-        directions = state.selectExpr("node AS other", "direction")
-        across = (
-            balanced_join(links, directions, "other", left_crowding=crowding)
-            .groupBy("node")
-            .agg(F.expr("sum(n * direction) AS across"))
-        )
-        state = materialize(
-            state.join(across, "node").selectExpr(*state.columns, "n * direction + across AS pull")
-        )
-        step = error / state.selectExpr("sum(direction * pull)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("pull"),
-            }
-        ).drop("pull")
-        previous, error = error, state.selectExpr("sum(residual * residual / n)").first()[0]
-        turned = F.expr("residual / n") + error / previous * F.col("direction")
-        state = state.withColumn("direction", turned)
-    return state.select("node", "effect")
+def _islands(count: int, label: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """For each label, the first of those that a chain of overlaps links it to."""
+    island = np.arange(count)
+    while (island[label] != island[partner]).any():
+        np.minimum.at(island, label, island[partner])
+    return island

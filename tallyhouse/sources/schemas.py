@@ -88,4 +88,5 @@ TABLE_SCHEMAS = {
         "filter_id bigint, filter_name string, date_from date, date_to date, "
         "categories array<string>, warehouses array<string>"
     ),
+    "theme_stems": "stem_id bigint, theme string, stem string",
 }

@@ -261,37 +261,63 @@ def test_one_freak_month_hardly_moves_the_forecast():
     assert spiked == pytest.approx(usual, rel=0.05)
 
 
+def themes_of(spark, written, **options):
+    """The themes of made-up comments, each given with its sale, its score and its writers."""
+    rows = [row[:3] for row in written for _ in range(row[3])]
+    responses = small_frame(
+        spark,
+        [(position, *row) for position, row in enumerate(rows)],
+        "ingest_seq bigint, transaction_id string, nps double, comment_text string",
+    )
+    sold = [("laptop", "Laptops"), ("laptop", "Laptops"), ("tablet", "Tablets"), ("unknown", None)]
+    truth = small_frame(spark, sold, "transaction_id string, category string")
+    return complaints.complaint_themes(responses, truth, **options).collect()
+
+
 def test_complaints_are_told_apart_from_filler_and_from_each_other(spark):
-    # The comments are made up for the test.
     written = [
         ("laptop", -50.0, "Saludos. Muy CARO, precio abusivo", 30),
         ("laptop", -10.0, "saludos, " * 3000 + "pantalla dañada", 10),
         ("tablet", -80.0, "Saludos; la entrega tardó semanas", 20),
-        ("tablet", -20.0, "saludos, olor extraño", 20),
+        ("tablet", -20.0, "adiós, olor extraño", 20),
         ("unknown", -90.0, "saludos, precio abusivo", 5),
-        ("laptop", 70.0, "Saludos, excelente compra", 80),
+        ("laptop", 70.0, "Saludos, excelente compra, adiós", 80),
         ("tablet", None, "precio abusivo", 50),
         ("tablet", -5.0, None, 50),
     ]
-    rows = [row[:3] for row in written for _ in range(row[3])]
-    responses = small_frame(
-        spark,
-        [(position, *row) for position, row in enumerate(rows)],
-        "ingest_seq bigint, transaction_id string, nps double, comment_text string",
-    )
-    sold = [("laptop", "Laptops"), ("laptop", "Laptops"), ("tablet", "Tablets"), ("unknown", None)]
-    truth = small_frame(spark, sold, "transaction_id string, category string")
     assert_same_rows(
-        complaints.complaint_themes(responses, truth).collect(),
+        themes_of(spark, written),
         [
             ("Laptops", "price", 30, 75.0, -50.0, "abusivo, caro, precio"),
             ("Laptops", "quality", 10, 25.0, -10.0, "danada, pantalla"),
             ("Tablets", "delivery", 20, 50.0, -80.0, "entrega, semanas, tardo"),
-            ("Tablets", "other", 20, 50.0, -20.0, "extrano, olor"),
+            ("Tablets", "other", 20, 50.0, -20.0, "extrano, olor, adios"),
         ],
     )
 
 
+@pytest.mark.parametrize("times", [1, 500])
+def test_every_complaint_counts_even_if_the_happy_use_the_same_words(spark, times):
+    unhappy = ["no funciona", "no llegó", "mal precio", "..."]
+    happy = ["funciona bien", "llegó pronto", "buen precio"]
+    written = [("tablet", -40.0, text, times) for text in unhappy]
+    written += [("tablet", 40.0, text, times) for text in happy]
+    terms = {"quality": "funciona", "delivery": "llego", "price": "precio", "other": None}
+    assert_same_rows(
+        themes_of(spark, written),
+        [("Tablets", theme, times, 25.0, -40.0, words) for theme, words in terms.items()],
+    )
+
+
+def test_the_analysts_stems_match_in_any_case_and_form(spark):
+    listed = [("legal", "GARANTI\N{COMBINING ACUTE ACCENT}A")]
+    listed += [("repair", "garant"), ("repair", "c++")]
+    stems = complaints.load_stems(small_frame(spark, listed, "theme string, stem string"))
+    written = [("tablet", -1.0, "Sin garantía", 1), ("tablet", -1.0, "caro", 1)]
+    found = themes_of(spark, written, stems=stems)
+    assert {row.theme: row.share_pct for row in found} == {"legal": 50, "repair": 50, "other": 50}
+
+
 def test_every_category_has_price_quality_and_delivery_complaints(spark, medium_dir):
     found = queries.complaint_themes(spark, medium_dir).toPandas()
     assert (found.nps < 0).all() and found.share_pct.between(0, 100).all()
