@@ -45,6 +45,8 @@ WHITE_SPACE = (
 _PLAIN_INTEGER = r"-?[0-9]{1,9}+"
 _PLAIN_DECIMAL = r"-?[0-9]{1,15}+(?:\.[0-9]++)?"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# A fraction that a double would round away: far behind the first digit, or as tiny as ``1e-400``.
+_HIDDEN_FRACTION = r"[+-]?[0.]*+[1-9](?:[0-9.]{10}[0.]*+[1-9]|[0-9.]{0,99}+[eE]-0*+[0-9]{3})"
 _YEAR = r"(?!0000)[0-9]{4}"
 _SLASH_DATE = rf"([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})"
 _ISO_DATE = rf"({_YEAR})-([0-9]{{2}})-([0-9]{{2}})"
@@ -123,7 +125,8 @@ def is_after(cell: Column, day: date, *, day_first: bool) -> Column:
 
 def _any_whole_number(cell: Column) -> Column:
     value = strip(cell).try_cast("double")
-    return F.when(cell.rlike(_padded(_DECIMAL)) & (value % 1 == 0), value.try_cast("int"))
+    is_decimal = cell.rlike(_padded(f"(?!{_HIDDEN_FRACTION}){_DECIMAL}"))
+    return F.when(is_decimal & (value % 1 == 0), value.try_cast("int"))
 
 
 def _year_month_day(cell: Column, day_first: bool) -> Column:

@@ -39,6 +39,13 @@ def unfold(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def content_id(frame: DataFrame) -> str:
+    """A short text that changes with a table's rows, but not with their order or their files."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    rows, total = frame.agg(F.count("*"), F.zeroifnull(F.sum(row_hash))).first()
+    return f"{rows}-{int(total) % 2**64:016x}"
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of local rows as a relation whose size the planner knows."""
     struct = StructType.fromDDL(schema)

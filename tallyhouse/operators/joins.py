@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import materialize
+
 # A key is crowded if it fills an eighth of a shuffle partition and has a minimum of rows, below
 # which splitting is not worth it.
 CROWDED_KEYS_PER_PARTITION = 8
@@ -45,8 +47,8 @@ class Crowding:
     row_id: str = ""
     pieces: Mapping[int, int] = field(default_factory=dict)
 
-    def pieces_of(self, key: str) -> str:
-        """SQL for the number of pieces of a row's key."""
+    def with_pieces(self, frame: DataFrame, key: str) -> DataFrame:
+        """Add ``_pieces``, the number of pieces of each row's key."""
         tiers = defaultdict(list)
         for key_hash, count in sorted(self.pieces.items()):
             tiers[count].append(str(key_hash))
@@ -54,7 +56,23 @@ class Crowding:
             f"WHEN xxhash64({key}) IN ({', '.join(hashes)}) THEN {count}"
             for count, hashes in tiers.items()
         )
-        return f"CASE {branches} ELSE 1 END"
+        return frame.selectExpr("*", f"CASE {branches} ELSE 1 END AS _pieces")
+
+
+@dataclass(frozen=True)
+class FanOut:
+    """Like ``Crowding``, for any number of keys: ``pieces`` is a table of keys and counts."""
+
+    row_id: str
+    pieces: DataFrame
+
+    def with_pieces(self, frame: DataFrame, key: str) -> DataFrame:
+        """Add ``_pieces``, the number of pieces of each row's key."""
+        # The row is folded away, because the lookup may have to salt it in turn.
+        rows = frame.selectExpr(key, "struct(*) AS _row")
+        lookup = self.pieces.toDF(key, "_count")
+        joined = lookup_join(rows, lookup, key, "left", row_id="_row", nulls_match=True)
+        return joined.selectExpr("_row.*", "coalesce(_count, 1) AS _pieces")
 
 
 EVEN = Crowding()
@@ -69,51 +87,65 @@ def measure_crowding(
     scan count the keys in those. Nothing but speed depends on the result, so it may be measured on
     a raw table and used for the cleaned one.
     """
+    return measure_crowdings(frame, [key], row_id, min_rows)[key]
+
+
+def measure_crowdings(
+    frame: DataFrame, keys: Sequence[str], row_id: str, min_rows: int = MIN_CROWDED_ROWS
+) -> dict[str, Crowding]:
+    """``measure_crowding`` of several key columns, which share the first scan."""
     partitions = _partitions(frame)
     slots = min(partitions * SLOTS_PER_PARTITION, MAX_SLOTS)
-    hashes = frame.selectExpr(f"xxhash64({key}) AS hash", f"pmod(xxhash64({key}), {slots}) AS slot")
+    slot_of = [f"pmod(xxhash64({key}), {slots})" for key in keys]
+    placed = frame.selectExpr(f"posexplode(array({', '.join(slot_of)})) AS (column, slot)")
+    counted = placed.groupBy("column", "slot").count().collect()
 
-    sizes = dict(hashes.groupBy("slot").count().collect())
-    limit = max(sum(sizes.values()) / (partitions * CROWDED_KEYS_PER_PARTITION), min_rows)
-    usual = statistics.median(sizes.get(slot, 0) for slot in range(slots))
-    suspects = [str(slot) for slot, rows in sizes.items() if rows > 1.25 * usual + 0.75 * limit]
-    if not suspects:
-        return EVEN
+    def crowding(column: int, key: str) -> Crowding:
+        sizes = {slot: rows for of_column, slot, rows in counted if of_column == column}
+        limit = max(sum(sizes.values()) / (partitions * CROWDED_KEYS_PER_PARTITION), min_rows)
+        usual = statistics.median(sizes.get(slot, 0) for slot in range(slots))
+        suspects = [str(slot) for slot, rows in sizes.items() if rows > 1.25 * usual + 0.75 * limit]
+        if not suspects:
+            return EVEN
+        inside = frame.where(f"{slot_of[column]} IN ({', '.join(suspects)})")
+        pieces = _split(inside, f"xxhash64({key})", limit, limit / PIECES_PER_LIMIT)
+        return Crowding(row_id, dict(pieces.collect()))
 
-    keys = hashes.where(f"slot IN ({', '.join(suspects)})").groupBy("hash").count()
-    return _split(keys.where(f"count > {limit}"), row_id, limit / PIECES_PER_LIMIT)
+    return {key: crowding(column, key) for column, key in enumerate(keys)}
 
 
-def measure_fan_out(frame: DataFrame, key: str, row_id: str) -> Crowding:
-    """Find the most repeated keys of a table that should have one row per key.
+def measure_fan_out(frame: DataFrame, key: str, row_id: str) -> Crowding | FanOut:
+    """Find all much repeated keys of a table that should have one row per key.
 
     Such a key multiplies its partners, so it overloads a task long before it is crowded itself.
     """
-    keys = frame.groupBy(F.expr(f"xxhash64({key}) AS hash")).count()
-    return _split(keys.where(f"count > {MAX_FAN_OUT}"), row_id, MAX_FAN_OUT)
+    pieces = _split(frame, key, MAX_FAN_OUT, MAX_FAN_OUT)
+    return EVEN if pieces.isEmpty() else FanOut(row_id, materialize(pieces))
 
 
 def _partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _split(key_counts: DataFrame, row_id: str, piece: float) -> Crowding:
-    """Cut the largest keys into pieces of about ``piece`` rows. Other keys are joined unsplit."""
-    most = _partitions(key_counts) * CROWDED_KEYS_PER_PARTITION
-    largest = key_counts.orderBy(F.desc("count"), "hash").take(most)
-    pieces = {
-        key_hash: 2 ** math.ceil(math.log2(min(rows / piece, most))) for key_hash, rows in largest
-    }
-    return Crowding(row_id, pieces)
+def _split(frame: DataFrame, key: str, limit: float, piece: float) -> DataFrame:
+    """Cut each key with over ``limit`` rows into pieces of about ``piece``, up to a few a task."""
+    most = _partitions(frame) * CROWDED_KEYS_PER_PARTITION
+    return (
+        frame.groupBy(F.expr(f"{key} AS _key"))
+        .count()
+        .where(f"count > {limit}")
+        .selectExpr("_key", f"int(pow(2, ceil(log2(least(count / {piece}D, {most}))))) AS _pieces")
+    )
 
 
 def _salt(
-    crowded: DataFrame, other: DataFrame, key: str, crowding: Crowding, salt: str
+    crowded: DataFrame, other: DataFrame, key: str, crowding: Crowding | FanOut, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    pieces = crowding.pieces_of(key)
+    own_piece = f"int(pmod(xxhash64({crowding.row_id}), _pieces)) AS {salt}"
+    every_piece = f"explode(sequence(0, _pieces - 1)) AS {salt}"
     return (
-        crowded.selectExpr("*", f"int(pmod(xxhash64({crowding.row_id}), {pieces})) AS {salt}"),
-        other.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}"),
+        crowding.with_pieces(crowded, key).selectExpr("*", own_piece).drop("_pieces"),
+        crowding.with_pieces(other, key).selectExpr("*", every_piece).drop("_pieces"),
     )
 
 
@@ -124,7 +156,7 @@ def balanced_join(
     how: str = "inner",
     *,
     left_crowding: Crowding = EVEN,
-    right_crowding: Crowding = EVEN,
+    right_crowding: Crowding | FanOut = EVEN,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join on ``key`` with crowded keys split over many tasks; the rows are a plain join's.

@@ -2,21 +2,23 @@
 
 Two codes are one edit apart exactly if deleting a character from one gives the other, or deleting
 the character at the same position from both gives the same text. Each code therefore posts a key
-per character, and equal keys are the matches: there are no candidates to verify and none to miss.
-Known codes are counted per key before they meet an unknown one, so many similar codes cost one row.
+per character, and equal keys are the matches, so none can be missed. Known codes are counted per
+key before they meet an unknown one, so many similar codes cost one row.
+
+A key stands for its text by a 128-bit tabulation hash: the XOR, over the text, of a hash of each
+character with its position. Running XORs give all keys of a code in one pass over it, so the work
+and the bytes shuffled grow only in proportion to its length.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import canonical_code
-from tallyhouse.runtime import materialize_all, use_all_cores
+from tallyhouse.runtime import materialize_all
 
 # A key is a text and an edit. Positive edits are the position of a substitution.
 _SAME, _KNOWN_IS_LONGER, _UNKNOWN_IS_LONGER = 0, -1, -2
-
-# Longer keys are sorted and compared as their SHA-256 digest, which has one character more.
-_LONGEST_PLAIN_KEY = 63
+_KEY = ["hash_0", "hash_1", "edit"]
 
 
 def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
@@ -25,56 +27,67 @@ def nearest_codes(unknown: DataFrame, known: DataFrame, code: str) -> DataFrame:
     Returns the unknown rows that have a known code at edit distance 0 or 1, with the smallest
     ``distance``, the ``candidate_count`` at that distance and the lowest candidate as ``match``.
     """
-    unknown, known = materialize_all(unknown, known.select(code))
-    unknown, known = _within_reach(unknown, known, code), _within_reach(known, unknown, code)
-    probes = _keys(unknown, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
-    # Spark's size estimates do not allow for one row per character, so broadcasts are ruled out.
-    probes = probes.hint("merge")
+    # Keys carry a code's number instead of the code. Those of known codes rise with the code.
+    numbered = (
+        codes.withColumn("_code", F.monotonically_increasing_id())
+        for codes in (unknown, known.select(code).orderBy(code))
+    )
+    asked, known = materialize_all(*numbered)
+    probes = _keys(asked, code, shortened=_UNKNOWN_IS_LONGER, whole=_KNOWN_IS_LONGER)
     candidates = (
         _keys(known, code, shortened=_KNOWN_IS_LONGER, whole=_UNKNOWN_IS_LONGER)
-        .join(probes, ["key", "edit"], "semi")
-        .groupBy("key", "edit")
-        .agg(F.expr("count(*) AS candidates"), F.min(code).alias("lowest"))
+        .groupBy(*_KEY)
+        .agg(F.expr("count(*) AS candidates"), F.expr("min(_code) AS lowest"))
     )
     same = f"FILTER (WHERE edit = {_SAME})"
-    return (
-        probes.join(candidates, ["key", "edit"])
-        .groupBy(*unknown.columns)
+    # Spark's size estimates do not allow for one row per character, so broadcasts are ruled out.
+    matches = (
+        probes.join(candidates.hint("merge"), _KEY)
+        .groupBy("_code")
         .agg(
-            F.expr(f"coalesce(min(lowest) {same}, min(lowest)) AS match"),
+            F.expr(f"coalesce(min(lowest) {same}, min(lowest)) AS _match"),
             F.expr(f"min(if(edit = {_SAME}, 0, 1)) AS distance"),
             F.expr(f"coalesce(sum(candidates) {same}, sum(candidates)) AS candidate_count"),
         )
     )
-
-
-def _within_reach(codes: DataFrame, others: DataFrame, code: str) -> DataFrame:
-    """Drop codes too long to be one edit from any of the others, such as a pasted note."""
-    length = F.length(canonical_code(F.col(code)))
-    longest = others.agg(F.max(length)).first()[0] or 0
-    return use_all_cores(codes, code).where(length <= longest + 1)
+    return (
+        matches.join(asked, "_code")
+        .join(known.selectExpr("_code AS _match", f"{code} AS match"), "_match")
+        .select(*unknown.columns, "match", "distance", "candidate_count")
+    )
 
 
 def _keys(codes: DataFrame, code: str, shortened: int, whole: int) -> DataFrame:
-    """Post each code whole (position 0) and with each of its characters deleted.
+    """Post each code with each of its characters deleted, and whole.
 
-    Deleting any character of a run such as ``AAA`` gives the same text, so only the first posts a
+    The whole code is what is left when a mark in front of it, at position 0, is deleted. Deleting
+    any character of a run such as ``AAA`` gives the same text, so only the first posts a
     length-changing key. That way two codes at distance 1 share exactly one key.
     """
+    in_order = "PARTITION BY _code ORDER BY at"
+    rows = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
+    def hash_of_rest(seed: int) -> str:
+        def xor(position: str, up_to: str) -> str:
+            term = f"if(at > 0, xxhash64({seed}, {position}, letter), 0)"
+            return f"bit_xor({term}) OVER ({rows} {up_to})"
+
+        before = xor("at", "1 PRECEDING")
+        after = f"{xor('at - 1', 'UNBOUNDED FOLLOWING')} ^ {xor('at - 1', 'CURRENT ROW')}"
+        return f"if(at = 0, {xor('at', 'UNBOUNDED FOLLOWING')}, {before} ^ {after}) AS hash_{seed}"
+
     edits = f"""
         CASE
             WHEN at = 0 THEN array({_SAME}, {whole})
-            WHEN at > 1 AND substr(plain, at - 1, 1) = substr(plain, at, 1) THEN array(at)
+            WHEN at > 1 AND letter = lag(letter) OVER ({in_order}) THEN array(at)
             ELSE array(at, {shortened})
         END
     """
+    marked = F.concat(F.lit("^"), canonical_code(F.col(code)))
+    partitions = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        codes.withColumn("plain", canonical_code(F.col(code)))
-        .selectExpr("*", "explode(sequence(0, length(plain))) AS at")
-        .selectExpr("*", "concat(left(plain, at - 1), substr(plain, at + 1)) AS rest")
-        .selectExpr(
-            *codes.columns,
-            f"if(length(rest) <= {_LONGEST_PLAIN_KEY}, rest, sha2(rest, 256)) AS key",
-            f"explode({edits}) AS edit",
-        )
+        codes.repartition(partitions, "_code")
+        .select("_code", F.posexplode(F.split(marked, "")).alias("at", "letter"))
+        .selectExpr("_code", hash_of_rest(0), hash_of_rest(1), f"{edits} AS edits")
+        .selectExpr("* EXCEPT (edits)", "explode(edits) AS edit")
     )

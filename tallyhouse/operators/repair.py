@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import holds, within
-from tallyhouse.operators.quantiles import column_quantiles
+from tallyhouse.operators.quantiles import Quantiles, column_quantiles
 
 # How many interquartile ranges a value may lie outside the quartiles.
 FENCE_REACH = 1.5
@@ -44,26 +44,39 @@ class Fences:
 
 def measure_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Compute the exact median of each column."""
-    medians = {
-        column: Median(float(found.at[0.5]) if found.at else None, found.count)
-        for column, found in column_quantiles(frame, columns, [0.5]).items()
-    }
-    log.info("Measured %s", medians)
-    return medians
+    found = column_quantiles(frame, columns, [0.5])
+    return {column: _median(column, found[column]) for column in columns}
 
 
 def measure_fences(frame: DataFrame, column: str) -> Fences:
     """Compute a column's fences in exact arithmetic, so that a value on one stays inside."""
-    quartiles = column_quantiles(frame, [column], [0.25, 0.75])[column].at
-    if not quartiles:
-        return Fences()
-    reach = Fraction(FENCE_REACH) * (quartiles[0.75] - quartiles[0.25])
-    fences = Fences(float(quartiles[0.25] - reach), float(quartiles[0.75] + reach))
-    log.info("Measured %s for %s", fences, column)
-    return fences
+    return _fences(column, column_quantiles(frame, [column], [0.25, 0.75])[column])
+
+
+def measure_fences_and_medians(
+    frame: DataFrame, fenced: str, columns: Sequence[str]
+) -> tuple[Fences, dict[str, Median]]:
+    """``measure_fences`` and ``measure_medians`` in the same scans."""
+    found = column_quantiles(frame, [fenced, *columns], [0.25, 0.5, 0.75])
+    return _fences(fenced, found[fenced]), {name: _median(name, found[name]) for name in columns}
 
 
 def fill_with(frame: DataFrame, medians: Mapping[str, Median]) -> DataFrame:
     """Fill the nulls of each measured column with its median, where it has one."""
     fills = {name: median.value for name, median in medians.items() if median.value is not None}
     return frame.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
+
+
+def _median(column: str, found: Quantiles) -> Median:
+    median = Median(float(found.at[0.5]) if found.at else None, found.count)
+    log.info("Measured %s for %s", median, column)
+    return median
+
+
+def _fences(column: str, found: Quantiles) -> Fences:
+    if not found.at:
+        return Fences()
+    reach = Fraction(FENCE_REACH) * (found.at[0.75] - found.at[0.25])
+    fences = Fences(float(found.at[0.25] - reach), float(found.at[0.75] + reach))
+    log.info("Measured %s for %s", fences, column)
+    return fences

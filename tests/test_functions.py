@@ -45,7 +45,8 @@ def test_numbers(check):
 
 def test_whole_numbers_have_no_fraction_and_fit_32_bits(check):
     readable = {"5": 5, " 5.0 ": 5, "1e2": 100, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    unreadable = ["5.5", "2147483648", "-2147483649", "1e999", "dos"]
+    readable |= {"-0.0e-400": 0, "2.147483647000000e9": 2**31 - 1, "500e-2": 5}
+    unreadable = ["5.5", "2147483648", "-2147483649", "1e999", "dos", "1e-400", f"1.{'0' * 20}1"]
     check(cells.whole_number, readable | dict.fromkeys(unreadable))
 
 

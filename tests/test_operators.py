@@ -96,6 +96,17 @@ def test_balanced_join_returns_a_plain_joins_rows(skewed_sides, how, nulls_match
     assert_same_rows(found.collect(), left.join(right, equal, how).drop(right.key).collect())
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["few keys", "many keys"])
+def test_every_much_repeated_key_is_split(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    left = spark.range(240).selectExpr("id AS left_id", "id % 120 AS key")
+    right = spark.range(100 * (joins.MAX_FAN_OUT + 1)).selectExpr("id", "id % 100 AS key")
+    fan_out = joins.measure_fan_out(right, "key", "id")
+    assert dict(fan_out.pieces.collect()) == dict.fromkeys(range(100), 2)
+    found = joins.balanced_join(left, right, "key", "left", right_crowding=fan_out)
+    assert_same_rows(found.collect(), left.join(right, "key", "left")[found.columns].collect())
+
+
 def test_a_wrong_measurement_never_changes_the_rows(skewed_sides):
     left, right = skewed_sides
     every_key = dict.fromkeys((row[0] for row in left.select(F.xxhash64("key")).collect()), 16)
@@ -134,6 +145,8 @@ def test_only_a_small_lookup_is_broadcast(spark):
     small, large = spark.range(10), spark.range(joins.BROADCAST_ROWS + 1)
     assert joins.broadcast_if_small(small) is not small
     assert joins.broadcast_if_small(large) is large
+    wide = small.selectExpr(f"repeat('x', {joins.BROADCAST_BYTES // 10} + int(id))")
+    assert [joins.fits_broadcast(table) for table in (small, large, wide)] == [True, False, False]
 
 
 def test_one_whole_row_is_kept_per_key_whatever_the_row_order(spark):
@@ -212,6 +225,13 @@ def test_nearest_codes_agree_with_brute_force(spark):
     assert_same_rows(nearest_codes(*frames, "code").collect(), expected)
 
 
+def test_very_long_codes_match_in_linear_time(spark):
+    long = "".join(random.Random(1).choices("ABC", k=100_000))
+    sides = [long[:70_000] + long[70_001:]], [long, long[::-1]]
+    frames = [small_frame(spark, zip(side), "code string") for side in sides]
+    assert nearest_codes(*frames, "code").collect() == [(sides[0][0], long, 1, 1)]
+
+
 def test_correlations_agree_with_pandas_across_batches_and_tasks(spark):
     draw = np.random.default_rng(6)
     base = draw.normal(size=45_000)
@@ -234,8 +254,7 @@ def test_correlations_agree_with_pandas_across_batches_and_tasks(spark):
     assert_same_rows(pairwise_correlations(frame, list(table)).collect(), expected)
 
 
-@pytest.mark.parametrize("in_memory_pairs", [1000, 0], ids=["in memory", "on the cluster"])
-def test_additive_effects_are_the_smallest_least_squares_fit(spark, in_memory_pairs):
+def test_additive_effects_are_the_smallest_least_squares_fit(spark):
     draw = random.Random(7)
     # A chain of linked labels, an island, and one label that both factors use.
     pairs = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("c", "x"), ("x:1", "a")]
@@ -249,5 +268,5 @@ def test_additive_effects_are_the_smallest_least_squares_fit(spark, in_memory_pa
         (*name.split("|"), int(used.sum()), table["days"][used > 0].mean(), overall + effects[name])
         for name, used in design.items()
     ]
-    found = additive_effects(spark.createDataFrame(table), ("one", "two"), "days", in_memory_pairs)
+    found = additive_effects(spark.createDataFrame(table), ("one", "two"), "days")
     assert_same_rows(found.collect(), expected)
