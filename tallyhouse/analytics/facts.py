@@ -13,13 +13,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.truth import Part, build_truth, review_age, ticket_active
+from tallyhouse.cleaning.truth import Part, load_truth, review_age, ticket_active
 from tallyhouse.functions.arithmetic import MICROS, micros, sum_or_zero
 from tallyhouse.functions.labels import month_label
 from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import named
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.tables import read_raw
 
 Keys = Sequence[str]
 
@@ -70,18 +69,26 @@ def _tallies(columns: tuple[str, ...]) -> dict[str, Column]:
         if name in columns:
             tallies[f"{name}_sum"] = micros(name)
             tallies[f"{name}_values"] = F.expr(f"int({name} IS NOT NULL)")
+    return as_tallies(**tallies)
+
+
+def as_tallies(**tallies: Column) -> dict[str, Column]:
+    """Name columns as the tallies of counts, and of ``<amount>_sum`` in millionths."""
     return {_TALLY + name: tally for name, tally in tallies.items()}
 
 
 def sale_facts(truth: DataFrame, as_of: date) -> DataFrame:
     """Add ``sale_month``, ``review_age_days``, ``ticket_active`` and the tallies to truth rows."""
-    derived = _derived(as_of, "ticket_share" in truth.columns)
+    derived = dict(_derived(as_of, "ticket_share" in truth.columns))
+    if "sale_month" in truth.columns:
+        # The stored truth has a folder per month, and only its own column prunes those.
+        del derived["sale_month"]
     return truth.withColumns(derived).withColumns(_tallies((*truth.columns, *derived)))
 
 
 def load_facts(spark: SparkSession, data_dir: str, as_of: date, parts: Part) -> DataFrame:
     """Sale facts straight from a folder of raw tables, with the given parts of the truth."""
-    return sale_facts(build_truth(read_raw(spark, data_dir), as_of, parts), as_of)
+    return sale_facts(load_truth(spark, data_dir, as_of, parts), as_of)
 
 
 @built_once

@@ -1,6 +1,6 @@
 """Stock that is plentiful while its buyers are unhappy, by category and by product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import (
@@ -53,7 +53,7 @@ def overstocked_unloved(facts: DataFrame) -> DataFrame:
     return categories.selectExpr("*", "median(stock) OVER () AS stock_threshold").withColumns(
         {
             "high_stock": holds(F.col("stock") > F.col("stock_threshold")),
-            "low_nps": holds(F.col("nps") < 0),
+            "low_nps": _is_unloved(),
         }
     )
 
@@ -87,7 +87,12 @@ def sku_alerts(facts: DataFrame, listings: DataFrame) -> DataFrame:
             "nps",
             "ticket_rate",
             holds(F.col("stock") > F.col("median_stock")).alias("high_stock"),
-            holds(F.col("nps") < 0).alias("low_nps"),
+            _is_unloved().alias("low_nps"),
             holds(F.col("ticket_rate") > usual_ticket_rate).alias("many_tickets"),
         )
     )
+
+
+def _is_unloved() -> Column:
+    """Whether ``nps`` is below 0. Means of thirds that cancel leave a rounding error, not 0."""
+    return holds(F.round("nps", 12) < 0)

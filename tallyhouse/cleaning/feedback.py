@@ -11,11 +11,13 @@ from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.dedupe import keep_first, later_repeats
 from tallyhouse.operators.frames import named
 from tallyhouse.operators.repair import Median, fill_with, measure_medians
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import FEEDBACK, SEQUENCE
 from tallyhouse.sources.tables import blank_missing
 
 PARSED_COLUMNS = ("product_rating", "logistics_rating", "age", "nps")
 FILLED_COLUMNS = ("product_rating", "age", "nps")
+SCORE_COLUMNS = ("transaction_id", "product_rating", "logistics_rating", "nps", "has_ticket")
 
 
 def has_ticket() -> Column:
@@ -80,10 +82,16 @@ def measure(responses: DataFrame) -> dict[str, Median]:
 
 def clean(raw: DataFrame) -> DataFrame:
     """The first response per id, with missing and impossible values filled."""
-    responses = first_responses(raw).drop("repeats")
+    responses = materialize(first_responses(raw).drop("repeats"))
     return fill_with(responses, measure(responses))
 
 
+def clean_scores(raw: DataFrame) -> DataFrame:
+    """Like ``clean``, with only the few columns that ``per_sale`` needs."""
+    responses = materialize(first_responses(raw).select(*SCORE_COLUMNS))
+    return fill_with(responses, measure_medians(responses, ["product_rating", "nps"]))
+
+
 def excluded(raw: DataFrame) -> DataFrame:
     """The later repeats of an id as written, with the position of the row kept instead."""
     repeats = later_repeats(blank_missing(raw, FEEDBACK), FEEDBACK.key, SEQUENCE, "kept_seq")

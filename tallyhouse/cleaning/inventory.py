@@ -11,8 +11,14 @@ from tallyhouse.functions.cells import calendar_date, number, strip, text, whole
 from tallyhouse.functions.labels import canonical_code, canonical_label, resolve_alias
 from tallyhouse.functions.memo import built_once
 from tallyhouse.operators.frames import in_steps
-from tallyhouse.operators.repair import Fences, Median, fill_with, measure_fences, measure_medians
-from tallyhouse.runtime import concurrently
+from tallyhouse.operators.repair import (
+    Fences,
+    Median,
+    fill_with,
+    measure_fences,
+    measure_fences_and_medians,
+    measure_medians,
+)
 
 PARSED_COLUMNS = ("stock", "unit_cost", "reorder_point", "lead_time_days", "last_review")
 SUPPLY_COLUMNS = ("stock", "lead_time_days")
@@ -73,9 +79,9 @@ def standardise(raw: DataFrame) -> DataFrame:
     return in_steps(parse_lead_time(raw.withColumns(_readers())), label_steps())
 
 
-def measure_costs(listings: DataFrame) -> CostRule:
-    """Find the cost fences, then the median that replaces outlying and missing costs."""
-    fences = measure_fences(listings, "unit_cost")
+def measure_costs(listings: DataFrame, fences: Fences | None = None) -> CostRule:
+    """Find the cost fences, unless given, then the median that replaces the costs beyond them."""
+    fences = fences or measure_fences(listings, "unit_cost")
     inliers = fences.blank_outliers(listings, "unit_cost")
     return CostRule(fences, measure_medians(inliers, ["unit_cost"])["unit_cost"])
 
@@ -87,10 +93,8 @@ def measure_supply(listings: DataFrame) -> dict[str, Median]:
 
 def measure(listings: DataFrame) -> tuple[CostRule, dict[str, Median]]:
     """Find all the statistics that ``repair`` needs."""
-    costs, supply = concurrently(
-        listings.sparkSession, lambda: measure_costs(listings), lambda: measure_supply(listings)
-    )
-    return costs, supply
+    fences, supply = measure_fences_and_medians(listings, "unit_cost", SUPPLY_COLUMNS)
+    return measure_costs(listings, fences), supply
 
 
 def repair_costs(listings: DataFrame, rule: CostRule) -> DataFrame:

@@ -45,7 +45,7 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale dates, written day first, and stock count dates, written month first, as read."""
-    raw = read_raw(spark, data_dir)
+    raw = read_raw(spark, data_dir, with_feedback=False)
     return _trace(raw.sales, sales.typed, "sale_date").union(
         _trace(raw.inventory, inventory.standardise, "last_review")
     )
@@ -136,19 +136,19 @@ def feedback_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_catalog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The listings that each kept sale matches, or the ghost flag if there are none."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.BASIC)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.BASIC)
     return rows.select(*truth.KEY, "sku_id", "catalog_match", "is_ghost")
 
 
 def join_feedback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The feedback that each truth row carries, null where there is none."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.FEEDBACK)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.FEEDBACK)
     return rows.select(*truth.KEY, "transaction_id", *truth.PART_COLUMNS[Part.FEEDBACK])
 
 
 def sale_financials(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue and margin of each truth row, next to the amounts they come from."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.MARGIN)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.MARGIN)
     return rows.select(
         *truth.KEY, "quantity", "unit_price", "revenue", *truth.PART_COLUMNS[Part.MARGIN]
     )
@@ -156,19 +156,19 @@ def sale_financials(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def delivery_gap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """By how many days each truth row was delivered later than promised."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.SUPPLY)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.SUPPLY)
     return rows.select(*truth.KEY, "delivery_days", "lead_time_days", "delivery_gap_days")
 
 
 def active_ticket(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether most of each truth row's responses report a ticket."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.FEEDBACK)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.FEEDBACK)
     return rows.select(*truth.KEY, "ticket_share", truth.ticket_active().alias("ticket_active"))
 
 
 def review_age(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How old the stock count behind each truth row is on the reporting day."""
-    rows = truth.build_truth(read_raw(spark, data_dir), as_of, Part.BASIC)
+    rows = truth.load_truth(spark, data_dir, as_of, Part.BASIC)
     return rows.select(*truth.KEY, "last_review", truth.review_age(as_of).alias("review_age_days"))
 
 

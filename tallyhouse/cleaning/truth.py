@@ -6,10 +6,9 @@ A SKU that is listed twice doubles its sales; ``catalog_conflicts`` reports by h
 
 from datetime import date
 from enum import Flag, auto
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
@@ -21,13 +20,14 @@ from tallyhouse.operators.frames import in_steps, named
 from tallyhouse.operators.joins import (
     EVEN,
     Crowding,
+    FanOut,
     balanced_join,
-    measure_crowding,
+    measure_crowdings,
     measure_fan_out,
 )
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Tables, read_raw
 
 KEY = ("sale_seq", "inventory_seq")
 COLUMNS = (
@@ -68,7 +68,7 @@ class HotKeys(NamedTuple):
     """How the join keys of the truth table are crowded."""
 
     sold_skus: Crowding = EVEN
-    listed_skus: Crowding = EVEN
+    listed_skus: Crowding | FanOut = EVEN
     sale_ids: Crowding = EVEN
 
 
@@ -76,13 +76,13 @@ def measure_hot_keys(tables: Tables, parts: Part = Part.ALL) -> HotKeys:
     """Measure the join keys of raw or clean tables."""
     sold = tables.sales.select(*named(sku_id=text("sku_id"), transaction_id=text("transaction_id")))
     listed = tables.inventory.select(text("sku_id").alias("sku_id"))
-    actions = [
-        partial(measure_crowding, sold, "sku_id", "sale_seq"),
-        partial(measure_fan_out, listed, "sku_id", "inventory_seq"),
-    ]
-    if Part.FEEDBACK in parts:
-        actions.append(partial(measure_crowding, sold, "transaction_id", "sale_seq"))
-    return HotKeys(*concurrently(sold.sparkSession, *actions))
+    keys = ["sku_id", "transaction_id"] if Part.FEEDBACK in parts else ["sku_id"]
+    crowded, listed_skus = concurrently(
+        sold.sparkSession,
+        lambda: measure_crowdings(sold, keys, "sale_seq"),
+        lambda: measure_fan_out(listed, "sku_id", "inventory_seq"),
+    )
+    return HotKeys(crowded["sku_id"], listed_skus, crowded.get("transaction_id", EVEN))
 
 
 def join_feedback(sold: DataFrame, responses: DataFrame, hot: HotKeys) -> DataFrame:
@@ -156,8 +156,13 @@ def assemble(clean: Tables, hot: HotKeys, parts: Part = Part.ALL) -> DataFrame:
     return measured.selectExpr(*(name for name in COLUMNS if name not in omitted))
 
 
-def clean_tables(raw: Tables, as_of: date, parts: Part = Part.ALL) -> Tables:
-    """Clean the three tables side by side, repairing only the columns of the given parts."""
+def clean_tables(
+    raw: Tables, as_of: date, parts: Part = Part.ALL, scores_only: bool = False
+) -> Tables:
+    """Clean the tables side by side, repairing only the columns of the given parts.
+
+    With ``scores_only``, feedback keeps just the columns that reach the truth table.
+    """
     inventory_step = {
         Part.BASIC: inventory.standardise,
         Part.MARGIN: inventory.clean_costs,
@@ -165,12 +170,12 @@ def clean_tables(raw: Tables, as_of: date, parts: Part = Part.ALL) -> Tables:
         Part.MARGIN | Part.SUPPLY: inventory.clean,
     }[parts & ~Part.FEEDBACK]
     sales_step = sales.clean if Part.MARGIN in parts else sales.kept
-    feedback_step = feedback.clean if Part.FEEDBACK in parts else feedback.first_responses
+    feedback_step = feedback.clean_scores if scores_only else feedback.clean
     cleaned = concurrently(
         raw.sales.sparkSession,
         lambda: inventory_step(raw.inventory),
         lambda: sales_step(raw.sales, as_of),
-        lambda: feedback_step(raw.feedback),
+        lambda: feedback_step(raw.feedback) if Part.FEEDBACK in parts else None,
     )
     return Tables(*cleaned)
 
@@ -179,7 +184,7 @@ def prepare(raw: Tables, as_of: date, parts: Part = Part.ALL) -> tuple[Tables, H
     """Clean the tables and measure their hot keys, side by side: all that ``assemble`` needs."""
     clean, hot = concurrently(
         raw.sales.sparkSession,
-        lambda: clean_tables(raw, as_of, parts),
+        lambda: clean_tables(raw, as_of, parts, scores_only=True),
         lambda: measure_hot_keys(raw, parts),
     )
     return clean, hot
@@ -192,3 +197,8 @@ def build_truth(raw: Tables, as_of: date, parts: Part = Part.ALL) -> DataFrame:
     plan. An analysis that names only the ``parts`` it uses saves the scans behind the others.
     """
     return assemble(*prepare(raw, as_of, parts), parts)
+
+
+def load_truth(spark: SparkSession, data_dir: str, as_of: date, parts: Part) -> DataFrame:
+    """``build_truth`` from a data folder, which needs only the tables behind the given parts."""
+    return build_truth(read_raw(spark, data_dir, Part.FEEDBACK in parts), as_of, parts)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.cells import text
-from tallyhouse.sources.schemas import SOURCES, TABLE_SCHEMAS, Source
+from tallyhouse.sources.schemas import FEEDBACK, INVENTORY, SALES, SOURCES, TABLE_SCHEMAS, Source
 
 
 class Tables(NamedTuple):
@@ -14,7 +14,7 @@ class Tables(NamedTuple):
 
     inventory: DataFrame
     sales: DataFrame
-    feedback: DataFrame
+    feedback: DataFrame | None
 
     def by_source(self) -> list[tuple[Source, DataFrame]]:
         """Each table with the description of the source it comes from."""
@@ -31,9 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> Tables:
-    """Read the three raw tables of a data folder."""
-    return Tables(*(read_table(spark, data_dir, source.table) for source in SOURCES))
+def read_raw(spark: SparkSession, data_dir: str, with_feedback: bool = True) -> Tables:
+    """Read the raw tables of a data folder. Feedback that is not wanted need not be there."""
+    return Tables(
+        read_table(spark, data_dir, INVENTORY.table),
+        read_table(spark, data_dir, SALES.table),
+        read_table(spark, data_dir, FEEDBACK.table) if with_feedback else None,
+    )
 
 
 def blank_missing(raw: DataFrame, source: Source) -> DataFrame:
