@@ -1,17 +1,22 @@
 """Dashboard filters: a period, categories and warehouses, and the choices on offer for each."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import unfold
+from tallyhouse.analytics.facts import Keys, roll_up_many
+from tallyhouse.functions.arithmetic import holds
+from tallyhouse.operators.frames import small_frame, stack, unfold
 from tallyhouse.operators.ranking import rank_labels
 
+FILTERS_PER_MASK = 63
+
 SLICE_COLUMNS = (
     "filter_id",
     "sale_seq",
@@ -43,9 +48,11 @@ class SaleFilter:
     warehouses: tuple[str | None, ...] = ()
 
     def condition(self) -> Column:
-        """The filter as plain comparisons, which Spark pushes into the scan of a stored truth."""
+        """Plain comparisons on facts or a stored truth, by which Spark skips folders and files."""
         tests = []
         if self.date_from and self.date_to:
+            first_month, last_month = self.date_from.isoformat()[:7], self.date_to.isoformat()[:7]
+            tests.append(F.col("sale_month").between(first_month, last_month))
             tests.append(F.col("sale_date").between(self.date_from, self.date_to))
         if self.categories:
             tests.append(F.col("category").isin(*self.categories))
@@ -71,9 +78,26 @@ def per_filter(rows: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
     return tagged.where("filter_id IS NOT NULL")
 
 
-def passing_any(facts: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
-    """The sales that meet at least one of the conditions."""
-    return facts.where(reduce(operator.or_, conditions.values(), F.lit(False)))
+def roll_up_per_filter(
+    facts: DataFrame,
+    filters: Mapping[int, SaleFilter],
+    grains: Sequence[Keys],
+    of: Sequence[str] | None = None,
+) -> list[DataFrame]:
+    """For each grain, rolled-up facts of the sales that pass each filter, with its ``filter_id``.
+
+    A sale may pass many filters. Rather than repeating it for each, every sale gets a bit mask of
+    those it passes. One scan rolls up by mask, and only the roll-ups are repeated per filter.
+    """
+    groups = list(batched(filters.items(), FILTERS_PER_MASK)) or [()]
+    rolled = [_roll_up_by_mask(facts, dict(group), grains, of) for group in groups]
+    return [stack(of_grain) for of_grain in zip(*rolled, strict=True)]
+
+
+def with_every_filter(rolled: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
+    """Add a blank row per filter, so that even one that passes nothing gets headline figures."""
+    blanks = small_frame(rolled.sparkSession, zip(filters), "filter_id bigint")
+    return rolled.unionByName(blanks, allowMissingColumns=True)
 
 
 def slices(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
@@ -95,3 +119,18 @@ def filter_domains(truth: DataFrame) -> DataFrame:
         .agg(F.expr("if(kind = 'max_date', max(choice), min(choice)) AS choice"))
     )
     return rank_labels(choices, ["choice"], ["kind"]).select("kind", "choice", "sort_order")
+
+
+def _roll_up_by_mask(
+    facts: DataFrame,
+    filters: Mapping[int, SaleFilter],
+    grains: Sequence[Keys],
+    of: Sequence[str] | None,
+) -> list[DataFrame]:
+    conditions = [chosen.condition() for chosen in filters.values()]
+    bits = (holds(passes).cast("bigint") * (1 << bit) for bit, passes in enumerate(conditions))
+    passing = facts.where(reduce(operator.or_, conditions, F.lit(False)))
+    masked = passing.withColumn("mask", sum(bits, F.lit(0)))
+    in_mask = {key: F.expr(f"(mask & {1 << bit}) != 0") for bit, key in enumerate(filters)}
+    rolled = roll_up_many(masked, [("mask", *grain) for grain in grains], of)
+    return [per_filter(rows, in_mask) for rows in rolled]

@@ -7,7 +7,10 @@ from tallyhouse import rules
 from tallyhouse.analytics.facts import Keys, count_of, roll_up, summarise, total, totals
 from tallyhouse.functions.arithmetic import MICROS, micros, percentage
 from tallyhouse.operators.frames import named
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.quantiles import grouped_quantiles, value_counts
 from tallyhouse.operators.ranking import rank_all, top_rows
+from tallyhouse.runtime import materialize
 
 WORST_FIRST = ("margin", "sku_id")
 IS_ONLINE = f"channel = '{rules.ONLINE_CHANNEL}'"
@@ -16,9 +19,9 @@ IS_ONLINE = f"channel = '{rules.ONLINE_CHANNEL}'"
 PERCENTILE_ACCURACY = 2_000
 
 
-def sku_margin(facts: DataFrame) -> DataFrame:
+def sku_margin(facts: DataFrame, within: Keys = ()) -> DataFrame:
     """Margin and revenue of every SKU sold. Ghost SKUs have a margin of 0."""
-    return summarise(facts, ["sku_id"], **totals("margin", "revenue"))
+    return summarise(facts, [*within, "sku_id"], **totals("margin", "revenue"))
 
 
 def channel_profit(facts: DataFrame, within: Keys = ()) -> DataFrame:
@@ -49,10 +52,10 @@ def worst_sku_detail(facts: DataFrame, count: int = 5) -> DataFrame:
     return top_rows(losing_skus(facts), WORST_FIRST, count)
 
 
-def lowest_margin_skus(facts: DataFrame, count: int = 5) -> DataFrame:
+def lowest_margin_skus(facts: DataFrame, within: Keys = (), count: int = 5) -> DataFrame:
     """The SKUs with the lowest margin, loss or not, to the cent."""
-    lowest = top_rows(sku_margin(facts), WORST_FIRST, count)
-    return lowest.selectExpr("sort_order", "sku_id", "bround(margin, 2) AS margin")
+    lowest = top_rows(sku_margin(facts, within), WORST_FIRST, count, within)
+    return lowest.selectExpr("sort_order", *within, "sku_id", "bround(margin, 2) AS margin")
 
 
 def loss_exposure(facts: DataFrame) -> DataFrame:
@@ -101,12 +104,46 @@ def online_price_floor(facts: DataFrame) -> DataFrame:
         "sku_id",
         "units",
         "margin",
-        "revenue / units AS mean_price",
-        "(revenue - margin) / units AS floor_price",
+        "try_divide(revenue, units) AS mean_price",
+        "try_divide(revenue - margin, units) AS floor_price",
         "100 * try_divide(-margin, revenue) AS raise_pct",
     )
 
 
+def discount_losses(truth: DataFrame, below_pct: int = rules.DISCOUNTED_BELOW_PCT) -> DataFrame:
+    """What sales priced below ``below_pct`` of their SKU's median price cost, by SKU and channel.
+
+    Only sales with a margin and a positive price count. ``discount`` is what the discounted ones
+    would have earned more at the usual price, and ``turned_to_loss`` counts those that would then
+    not have lost money.
+    """
+    priced = materialize(
+        truth.where("sku_id IS NOT NULL AND margin IS NOT NULL AND unit_price > 0").select(
+            "sale_seq", "sku_id", "channel", "quantity", "unit_price", "margin"
+        )
+    )
+    prices = value_counts(priced, ["sku_id"], "unit_price")
+    usual = materialize(grouped_quantiles(prices, ["sku_id"], {"usual_price": 0.5}))
+
+    is_discounted = 100 * micros("unit_price") < below_pct * micros("usual_price")
+    discount = F.col("quantity") * (micros("usual_price") - micros("unit_price"))
+    margin = micros("margin")
+    return (
+        lookup_join(priced, usual, "sku_id", row_id="sale_seq")
+        .groupBy("sku_id", "channel", "usual_price")
+        .agg(
+            *named(
+                sale_count=F.count("*"),
+                discounted_sales=F.count_if(is_discounted),
+                discount=F.sum(F.when(is_discounted, discount)) / MICROS,
+                margin=F.sum(F.when(is_discounted, margin)) / MICROS,
+                turned_to_loss=F.count_if(is_discounted & (margin < 0) & (margin + discount >= 0)),
+            )
+        )
+        .where("discounted_sales > 0")
+    )
+
+
 def approx_margin_percentiles(facts: DataFrame) -> DataFrame:
     """Estimate the loss tail, median and top of per-sale margins by category and channel."""
     spreads = summarise(

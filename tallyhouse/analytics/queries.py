@@ -8,10 +8,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import catalog, filters, loyalty, overview, profit, service, stock_counts
+from tallyhouse.analytics import (
+    catalog,
+    filters,
+    loyalty,
+    overview,
+    profit,
+    replenishment,
+    service,
+    stock_counts,
+)
 from tallyhouse.analytics.facts import load_facts, sale_facts
+from tallyhouse.analytics.sku_facts import load_sku_facts
 from tallyhouse.cleaning import inventory, sales, truth
 from tallyhouse.cleaning.truth import Part
+from tallyhouse.plans.merge import load_current_master
 from tallyhouse.rules import AS_OF
 from tallyhouse.sources.tables import read_raw, read_table
 
@@ -44,7 +55,7 @@ def slice_truth(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def sku_margin(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Margin and revenue of every SKU sold."""
-    return profit.sku_margin(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.sku_margin(load_sku_facts(spark, data_dir, as_of, Part.MARGIN))
 
 
 def channel_profit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -54,22 +65,22 @@ def channel_profit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 def loss_making_skus(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The fifteen SKUs that lose the most money."""
-    return profit.loss_making_skus(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.loss_making_skus(load_sku_facts(spark, data_dir, as_of, Part.MARGIN))
 
 
 def online_loss_skus(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten SKUs that lose the most money Online."""
-    return profit.online_loss_skus(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.online_loss_skus(load_sku_facts(spark, data_dir, as_of, Part.MARGIN, ["channel"]))
 
 
 def worst_sku_detail(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue and units of the five SKUs with the largest loss."""
-    return profit.worst_sku_detail(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.worst_sku_detail(load_sku_facts(spark, data_dir, as_of, Part.MARGIN))
 
 
 def lowest_margin_skus(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The five SKUs with the lowest margin, loss or not."""
-    return profit.lowest_margin_skus(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.lowest_margin_skus(load_sku_facts(spark, data_dir, as_of, Part.MARGIN))
 
 
 def loss_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -84,12 +95,18 @@ def loss_causes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 
 def loss_concentration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All losing SKUs ranked, with their cumulative share of the loss."""
-    return profit.loss_concentration(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    return profit.loss_concentration(load_sku_facts(spark, data_dir, as_of, Part.MARGIN))
 
 
 def online_price_floor(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The break-even price of every SKU that loses money Online."""
-    return profit.online_price_floor(load_facts(spark, data_dir, as_of, Part.MARGIN))
+    facts = load_sku_facts(spark, data_dir, as_of, Part.MARGIN, ["channel", "is_priced"])
+    return profit.online_price_floor(facts)
+
+
+def discount_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What selling well below the usual price costs, by SKU and channel."""
+    return profit.discount_losses(truth.load_truth(spark, data_dir, as_of, Part.MARGIN))
 
 
 def approx_margin_percentiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -211,14 +228,21 @@ def stock_count_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return stock_counts.stock_count_schedule(listings, as_of)
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What to order and what lies idle, for every product of the updated master."""
+    sold = sales.kept(read_table(spark, data_dir, "raw_transactions"), as_of)
+    master = load_current_master(spark, data_dir, as_of)
+    return replenishment.replenishment_plan(master, sold, as_of)
+
+
 def ghost_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue and orders of listed and of unlisted SKUs."""
-    return catalog.ghost_revenue(load_facts(spark, data_dir, as_of, Part.BASIC))
+    return catalog.ghost_revenue(load_sku_facts(spark, data_dir, as_of, Part.BASIC))
 
 
 def ghost_share(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much of all revenue comes from unlisted SKUs."""
-    return catalog.ghost_share(load_facts(spark, data_dir, as_of, Part.BASIC))
+    return catalog.ghost_share(load_sku_facts(spark, data_dir, as_of, Part.BASIC))
 
 
 def approx_catalog_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -34,9 +34,9 @@ def city_service(facts: DataFrame, within: Keys = ()) -> DataFrame:
     return summarise(facts, [*within, "city"], **means("delivery_days", "nps"))
 
 
-def city_nps(facts: DataFrame) -> DataFrame:
+def city_nps(facts: DataFrame, within: Keys = ()) -> DataFrame:
     """Mean satisfaction per city, to two places."""
-    return summarise(facts, ["city"], nps=F.bround(mean("nps"), 2))
+    return summarise(facts, [*within, "city"], nps=F.bround(mean("nps"), 2))
 
 
 def zone_service(facts: DataFrame, within: Keys = ()) -> DataFrame:
@@ -75,9 +75,9 @@ def warehouse_scorecard(facts: DataFrame, within: Keys = ()) -> DataFrame:
     return rank_labels(warehouses, [F.asc_nulls_last("nps"), "warehouse"], within)
 
 
-def warehouse_ticket_pct(facts: DataFrame) -> DataFrame:
+def warehouse_ticket_pct(facts: DataFrame, within: Keys = ()) -> DataFrame:
     """The percentage of each warehouse's sales with an active ticket, to two places."""
-    return summarise(facts, ["warehouse"], ticket_pct=F.bround(ticket_rate() * 100, 2))
+    return summarise(facts, [*within, "warehouse"], ticket_pct=F.bround(ticket_rate() * 100, 2))
 
 
 def city_delivery_corr(facts: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """The briefing that written recommendations start from. It holds aggregates and no single sale."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import overview, profit, service
-from tallyhouse.analytics.facts import roll_up_many
-from tallyhouse.operators.frames import labelled, stack, unfold
+from tallyhouse.analytics.facts import Keys, roll_up_many
+from tallyhouse.analytics.filters import SaleFilter, roll_up_per_filter, with_every_filter
+from tallyhouse.operators.frames import stack, unfold
 
 # The keys of the document: one for each headline figure, and one for each of the three maps.
 KPI_KEYS = {
@@ -23,32 +26,25 @@ WAREHOUSE_TICKETS = "bodegas_tickets"
 
 KPI_SECTION = "kpi"
 
+_GRAINS = (("sku_id",), service.ZONE)
+_FIGURES = ("sales", "ghosts", "tickets", "revenue", "ghost_revenue", "margin", "nps")
+
 
 def summary_entries(facts: DataFrame) -> DataFrame:
     """Every number of the briefing as ``(section, entry, amount)``, from a single scan."""
-    by_sku, by_zone = roll_up_many(
-        facts,
-        [["sku_id"], service.ZONE],
-        of=["sales", "ghosts", "tickets", "revenue", "ghost_revenue", "margin", "nps"],
-    )
-    kpis = unfold(
-        {"entry": key, "amount": F.expr(f"double({name})")} for name, key in KPI_KEYS.items()
-    )
-    sections = {
-        KPI_SECTION: overview.executive_kpis(by_zone).select(kpis),
-        LOWEST_MARGINS: profit.lowest_margin_skus(by_sku).drop("sort_order"),
-        CITY_SCORES: service.city_nps(by_zone),
-        WAREHOUSE_TICKETS: service.warehouse_ticket_pct(by_zone),
-    }
-    return stack(
-        labelled(rows.toDF("entry", "amount"), section=name) for name, rows in sections.items()
-    )
+    return _entries(*roll_up_many(facts, _GRAINS, _FIGURES), within=())
+
 
+def entries_per_filter(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
+    """The ``summary_entries`` of the sales that pass each filter, all from the same scan."""
+    by_sku, by_zone = roll_up_per_filter(facts, filters, _GRAINS, _FIGURES)
+    return _entries(by_sku, with_every_filter(by_zone, filters), within=("filter_id",))
 
-def as_document(entries: DataFrame) -> DataFrame:
-    """Fold the entries into one row of seven numbers and three maps, to be written as JSON.
 
-    The document has one entry per city and per warehouse, and does not grow with sales.
+def as_document(entries: DataFrame, within: Keys = ()) -> DataFrame:
+    """Fold the entries into a row of seven numbers and three maps, to be written as JSON.
+
+    A document has one entry per city and per warehouse, and does not grow with sales.
     """
     numbers = [
         F.expr(f"max(amount) FILTER (WHERE section = '{KPI_SECTION}' AND entry = '{key}')")
@@ -56,7 +52,7 @@ def as_document(entries: DataFrame) -> DataFrame:
         .alias(key)
         for name, key in KPI_KEYS.items()
     ]
-    return entries.agg(
+    return entries.groupBy(*within).agg(
         *numbers,
         _section_map(LOWEST_MARGINS, ordered_by="amount"),
         _section_map(CITY_SCORES, ordered_by="entry"),
@@ -64,6 +60,24 @@ def as_document(entries: DataFrame) -> DataFrame:
     )
 
 
+def _entries(by_sku: DataFrame, by_zone: DataFrame, within: Keys) -> DataFrame:
+    kpis = unfold(
+        {"entry": key, "amount": F.expr(f"double({name})")} for name, key in KPI_KEYS.items()
+    )
+    sections = {
+        KPI_SECTION: overview.executive_kpis(by_zone, within).select(*within, kpis),
+        LOWEST_MARGINS: profit.lowest_margin_skus(by_sku, within).drop("sort_order"),
+        CITY_SCORES: service.city_nps(by_zone, within),
+        WAREHOUSE_TICKETS: service.warehouse_ticket_pct(by_zone, within),
+    }
+    return stack(
+        rows.toDF(*within, "entry", "amount").selectExpr(
+            *within, f"'{name}' AS section", "entry", "amount"
+        )
+        for name, rows in sections.items()
+    )
+
+
 def _section_map(section: str, ordered_by: str) -> Column:
     rows = f"collect_list(struct({ordered_by} AS place, entry, amount))"
     ordered = F.sort_array(F.expr(f"{rows} FILTER (WHERE section = '{section}')"))

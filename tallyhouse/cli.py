@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.filters import SaleFilter, load_filters
-from tallyhouse.plans import audit, dashboard, ingest, processed, refresh, report
+from tallyhouse.plans import audit, dashboard, exports, ingest, processed, refresh, report
 from tallyhouse.registry import all_queries
 from tallyhouse.session import create_session
-from tallyhouse.sources.csv_files import read_source_csv
+from tallyhouse.sources.csv_files import RefusedSourceError, read_source_csv
 from tallyhouse.sources.schemas import INVENTORY, SALES, TABLE_SCHEMAS
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.till_exports import read_lines
@@ -25,9 +25,7 @@ def build_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the three CSV sources and publish the processed store."""
     given = zip(processed.RAW, (args.inventory, args.sales, args.feedback), strict=True)
     names = {table: name for table, name in given if name}
-    built = processed.build_from_csv(
-        spark, args.input, args.store, args.as_of, names, multiline=not args.single_line
-    )
+    built = processed.build_from_csv(spark, args.input, args.store, args.as_of, names)
     return processed.control_totals(built)
 
 
@@ -37,7 +35,6 @@ def refresh_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         Store(spark, args.store),
         read_source_csv(spark, args.inventory, INVENTORY),
         read_source_csv(spark, args.sales, SALES),
-        args.export_id,
         args.as_of,
     )
 
@@ -50,10 +47,7 @@ def audit_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def dashboard_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the dashboard's numbers for saved filters, or for the filter given here."""
-    filters = {0: _filter(args)}
-    if args.saved_filters:
-        saved = spark.read.schema(TABLE_SCHEMAS["saved_filters"]).parquet(args.saved_filters)
-        filters = load_filters(saved)
+    filters = _saved(spark, args) if args.saved_filters else {0: _filter(args)}
     panels = dashboard.refresh_dashboard(spark, args.store, filters, args.output).panels
     return panels.where("panel = 'executive_kpis'").select("filter_id", "measure", "amount")
 
@@ -65,15 +59,24 @@ def report_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def summary_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the aggregates-only JSON briefing."""
-    return report.write_summary(*_filtered_truth(spark, args), Store(spark, args.output))
+    """Publish the aggregates-only JSON briefing for saved filters, or for the filter given here."""
+    output = Store(spark, args.output)
+    if args.saved_filters:
+        return report.write_filter_summaries(Store(spark, args.store), _saved(spark, args), output)
+    return report.write_summary(*_filtered_truth(spark, args), output)
 
 
 def export_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Export the seven processed tables as CSV."""
-    export = Store(spark, args.output)
-    processed.export_csv(processed.load(Store(spark, args.store)), export)
-    return processed.control_totals(processed.load(export))
+    """Export the seven processed tables as CSV that loads again with all columns and types."""
+    outputs = processed.load(Store(spark, args.store))
+    exports.export_csv(outputs, args.output)
+    return processed.control_totals(exports.load_csv(spark, args.output, outputs.as_of))
+
+
+def publish_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the seven processed tables as CSV with Spanish headers, for other tools."""
+    exports.publish(processed.load(Store(spark, args.store)), args.output)
+    return exports.published_records(spark, args.output).groupBy("file_name").count()
 
 
 def ingest_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(create_session(), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, RefusedSourceError) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -126,6 +129,11 @@ def _filter(args: argparse.Namespace) -> SaleFilter:
     return SaleFilter(*args.period, tuple(args.category), tuple(args.warehouse))
 
 
+def _saved(spark: SparkSession, args: argparse.Namespace) -> dict[int, SaleFilter]:
+    reader = spark.read.schema(TABLE_SCHEMAS["saved_filters"])
+    return load_filters(reader.parquet(args.saved_filters))
+
+
 def _filtered_truth(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, date]:
     truth, as_of = processed.read_truth(Store(spark, args.store).current())
     return truth.where(_filter(args).condition()), as_of
@@ -158,22 +166,19 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--input", required=True, help="folder of the three CSV sources")
     for option, table in zip(("--inventory", "--sales", "--feedback"), processed.RAW, strict=True):
         build.add_argument(option, help=f"name within the input folder ({table}.csv)")
-    build.add_argument(
-        "--single-line", action="store_true", help="no cell has a line break; split large files"
-    )
 
     update = add(refresh_command, store, as_of)
     update.add_argument("--inventory", required=True, help="CSV of recounts and new listings")
     update.add_argument("--sales", required=True, help="CSV of corrected and late sales")
-    update.add_argument("--export-id", required=True, help="an export is applied only once")
 
     add(audit_command, store, output)
-    add(dashboard_command, store, output, sale_filter).add_argument(
-        "--saved-filters", help="Parquet table of saved filters"
-    )
+    for run in (dashboard_command, summary_command):
+        add(run, store, output, sale_filter).add_argument(
+            "--saved-filters", help="Parquet table of saved filters"
+        )
     add(report_command, store, output, sale_filter)
-    add(summary_command, store, output, sale_filter)
     add(export_command, store, output)
+    add(publish_command, store, output)
     add(ingest_command, output).add_argument("--input", required=True, help="folder of till files")
     add(locate_command, store)
 

@@ -1,10 +1,43 @@
 """The data-quality audit of a processed store: what was wrong, and what cleaning did about it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.frames import stack
 from tallyhouse.plans import processed
 from tallyhouse.quality import ledger, profile
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import Tables
+
+AUDIT = "audit"
+
+
+def build_with_audit(raw: Tables, store: Store, as_of: date) -> DataFrame:
+    """Build the processed store, and publish the audit of this very run in the same version.
+
+    Returns the audit, with one number per ``section``, ``subject`` and ``measure``.
+    """
+    with store.draft() as draft:
+        outputs = processed.write_outputs(draft, raw, as_of)
+        raw = processed.read_tables(draft, processed.RAW)
+        profiles, nulls, exclusions, totals = draft.write_all(
+            {
+                "cleaning_audit": profile.cleaning_audit(raw, outputs.clean),
+                "column_nulls": profile.column_nulls(raw, outputs.clean),
+                "exclusion_counts": ledger.exclusion_counts(raw, as_of),
+                "control_totals": processed.control_totals(outputs).drop("distinct_ids"),
+            }
+        ).values()
+        sections = [
+            _figures(profiles, "stage", "dataset", "row_count", "column_count", "null_pct"),
+            nulls.selectExpr("'nulls_' || stage", "dataset", "column_name", "null_pct", "NULL"),
+            exclusions.selectExpr("'excluded'", "dataset", "rule", "records", "reason"),
+            profiles.selectExpr("'health'", "'all'", "stage", "stage_health", "NULL").distinct(),
+            _figures(totals, "'outputs'", "output_name", "row_count", "control_total"),
+        ]
+        columns = ("section", "subject", "measure", "amount", "reason")
+        return draft.write(AUDIT, stack(rows.toDF(*columns) for rows in sections))
 
 
 def write_audit(store: Store, output: Store) -> dict[str, DataFrame]:
@@ -25,3 +58,8 @@ def write_audit(store: Store, output: Store) -> dict[str, DataFrame]:
         )
         totals = ledger.decision_totals(tables["cleaning_ledger"])
         return tables | draft.write_all({"decision_totals": totals})
+
+
+def _figures(table: DataFrame, section: str, subject: str, *measures: str) -> DataFrame:
+    amounts = ", ".join(f"'{name}', double({name})" for name in measures)
+    return table.selectExpr(section, subject, f"explode(map({amounts}))", "NULL")

@@ -1,23 +1,26 @@
 """The numbers behind the dashboard, for all saved filters at once, from the stored truth.
 
-A sale may pass many filters. Rather than repeating it for each, every sale gets a bit mask of the
-filters it passes. One scan then reduces the truth to small roll-ups per mask, and only those are
-repeated per filter. The two SKU rankings have no small roll-up and scan their few columns again.
+One scan reduces the truth to small roll-ups by labels, and a second, of few columns, to one by SKU.
+Every panel of every filter is computed from those.
 """
 
 from collections.abc import Callable, Mapping
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import catalog, loyalty, overview, profit, service, stock_counts
-from tallyhouse.analytics.facts import Keys, roll_up_many, sale_facts
-from tallyhouse.analytics.filters import SaleFilter, filter_domains, passing_any, per_filter
-from tallyhouse.functions.arithmetic import holds
-from tallyhouse.operators.frames import small_frame, stack
+from tallyhouse.analytics.facts import Keys, sale_facts
+from tallyhouse.analytics.filters import (
+    SaleFilter,
+    filter_domains,
+    roll_up_per_filter,
+    with_every_filter,
+)
+from tallyhouse.operators.frames import stack
 from tallyhouse.plans import processed
+from tallyhouse.runtime import concurrently
 from tallyhouse.sources.store import Store
 
 Analysis = Callable[[DataFrame, Keys], DataFrame]
@@ -45,12 +48,7 @@ GRAINS = (
     ("city", "warehouse"),
 )
 
-FILTERS_PER_MASK = 63
-
 _BY_FILTER = ("filter_id",)
-_PANEL_SCHEMA = (
-    "filter_id bigint, panel string, group_1 string, group_2 string, measure string, amount double"
-)
 
 
 class Dashboard(NamedTuple):
@@ -66,42 +64,35 @@ def refresh_dashboard(
 ) -> Dashboard:
     """Compute the dashboard from a processed store, without cleaning again, and publish it."""
     truth, as_of = processed.read_truth(Store(spark, processed_dir).current())
-    dashboard = Dashboard(
-        panels=panels(sale_facts(truth, as_of), filters),
-        correlation_matrix=overview.correlation_matrix(truth),
-        filter_domains=filter_domains(truth),
-    )
-    return Dashboard(**Store(spark, output_dir).publish(dashboard._asdict()))
+    with Store(spark, output_dir).draft() as draft:
+        tables = concurrently(
+            spark,
+            lambda: draft.write("panels", panels(sale_facts(truth, as_of), filters)),
+            lambda: draft.write("correlation_matrix", overview.correlation_matrix(truth)),
+            lambda: draft.write("filter_domains", filter_domains(truth)),
+        )
+    return Dashboard(*tables)
 
 
 def panels(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
     """Every number of every panel, as ``(filter_id, panel, group_1, group_2, measure, amount)``."""
-    if not filters:
-        return small_frame(facts.sparkSession, [], _PANEL_SCHEMA)
-    return stack(_panels(facts, dict(some)) for some in batched(filters.items(), FILTERS_PER_MASK))
-
-
-def _panels(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
-    conditions = {filter_id: chosen.condition() for filter_id, chosen in filters.items()}
-    bits = {filter_id: 1 << position for position, filter_id in enumerate(filters)}
-    facts = passing_any(facts, conditions)
-
-    mask = sum(holds(conditions[key]).cast("bigint") * bit for key, bit in bits.items())
-    in_mask = {key: F.expr(f"(mask & {bit}) != 0") for key, bit in bits.items()}
-    rolled = roll_up_many(facts.withColumn("mask", mask), [("mask", *grain) for grain in GRAINS])
-    sliced = {grain: per_filter(rows, in_mask) for grain, rows in zip(GRAINS, rolled, strict=True)}
-    # A blank row per filter gives headline figures even to a filter that passes nothing.
-    blanks = small_frame(facts.sparkSession, [(key,) for key in filters], "filter_id bigint")
+    online_or_not = facts.withColumn("channel", F.expr(f"if({profit.IS_ONLINE}, channel, NULL)"))
+    sku_grain, sku_figures = ("sku_id", "channel"), ["margin", "revenue", "units"]
+    by_labels, (by_sku,) = concurrently(
+        facts.sparkSession,
+        lambda: roll_up_per_filter(facts, filters, GRAINS),
+        lambda: roll_up_per_filter(online_or_not, filters, [sku_grain], sku_figures),
+    )
 
     def source_for(keys: Keys) -> DataFrame:
-        rows = next(rows for grain, rows in sliced.items() if set(keys) <= set(grain))
-        return rows if keys else rows.unionByName(blanks, allowMissingColumns=True)
+        grain = next(grain for grain in GRAINS if set(keys) <= set(grain))
+        rows = by_labels[GRAINS.index(grain)]
+        return rows if keys else with_every_filter(rows, filters)
 
-    sales_per_filter = per_filter(facts, conditions)
     return stack(
         [
             *(_long_form(panel, source_for(keys), keys) for panel, keys in LABEL_PANELS.items()),
-            *(_long_form(panel, sales_per_filter, ("sku_id",)) for panel in SKU_PANELS),
+            *(_long_form(panel, by_sku, ("sku_id",)) for panel in SKU_PANELS),
         ]
     )
 

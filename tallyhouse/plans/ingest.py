@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.plans.merge import placed_after
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import SALES, SEQUENCE
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Draft, Store
 from tallyhouse.sources.till_exports import ACCEPTED, parse_lines
 
 ACCEPTED_SALES = "till_transactions"
@@ -11,16 +15,31 @@ REJECTED_LINES = "rejected_lines"
 
 
 def ingest_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Publish accepted records as raw sales, and rejected lines with their file, text and reason.
+    """Add accepted records to the raw sales, and rejected lines, with a reason, to the quarantine.
 
-    Returns every record line with its status, as stored.
+    What earlier files brought stays. A file that was taken in before replaces its own rows. Returns
+    every record line of this run with its status, as stored.
     """
-    parsed = parse_lines(lines)
-    accepted = parsed.where(f"line_status = '{ACCEPTED}'").drop("line_status", "line_text")
-    rejected = parsed.where(f"line_status != '{ACCEPTED}'").selectExpr(
-        SEQUENCE, "file_name", "line_text", "line_status AS reason"
-    )
-    stored = store.publish({ACCEPTED_SALES: accepted, REJECTED_LINES: rejected})
-    both = stored[ACCEPTED_SALES].unionByName(stored[REJECTED_LINES], allowMissingColumns=True)
+    with store.draft() as draft:
+        if ACCEPTED_SALES in draft.tables:
+            lines = placed_after(_forget_files(draft, lines), lines)
+        parsed = parse_lines(lines)
+        accepted = parsed.where(f"line_status = '{ACCEPTED}'").drop("line_status", "line_text")
+        rejected = parsed.where(f"line_status != '{ACCEPTED}'").selectExpr(
+            SEQUENCE, "file_name", "line_text", "line_status AS reason"
+        )
+        accepted = draft.append(ACCEPTED_SALES, accepted)
+        rejected = draft.append(REJECTED_LINES, rejected)
+    both = accepted.unionByName(rejected, allowMissingColumns=True)
     status = f"coalesce(reason, '{ACCEPTED}') AS line_status"
     return both.selectExpr(SEQUENCE, "file_name", status, *SALES.columns)
+
+
+def _forget_files(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Take the rows of files that arrive again out of the draft; return the positions left."""
+    arriving = materialize(lines.select("file_name").distinct())
+    for table in (ACCEPTED_SALES, REJECTED_LINES):
+        stored = draft.read(table)
+        if not stored.select("file_name").distinct().join(arriving, "file_name").isEmpty():
+            draft.write(table, lookup_join(stored, arriving, "file_name", "anti", row_id=SEQUENCE))
+    return stack(draft.read(table).select(SEQUENCE) for table in (ACCEPTED_SALES, REJECTED_LINES))

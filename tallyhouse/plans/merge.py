@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import inventory
@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE, Source
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.sources.tables import blank_missing
+from tallyhouse.sources.tables import blank_missing, read_table
 
 QUARANTINE = {INVENTORY.table: "inventory_without_sku", SALES.table: "updates_without_id"}
 
@@ -36,6 +36,12 @@ def merge_inventory(master: DataFrame, updates: DataFrame, as_of: date) -> DataF
     return keep_last(rows, "sku_id", recency, is_new="bool_and(is_new)").select(*master.columns)
 
 
+def load_current_master(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """A data folder's master with its updates merged in, cleaned by its own fences and medians."""
+    tables = (read_table(spark, data_dir, name) for name in (INVENTORY.table, "inventory_updates"))
+    return inventory.clean(materialize(merge_inventory(*tables, as_of)))
+
+
 def merge_sales(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Let the last update of each transaction id replace all stored rows with it, or add it.
 
@@ -81,6 +87,15 @@ def upsert_sales(store: Store, updates: DataFrame) -> DataFrame:
         return write_merged_sales(draft, updates)
 
 
+def placed_after(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Shift the positions of new rows past the stored ones, so that they stay unique."""
+    last = stored.agg(F.max(SEQUENCE)).first()[0]
+    first = arrivals.agg(F.min(SEQUENCE)).first()[0]
+    if last is None or first is None or first > last:
+        return arrivals
+    return arrivals.withColumn(SEQUENCE, F.col(SEQUENCE) + (last + 1 - first))
+
+
 def _with_defaults(frame: DataFrame, **defaults: object) -> DataFrame:
     absent = {name: F.lit(value) for name, value in defaults.items() if name not in frame.columns}
     return frame.withColumns(absent)

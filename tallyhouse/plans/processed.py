@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import feedback, inventory, sales, truth
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.functions.cells import number
+from tallyhouse.functions.labels import month_label
 from tallyhouse.operators.frames import labelled, named, stack
 from tallyhouse.runtime import concurrently, use_all_cores
 from tallyhouse.sources.csv_files import read_source_csv
@@ -22,6 +23,7 @@ CLEAN_INVENTORY, COST_EXCEPTIONS = "clean_inventory", "cost_exceptions"
 CLEAN_SALES, EXCLUDED_SALES = "clean_transactions", "excluded_sales"
 CLEAN_FEEDBACK, EXCLUDED_FEEDBACK = "clean_feedback", "excluded_feedback"
 TRUTH = "truth_table"
+MONTH = "sale_month"
 
 RAW = tuple(source.table for source in SOURCES)
 CLEAN = (CLEAN_INVENTORY, CLEAN_SALES, CLEAN_FEEDBACK)
@@ -49,49 +51,46 @@ def build_from_csv(
     output_dir: str,
     as_of: date,
     file_names: Mapping[str, str] | None = None,
-    multiline: bool = True,
 ) -> Processed:
     """The batch entry point: turn the three CSV sources into the processed store.
 
     Each source is read from ``<input_dir>/<table>.csv`` unless ``file_names`` has another name
-    for its table. The outputs replace those of earlier runs.
+    for its table. The outputs replace those of earlier runs, unless a source is refused.
     """
     names = {table: f"{table}.csv" for table in RAW} | dict(file_names or {})
     reads = [
-        partial(read_source_csv, spark, f"{input_dir}/{names[source.table]}", source, multiline)
+        partial(read_source_csv, spark, f"{input_dir}/{names[source.table]}", source)
         for source in SOURCES
     ]
     return build(Tables(*concurrently(spark, *reads)), Store(spark, output_dir), as_of)
 
 
 def build(raw: Tables, store: Store, as_of: date, keep_raw: bool = True) -> Processed:
-    """Clean and join raw tables, and publish all outputs together.
+    """Clean and join raw tables, and publish all outputs together."""
+    with store.draft() as draft:
+        return write_outputs(draft, raw, as_of, keep_raw)
+
+
+def write_outputs(draft: Draft, raw: Tables, as_of: date, keep_raw: bool = True) -> Processed:
+    """Replace all that a draft holds by the outputs of the raw tables.
 
     With ``keep_raw`` the raw rows are stored first. CSV is then parsed only once, and the store
     has what later audits and refreshes need.
     """
-    with store.draft() as draft:
-        draft.tables, draft.notes = {}, {}
-        if keep_raw:
-            draft.write_all(
-                {source.table: use_all_cores(rows, SEQUENCE) for source, rows in raw.by_source()}
-            )
-            raw = read_tables(draft, RAW)
-        write_cleaned(draft, raw, as_of)
-        rebuild_truth(draft, as_of)
-    return load(store)
+    draft.tables, draft.notes = {}, {}
+    if keep_raw:
+        draft.write_all({source.table: rows for source, rows in raw.by_source()})
+        raw = read_tables(draft, RAW)
+    clean, excluded = write_cleaned(draft, raw, as_of)
+    return Processed(clean, excluded, rebuild_truth(draft, as_of), as_of)
 
 
 def load(store: Store) -> Processed:
-    """Load the seven outputs, Parquet or CSV, or fail naming every one that is absent."""
+    """Load the seven outputs, or fail naming every one that is absent."""
     snapshot = store.current().require(OUTPUTS)
     clean, excluded = read_tables(snapshot, CLEAN), read_tables(snapshot, EXCLUDED)
-    return Processed(clean, excluded, *read_truth(snapshot))
-
-
-def export_csv(processed: Processed, store: Store) -> None:
-    """Publish the seven outputs as CSV with headers, in place of an earlier export."""
-    store.publish(processed.by_name(), "csv", as_of=processed.as_of.isoformat())
+    rows, as_of = read_truth(snapshot)
+    return Processed(clean, excluded, rows.drop(MONTH), as_of)
 
 
 def control_totals(processed: Processed) -> DataFrame:
@@ -122,8 +121,9 @@ def read_tables(snapshot: Snapshot, names: tuple[str, str, str]) -> Tables:
 
 
 def read_truth(snapshot: Snapshot) -> tuple[DataFrame, date]:
-    """The truth table of a store, and the day it was built for."""
-    return snapshot.require([TRUTH]).read(TRUTH), date.fromisoformat(snapshot.notes["as_of"])
+    """The truth table of a store with ``sale_month``, which prunes it, and its reporting day."""
+    rows = snapshot.require([TRUTH]).read(TRUTH, with_partitions=True)
+    return rows, date.fromisoformat(snapshot.notes["as_of"])
 
 
 def write_cleaned(draft: Draft, raw: Tables, as_of: date) -> tuple[Tables, Tables]:
@@ -165,13 +165,13 @@ def write_feedback(draft: Draft, raw: DataFrame) -> DataFrame:
 
 
 def write_truth(draft: Draft, rows: DataFrame, as_of: date) -> DataFrame:
-    """Write the truth table with each file in date order.
+    """Write the truth table with a folder per month, so that a period opens only its own files.
 
-    A period filter can then skip most of every file, without the extra shuffle or the many small
-    files that a folder per month would cost.
+    Rows are rebalanced first: Spark then splits busy months and writes files of a good size.
     """
     draft.notes["as_of"] = as_of.isoformat()
-    return draft.write(TRUTH, rows.sortWithinPartitions("sale_date"))
+    by_month = rows.withColumn(MONTH, month_label("sale_date")).hint("rebalance", MONTH)
+    return draft.write(TRUTH, by_month, partitions=[MONTH])
 
 
 def rebuild_truth(draft: Draft, as_of: date) -> DataFrame:

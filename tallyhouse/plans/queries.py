@@ -11,12 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import overview
 from tallyhouse.analytics.facts import load_facts
 from tallyhouse.analytics.filters import load_filters
+from tallyhouse.cleaning import inventory, sales
 from tallyhouse.cleaning.truth import Part, build_truth
-from tallyhouse.plans import dashboard, ingest, merge, processed, refresh, report
+from tallyhouse.plans import (
+    audit,
+    dashboard,
+    exports,
+    ingest,
+    merge,
+    processed,
+    reconcile,
+    refresh,
+    report,
+)
 from tallyhouse.quality import profile
 from tallyhouse.rules import AS_OF
-from tallyhouse.runtime import use_all_cores
-from tallyhouse.sources.schemas import SEQUENCE
+from tallyhouse.runtime import scratch_folder, use_all_cores
+from tallyhouse.sources import csv_records
+from tallyhouse.sources.schemas import SALES, SEQUENCE, Source
 from tallyhouse.sources.store import Store, open_store
 from tallyhouse.sources.tables import read_raw, read_table
 
@@ -56,9 +68,33 @@ def reload_processed_store(
 ) -> DataFrame:
     """Export the seven processed tables as CSV, and load the truth again from those files."""
     built = processed.build(read_raw(spark, data_dir), open_store(spark), as_of, keep_raw=False)
-    export = open_store(spark, output_dir)
-    processed.export_csv(built, export)
-    return processed.load(export).truth
+    folder = output_dir or scratch_folder(spark)
+    exports.export_csv(built, folder)
+    return exports.load_csv(spark, folder, as_of).truth
+
+
+def publish_csv_outputs(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the seven processed tables as CSV for other tools, and list the records written."""
+    built = processed.build(read_raw(spark, data_dir), open_store(spark), as_of, keep_raw=False)
+    folder = output_dir or scratch_folder(spark)
+    exports.publish(built, folder)
+    return exports.published_records(spark, folder)
+
+
+def build_with_audit(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the clean and excluded tables, the truth and their audit in one run."""
+    return audit.build_with_audit(read_raw(spark, data_dir), open_store(spark, output_dir), as_of)
+
+
+def check_source_files(spark: SparkSession, data_dir: str, source: Source = SALES) -> DataFrame:
+    """Accept or refuse each CSV file as a whole, naming the line where it first goes wrong."""
+    lines = csv_records.order_lines(read_table(spark, data_dir, "export_lines"), SEQUENCE)
+    headers = csv_records.read_headers(lines, source.headers, source.columns)
+    return csv_records.check_files(lines, headers).drop("columns")
 
 
 def quality_comparison(
@@ -106,6 +142,28 @@ def summary_document(
     return report.write_summary(truth, as_of, open_store(spark, output_dir))
 
 
+def filter_summaries(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Store the truth table, and write from it the JSON briefing of every saved filter."""
+    store = open_store(spark)
+    truth_table(spark, data_dir, as_of, store.root)
+    filters = load_filters(read_table(spark, data_dir, "saved_filters"))
+    return report.write_filter_summaries(store, filters, open_store(spark, output_dir))
+
+
+def reconcile_ghost_sales(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Recover the margin of ghost sales from the updated master, and set the rest aside."""
+    return reconcile.reconcile_ghost_sales(
+        sales.clean(read_table(spark, data_dir, "raw_transactions"), as_of),
+        inventory.standardise(read_table(spark, data_dir, "raw_inventory")),
+        merge.load_current_master(spark, data_dir, as_of),
+        open_store(spark, output_dir),
+    )
+
+
 def findings_report(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -141,8 +199,7 @@ def truth_refresh(
         store,
         read_table(spark, data_dir, "inventory_updates"),
         read_table(spark, data_dir, "transaction_updates"),
-        export_id=data_dir,
-        as_of=as_of,
+        as_of,
     )
 
 

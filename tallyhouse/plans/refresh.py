@@ -8,45 +8,40 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.functions.labels import month_label
-from tallyhouse.operators.frames import named
+from tallyhouse.operators.frames import content_id, named
 from tallyhouse.plans import merge, processed
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Draft, Store
+
+RESTATEMENTS = "restatements"
 
 
 def refresh_truth(
-    store: Store,
-    inventory_updates: DataFrame,
-    sales_updates: DataFrame,
-    export_id: str,
-    as_of: date,
+    store: Store, inventory_updates: DataFrame, sales_updates: DataFrame, as_of: date
 ) -> DataFrame:
     """Merge an export into the store and report how each month's figures are restated.
 
     One changed row can move a median or list a ghost SKU, and with that change sales of any month.
-    Inventory, sales and truth are therefore derived anew; only the clean feedback is reused. All
-    are published together with the ``export_id``, and an export that was applied before is skipped.
+    Inventory, sales and truth are therefore derived anew; only the clean feedback is reused.
+
+    An export is known by its content, and its restatement is published together with the tables.
+    Given again for the store's reporting day, it changes nothing and gets the same answer. For
+    another day the store is derived anew, but an export is never merged over a later one.
     """
     before = store.current().require([*processed.OUTPUTS, INVENTORY.table, SALES.table])
-    applied = before.notes.get("exports", [])
-    if export_id not in applied:
+    export = f"{content_id(inventory_updates)}/{content_id(sales_updates)}"
+    versions = dict(before.notes.get("restated_in", {}))
+    if export not in versions or before.notes["as_of"] != as_of.isoformat():
+        if export in list(versions)[:-1]:
+            inventory_updates, sales_updates = inventory_updates.limit(0), sales_updates.limit(0)
         with store.draft() as draft:
-
-            def refresh_inventory() -> None:
-                updates = _placed_after(draft.read(INVENTORY.table), inventory_updates)
-                master = merge.write_merged_inventory(draft, updates, as_of)
-                processed.write_inventory(draft, master.select(SEQUENCE, *INVENTORY.columns))
-
-            def refresh_sales() -> None:
-                updates = _placed_after(draft.read(SALES.table), sales_updates)
-                merged = merge.write_merged_sales(draft, updates)
-                processed.write_sales(draft, merged.select(SEQUENCE, *SALES.columns), as_of)
-
-            concurrently(store.spark, refresh_inventory, refresh_sales)
-            processed.rebuild_truth(draft, as_of)
-            draft.notes["exports"] = [*applied, export_id]
-    return restatement(before.read(processed.TRUTH), store.read(processed.TRUTH))
+            new_truth = _apply(draft, inventory_updates, sales_updates, as_of)
+            restated = restatement(before.read(processed.TRUTH), new_truth)
+            draft.append(RESTATEMENTS, restated.withColumn("version", F.lit(draft.version)))
+            versions[export] = draft.version
+            draft.notes["restated_in"] = versions
+    return store.read(RESTATEMENTS).where(F.col("version") == versions[export]).drop("version")
 
 
 def restatement(old_truth: DataFrame, new_truth: DataFrame) -> DataFrame:
@@ -67,10 +62,20 @@ def restatement(old_truth: DataFrame, new_truth: DataFrame) -> DataFrame:
     return both.fillna(0).select("sale_month", *columns)
 
 
-def _placed_after(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Shift an export's positions past the stored ones, so that they stay a key of the truth."""
-    last = stored.agg(F.max(SEQUENCE)).first()[0]
-    first = updates.agg(F.min(SEQUENCE)).first()[0]
-    if last is None or first is None or first > last:
-        return updates
-    return updates.withColumn(SEQUENCE, F.col(SEQUENCE) + (last + 1 - first))
+def _apply(
+    draft: Draft, inventory_updates: DataFrame, sales_updates: DataFrame, as_of: date
+) -> DataFrame:
+    """Merge the updates into the draft's raw tables, clean those again and return the new truth."""
+
+    def refresh_inventory() -> None:
+        updates = merge.placed_after(draft.read(INVENTORY.table), inventory_updates)
+        master = merge.write_merged_inventory(draft, updates, as_of)
+        processed.write_inventory(draft, master.select(SEQUENCE, *INVENTORY.columns))
+
+    def refresh_sales() -> None:
+        updates = merge.placed_after(draft.read(SALES.table), sales_updates)
+        merged = merge.write_merged_sales(draft, updates)
+        processed.write_sales(draft, merged.select(SEQUENCE, *SALES.columns), as_of)
+
+    concurrently(draft.store.spark, refresh_inventory, refresh_sales)
+    return processed.rebuild_truth(draft, as_of)

@@ -1,18 +1,23 @@
 """The findings report and the JSON briefing, each computed from one truth table and one day."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.analytics import catalog, loyalty, profit, service, stock_counts, summary
 from tallyhouse.analytics.facts import sale_facts
+from tallyhouse.analytics.filters import SaleFilter
 from tallyhouse.operators.frames import labelled, stack
 from tallyhouse.operators.ranking import top_rows
+from tallyhouse.plans import processed
 from tallyhouse.sources.store import Store
 
 FINDINGS = "findings"
 SUMMARY_ENTRIES = "summary_entries"
 SUMMARY_DOCUMENT = "summary_document"
+FILTER_ENTRIES = "filter_summary_entries"
+FILTER_DOCUMENTS = "filter_summaries"
 
 # The analyses behind the findings; each is published as a table of its own name.
 ANALYSES = (
@@ -49,6 +54,20 @@ def write_summary(truth: DataFrame, as_of: date, store: Store) -> DataFrame:
         return entries
 
 
+def write_filter_summaries(
+    store: Store, filters: Mapping[int, SaleFilter], output: Store
+) -> DataFrame:
+    """Publish a briefing per filter from the stored truth, each in a folder ``filter_id=<id>``."""
+    truth, as_of = processed.read_truth(store.current())
+    with output.draft() as draft:
+        draft.notes["as_of"] = as_of.isoformat()
+        entries = summary.entries_per_filter(sale_facts(truth, as_of), filters)
+        entries = draft.write(FILTER_ENTRIES, entries)
+        documents = summary.as_document(entries, ["filter_id"])
+        draft.write(FILTER_DOCUMENTS, documents, "json", partitions=["filter_id"])
+        return entries
+
+
 def _headlines(tables: dict[str, DataFrame]) -> DataFrame:
     def first(name: str) -> DataFrame:
         return tables[name].where("sort_order = 1")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning import feedback, inventory, sales
 from tallyhouse.cleaning.truth import clean_tables
-from tallyhouse.quality import ledger, lineage, profile, raw_cells, thresholds
+from tallyhouse.quality import drift, ledger, lineage, profile, raw_cells, thresholds
 from tallyhouse.rules import AS_OF
 from tallyhouse.sources.tables import read_raw, read_table
 
@@ -70,12 +70,12 @@ def exclusion_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def skew_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How skewed raw stock, unit cost and shipping cost are."""
-    return ledger.skew_diagnosis(read_raw(spark, data_dir))
+    return ledger.skew_diagnosis(read_raw(spark, data_dir, with_feedback=False))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outlying unit cost and delivery time, with the fences it breaks."""
-    return thresholds.iqr_outliers(read_raw(spark, data_dir))
+    return thresholds.iqr_outliers(read_raw(spark, data_dir, with_feedback=False))
 
 
 def imputation_values(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -105,12 +105,12 @@ def repair_log(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
 
 def cleaning_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much reported margin rests on filled or replaced costs."""
-    return lineage.cleaning_impact(read_raw(spark, data_dir), as_of)
+    return lineage.cleaning_impact(read_raw(spark, data_dir, with_feedback=False), as_of)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The monthly bridge from raw sales to the truth table."""
-    return lineage.revenue_reconciliation(read_raw(spark, data_dir), as_of)
+    return lineage.revenue_reconciliation(read_raw(spark, data_dir, with_feedback=False), as_of)
 
 
 def iterative_cost_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +129,9 @@ def feedback_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     sold = sales.validated(read_table(spark, data_dir, "raw_transactions"), as_of)
     responses = feedback.clean(read_table(spark, data_dir, "raw_feedback"))
     return lineage.feedback_coverage(sold, responses)
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the next exports has shifted against the stored source."""
+    tables = ("raw_inventory", "inventory_updates", "raw_transactions", "transaction_updates")
+    return drift.export_drift(*(read_table(spark, data_dir, table) for table in tables))

@@ -41,6 +41,9 @@ ACTIVE_TICKET_SHARE = 0.5
 # A distribution is asymmetric from this absolute skewness on.
 ASYMMETRIC_SKEWNESS = 0.5
 
+# A sale is discounted if its price is below this percentage of its product's usual price.
+DISCOUNTED_BELOW_PCT = 90
+
 ONLINE_CHANNEL = "Online"
 
 # Stands for the month of a sale that has no readable date.

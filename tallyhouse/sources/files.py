@@ -5,6 +5,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class MissingTablesError(FileNotFoundError):
+    """Tables that a job needs have not been published, or their files are gone."""
+
+    def __init__(self, root: str, tables: list[str]):
+        super().__init__(f"Missing from {root}: {', '.join(tables)}. Run the job that writes them.")
+        self.tables = tables
+
+
 class Files:
     """Paths may be local, on HDFS or in an object store, just as for Spark's own readers."""
 
@@ -22,7 +30,7 @@ class Files:
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it is absent."""
+        """The sorted names in a folder, or a file's own name; none if nothing is there."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
@@ -57,7 +65,9 @@ class Files:
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that nothing has yet."""
         system, location = self._locate(path)
-        if self.exists(new_path) or not system.rename(location, self._path(new_path)):
+        target = self._path(new_path)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(location, target):
             raise OSError(f"Cannot rename {path} to {new_path}")
 
     def remove(self, path: str) -> None:

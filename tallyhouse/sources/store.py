@@ -15,7 +15,7 @@ whatever retention policy applies.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -25,22 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import concurrently, scratch_folder
-from tallyhouse.sources.csv_files import read_exported_csv, write_csv
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.files import Files, MissingTablesError
 
 MANIFESTS = "_manifests"
 
 log = logging.getLogger(__name__)
 
 
-class MissingTablesError(FileNotFoundError):
-    """Tables that a job needs have not been published, or their files are gone."""
-
-    def __init__(self, root: str, tables: list[str]):
-        super().__init__(f"Missing from {root}: {', '.join(tables)}. Run the job that writes them.")
-        self.tables = tables
-
-
 @dataclass
 class Snapshot:
     """One version of a store: its tables, and notes such as the day it was built for."""
@@ -70,18 +61,18 @@ class Snapshot:
             raise MissingTablesError(self.store.root, missing)
         return self
 
-    def read(self, table: str) -> DataFrame:
-        """Load a table with the types it was written with."""
+    def read(self, table: str, with_partitions: bool = False) -> DataFrame:
+        """Load a table with the types it was written with, and perhaps its partition columns."""
         if table not in self.tables:
             raise MissingTablesError(self.store.root, [table])
-        return self._load(table, self.paths(table))
+        return self._load(table, self.paths(table), with_partitions)
 
-    def _load(self, table: str, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        file_format = self.tables[table]["format"]
-        if file_format == "csv":
-            return read_exported_csv(self.store.spark, paths, schema)
-        return self.store.spark.read.load(paths, file_format, schema)
+    def _load(self, table: str, paths: list[str], with_partitions: bool = False) -> DataFrame:
+        entry = self.tables[table]
+        rows = self.store.spark.read.load(
+            paths, entry["format"], StructType.fromJson(entry["schema"])
+        )
+        return rows if with_partitions else rows.drop(*entry.get("partitions", []))
 
 
 @dataclass
@@ -90,34 +81,53 @@ class Draft(Snapshot):
 
     created: list[str] = field(default_factory=list)
 
-    def write(self, table: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace a table, as ``parquet``, ``csv`` or ``json``, and return its rows as stored."""
-        return self._add(table, frame, file_format, [])
+    def write(
+        self,
+        table: str,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        partitions: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace a table, as ``parquet`` or ``json``, and return its rows as stored.
 
-    def write_all(
-        self, frames: Mapping[str, DataFrame], file_format: str = "parquet"
-    ) -> dict[str, DataFrame]:
+        ``partitions`` are columns that only serve to sort the rows into subfolders.
+        """
+        return self._add(table, frame, [], file_format, partitions)
+
+    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side and return their rows as stored."""
-        writes = [partial(self.write, *item, file_format) for item in frames.items()]
+        writes = [partial(self.write, *item) for item in frames.items()]
         return dict(zip(frames, concurrently(self.store.spark, *writes), strict=True))
 
     def append(self, table: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a Parquet table without rewriting it, and return them as stored."""
-        return self._add(table, frame, "parquet", self.tables.get(table, {}).get("folders", []))
-
-    def _add(self, table: str, frame: DataFrame, file_format: str, kept: list[str]) -> DataFrame:
+        """Add rows to a table as a new piece, and return them as stored."""
+        return self._add(table, frame, self.tables.get(table, {}).get("folders", []))
+
+    def merge_last(self, table: str, pieces: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table's newest pieces by one that holds what ``reduce`` makes of them."""
+        merged = reduce(self._load(table, self.paths(table)[-pieces:]))
+        self._add(table, merged, self.tables[table]["folders"][:-pieces])
+
+    def _add(
+        self,
+        table: str,
+        frame: DataFrame,
+        kept: list[str],
+        file_format: str = "parquet",
+        partitions: Sequence[str] = (),
+    ) -> DataFrame:
         folder = f"{table}/v{self.version:06d}-{uuid.uuid4().hex[:16]}"
         path = f"{self.store.root}/{folder}"
         self.created.append(path)
         log.info("Writing %s", path)
-        if file_format == "csv":
-            write_csv(frame, path)
-        elif file_format == "json":
-            frame.write.json(path, ignoreNullFields=False)
-        else:
-            frame.write.save(path, file_format)
-        schema = frame.schema.jsonValue()
-        self.tables[table] = {"format": file_format, "folders": [*kept, folder], "schema": schema}
+        options = {"ignoreNullFields": False} if file_format == "json" else {}
+        frame.write.save(path, file_format, partitionBy=list(partitions), **options)
+        self.tables[table] = {
+            "format": file_format,
+            "folders": [*kept, folder],
+            "schema": frame.schema.jsonValue(),
+            "partitions": list(partitions),
+        }
         return self._load(table, [path])
 
 
@@ -161,13 +171,11 @@ class Store:
         self._published.append(draft)
         self._created.update(draft.created)
 
-    def publish(
-        self, frames: Mapping[str, DataFrame], file_format: str = "parquet", **notes: Any
-    ) -> dict[str, DataFrame]:
+    def publish(self, frames: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
         """Replace the given tables in one step and return their rows as stored."""
         with self.draft() as draft:
             draft.notes.update(notes)
-            return draft.write_all(frames, file_format)
+            return draft.write_all(frames)
 
     def superseded(self) -> list[str]:
         """Folders left by earlier or interrupted runs, which the current version does not use."""

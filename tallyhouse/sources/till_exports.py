@@ -4,28 +4,47 @@ Spark's CSV reader applies one header to all files and guesses at bad quoting. T
 therefore read as lines, and each line is checked and matched to the header of its own file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.ranking import rank_all
 from tallyhouse.runtime import materialize
-from tallyhouse.sources.csv_files import number_in_file_order
+from tallyhouse.sources.csv_records import (
+    BAD_HEADER,
+    BAD_QUOTES,
+    BYTE_ORDER_MARK,
+    TOO_MANY_FIELDS,
+    split_fields,
+    unquote,
+)
 from tallyhouse.sources.schemas import SALES, SEQUENCE
 from tallyhouse.sources.tables import blank_missing
 
 ACCEPTED = "ok"
 
-# A field is wholly quoted, with inner quotes doubled, or has no quote at all. The quantifiers are
-# possessive, so that a line of any length is matched in one pass.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of till files as ``(ingest_seq, file_name, line_text)``."""
-    columns = ["_metadata.file_path AS file_name", "value AS line_text"]
-    return number_in_file_order(spark.read.text(folder), columns)
+    """Read a folder of till files as ``(ingest_seq, file_name, line_text)``, counting from 1.
+
+    A task numbers the lines of a file split consecutively. Subtracting the split's first number and
+    adding the sizes of the splits before it gives positions that do not depend on the cluster.
+    """
+    lines = materialize(
+        spark.read.text(folder).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS start",
+            "monotonically_increasing_id() AS id",
+            "value AS line_text",
+        )
+    )
+    split = ["file_name", "start"]
+    sizes = lines.groupBy(*split).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS size"))
+    shifts = rank_all(sizes, split, ["size"]).selectExpr(
+        *split, "size_running - size - first_id + 1 AS shift"
+    )
+    numbered = lines.join(broadcast_if_small(shifts), split)
+    return numbered.selectExpr(f"id + shift AS {SEQUENCE}", "file_name", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,9 +56,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where("line_text != ''")
     records = lookup_join(filled, materialize(_headers(filled)), "file_name", row_id=SEQUENCE)
     status = (
-        F.when(F.col("positions").isNull(), "bad_header")
-        .when(F.col("fields").isNull(), "bad_quotes")
-        .when(F.size("fields") > F.col("width"), "too_many_fields")
+        F.when(F.col("positions").isNull(), BAD_HEADER)
+        .when(F.col("fields").isNull(), BAD_QUOTES)
+        .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
         .otherwise(ACCEPTED)
     )
     cells = {
@@ -48,10 +67,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     parsed = (
         records.where(f"{SEQUENCE} > header_seq")
-        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("line_status", status)
         .withColumns(cells)
-        .withColumns({name: _unquote(F.col(name)) for name in SALES.columns})
+        .withColumns({name: unquote(F.col(name)) for name in SALES.columns})
     )
     return blank_missing(parsed, SALES).selectExpr(
         SEQUENCE, "file_name", "line_status", "line_text", *SALES.columns
@@ -60,7 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: where its header is, how wide, and where each sales column stands, if all do."""
-    header = F.regexp_replace(F.min_by("line_text", SEQUENCE), f"^{_BYTE_ORDER_MARK}", "")
+    header = F.regexp_replace(F.min_by("line_text", SEQUENCE), f"^{BYTE_ORDER_MARK}", "")
     each_once = " AND ".join(
         f"size(array_remove(names, '{name}')) = size(names) - 1" for name in SALES.headers
     )
@@ -68,7 +87,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("file_name")
         .agg(F.min(SEQUENCE).alias("header_seq"), header.alias("header"))
-        .withColumn("names", F.transform(_fields(F.col("header")), _unquote))
+        .withColumn("names", F.transform(split_fields(F.col("header")), unquote))
         .selectExpr(
             "file_name",
             "header_seq",
@@ -76,16 +95,3 @@ def _headers(lines: DataFrame) -> DataFrame:
             f"if({each_once}, array({positions}), NULL) AS positions",
         )
     )
-
-
-def _fields(line: Column) -> Column:
-    """The line's fields, still quoted, or null if it is badly quoted."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

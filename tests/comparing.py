@@ -1,5 +1,6 @@
 """Holding Spark results against DuckDB's, and against expected rows."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -43,6 +44,16 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def csv_rows(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a folder of CSV parts, as an ordinary reader sees them."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as file:
+            header, *rows = csv.reader(file, strict=True)
+        records += rows
+    return header, records
+
+
 def _agree(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -164,5 +164,8 @@ def _till_lines(draw: random.Random) -> list[tuple]:
     for _ in range(150):
         record = ",".join(draw.choices(fields, k=draw.choice([0, 1, 9, 10, 10, 10, 11, 14])))
         lines.append((draw.choice([*headers, "plain", "marked", "wider"]), record))
+    spanning = ["", '"No', f'ta",{headers["plain"]}', "", 'a,"b', "", 'c""', '",d', "e"]
+    lines += [(name, line) for name in ("spanning", "unclosed") for line in spanning]
+    lines += [("unclosed", '"f'), ("unclosed", "g"), ("only a mark", "\N{BYTE ORDER MARK}")]
     numbered = [(3 * position, *line) for position, line in enumerate(lines, 1)]
     return draw.sample(numbered, len(numbered))

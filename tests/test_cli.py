@@ -38,7 +38,6 @@ def folder(spark, small_dir, tmp_path_factory):
         ("dashboard --category Laptops Tablets", "panels", "total_revenue"),
         ("report --period 2025-01-01 2025-12-31", report.FINDINGS, "worst_sku"),
         ("summary --warehouse RIBERA", report.SUMMARY_DOCUMENT, "ingreso_total"),
-        ("export", processed.TRUTH, "control_total"),
     ],
 )
 def test_jobs_on_the_store(spark, run, folder, tmp_path, command, table, shown):
@@ -46,9 +45,24 @@ def test_jobs_on_the_store(spark, run, folder, tmp_path, command, table, shown):
     assert Store(spark, str(tmp_path)).read(table).count() > 0
 
 
+@pytest.mark.parametrize(
+    ("command", "name"), [("export", "truth_table"), ("publish", "truth_dataset")]
+)
+def test_csv_outputs_have_fixed_names(run, folder, tmp_path, command, name):
+    assert name in run(f"{command} --store {folder}/store --output {tmp_path}")
+    assert (tmp_path / f"{name}.csv").is_dir()
+
+
+def test_refresh_refuses_a_malformed_export(folder, tmp_path, capsys):
+    (tmp_path / "late.csv").write_text(",".join(SALES.headers) + "\n" + "," * 10)
+    exports = f"--inventory {folder}/in/inventory_updates.csv --sales {tmp_path}/late.csv"
+    assert main(f"refresh --store {folder}/store {exports}".split()) == 1
+    assert "late.csv: too_many_fields at line 2" in capsys.readouterr().err
+
+
 def test_refresh_supersedes_the_old_truth(run, folder):
     exports = f"--inventory {folder}/in/inventory_updates.csv"
-    exports += f" --sales {folder}/in/transaction_updates.csv --export-id 1 --as-of 2026-03-01"
+    exports += f" --sales {folder}/in/transaction_updates.csv --as-of 2026-03-01"
     assert "new_margin" in run(f"refresh --store {folder}/store {exports}")
     assert f"superseded {folder}/store/truth_table/v000001" in run(f"locate --store {folder}/store")
 

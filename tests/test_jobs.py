@@ -1,6 +1,7 @@
 """What the batch jobs store, and that they can be stopped and run again."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,16 +9,26 @@ import pytest
 
 from tallyhouse.analytics import overview, summary
 from tallyhouse.analytics.facts import sale_facts
-from tallyhouse.analytics.filters import SaleFilter
+from tallyhouse.analytics.filters import FILTERS_PER_MASK, SaleFilter
 from tallyhouse.definitions import definition
-from tallyhouse.plans import dashboard, merge, processed, refresh, report
+from tallyhouse.plans import (
+    dashboard,
+    exports,
+    merge,
+    processed,
+    queries,
+    reconcile,
+    refresh,
+    report,
+)
 from tallyhouse.rules import AS_OF
-from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.csv_files import RefusedSourceError, write_csv
+from tallyhouse.sources.files import MissingTablesError
 from tallyhouse.sources.schemas import FEEDBACK, INVENTORY, SALES
-from tallyhouse.sources.store import MissingTablesError, Store
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Tables, read_raw, read_table
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import raw_frame
+from tests.comparing import assert_matches_sql, assert_same_rows, csv_rows
+from tests.made_up import raw_frame, raw_rows, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -73,11 +84,47 @@ def test_a_build_names_the_path_of_an_absent_source(spark, csv_dir, store):
         processed.build_from_csv(spark, csv_dir, store.root, AS_OF, {SALES.table: "gone.csv"})
 
 
-def test_all_seven_outputs_come_back_from_csv(built, store):
+def test_a_refused_source_replaces_no_output(spark, built, csv_dir):
+    Path(csv_dir, "broken.csv").write_text(",".join(SALES.headers) + '\nt1,"a\nt2,b')
+    version = built.current().version
+    with pytest.raises(RefusedSourceError, match="broken.csv: open_quote at line 2"):
+        processed.build_from_csv(spark, csv_dir, built.root, AS_OF, {SALES.table: "broken.csv"})
+    assert built.current().version == version
+
+
+def test_two_exports_leave_one_copy_that_reloads_from_its_csv_files_alone(spark, built, tmp_path):
     for _ in range(2):
-        processed.export_csv(processed.load(built), store)
-    assert processed.load(store).as_of == AS_OF
-    assert contents(store, processed.OUTPUTS) == contents(built, processed.OUTPUTS)
+        exports.export_csv(processed.load(built), f"{tmp_path}/export")
+    side_files = shutil.ignore_patterns("_*", ".*")
+    copy = shutil.copytree(tmp_path / "export", tmp_path / "copy", ignore=side_files)
+    assert {path.name for path in copy.iterdir()} == {f"{name}.csv" for name in processed.OUTPUTS}
+    for name, table in exports.load_csv(spark, str(copy), AS_OF).by_name().items():
+        assert table.dtypes == built.read(name).dtypes
+        assert {name: sorted(map(repr, table.collect()))} == contents(built, [name])
+
+    shutil.rmtree(copy / "cost_exceptions.csv")
+    for part in copy.glob("truth_table.csv/*"):
+        part.unlink()
+    with pytest.raises(MissingTablesError, match="cost_exceptions, truth_table"):
+        exports.load_csv(spark, str(copy), AS_OF)
+
+
+def test_a_publication_opens_in_an_ordinary_reader(built, tmp_path):
+    outputs = processed.load(built)
+    exports.publish(outputs, str(tmp_path))
+    header, records = csv_rows(tmp_path / "truth_dataset.csv")
+    assert header[:10] == list(SALES.headers) and len(header) == 27
+    truth = outputs.truth.orderBy("sale_seq", "inventory_seq").collect()
+    for record, row in zip(records, truth, strict=True):
+        cells = dict(zip(header, record, strict=True))
+        assert cells["Venta_Fantasma"] == str(row.is_ghost)
+        assert cells["Fecha_Venta"] == str(row.sale_date or "")
+        assert (float(cells["Margen_Pct"]) if cells["Margen_Pct"] else None) == row.margin_pct
+
+
+def test_an_empty_table_is_published_with_its_header(spark, empty_dir, tmp_path):
+    queries.publish_csv_outputs(spark, empty_dir, output_dir=str(tmp_path))
+    assert csv_rows(tmp_path / "feedback_clean.csv") == ([*FEEDBACK.headers, "Ticket_Soporte"], [])
 
 
 def test_the_dashboard_stops_without_processed_outputs(spark, store, tmp_path):
@@ -102,7 +149,7 @@ def test_the_dashboard_delivers_unfiltered_tables_alongside(spark, built, store,
 def test_the_dashboard_takes_more_filters_than_fit_one_mask(built):
     facts = sale_facts(built.read(processed.TRUTH), AS_OF)
     settings = [SaleFilter(categories=("Laptops",)), SaleFilter(warehouses=("nowhere",))]
-    filters = {number: settings[number % 2] for number in range(dashboard.FILTERS_PER_MASK + 2)}
+    filters = {number: settings[number % 2] for number in range(FILTERS_PER_MASK + 2)}
     revenues = [
         overview.executive_kpis(facts.where(chosen.condition())).first().total_revenue
         for chosen in settings
@@ -132,6 +179,35 @@ def test_the_briefing_is_one_json_document_that_keeps_nulls_and_accents(built, s
     assert len(expected) == 10 and '"Bogotá"' in file.read_text("utf-8")
 
 
+def test_each_filter_gets_a_document_of_its_own(built, store):
+    filters = {1: SaleFilter(), 7: SaleFilter(warehouses=("nowhere",))}
+    report.write_filter_summaries(built, filters, store)
+    (folder,) = map(Path, store.current().paths(report.FILTER_DOCUMENTS))
+    (everything,), (nothing,) = (folder.glob(f"filter_id={key}/*.json") for key in filters)
+    assert '"Bogotá"' in everything.read_text("utf-8")
+    document = json.loads(nothing.read_text())
+    assert list(document.values()) == [0, 0, None, 0, 0, None, None, {}, {}, {}]
+
+
+def test_ghost_sales_are_reconciled_or_set_aside_for_review(spark, store, tmp_path):
+    master = [{"sku_id": code, "unit_cost": "4"} for code in ("AB1", "AB2", "XYZ")]
+    sale = {"quantity": "2", "unit_price": "5", "shipping_cost": "0.5"}
+    sold = [sale | {"sku_id": code} for code in ("AB1", "NEW", " xy", "AB3", "QQQQQ", None)]
+    tables = {
+        INVENTORY.table: raw_rows(INVENTORY, master),
+        SALES.table: raw_rows(SALES, sold),
+        "inventory_updates": raw_rows(INVENTORY, [{"sku_id": "NEW"}]),
+    }
+    queries.reconcile_ghost_sales(spark, write_folder(tmp_path / "data", tables), AS_OF, store.root)
+    resolved = store.read(reconcile.RECONCILED).select("resolution", "resolved_sku", "margin")
+    assert sorted(resolved.collect()) == [("corrected", "XYZ", 1.5), ("listed", "NEW", 1.5)]
+    assert sorted(store.read(reconcile.FOR_REVIEW).collect()) == [
+        (4, "AB3", "ambiguous", 10),
+        (5, "QQQQQ", "unknown", 10),
+        (6, None, "no_code", 10),
+    ]
+
+
 def test_a_late_older_count_never_replaces_a_newer_one(spark, store):
     def counts(*rows):
         cells = [dict(zip(["sku_id", "stock", "last_review"], row, strict=True)) for row in rows]
@@ -173,7 +249,7 @@ def test_a_refresh_restates_the_truth_once_even_if_it_is_stopped(spark, store, m
         ),
         raw_frame(spark, FEEDBACK),
     )
-    exports = (
+    updates = (
         raw_frame(spark, INVENTORY, {"sku_id": "b", "unit_cost": "6"}),
         raw_frame(
             spark,
@@ -185,14 +261,31 @@ def test_a_refresh_restates_the_truth_once_even_if_it_is_stopped(spark, store, m
     processed.build(raw, store, AS_OF)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(processed, "rebuild_truth", stop)
-        refresh.refresh_truth(store, *exports, "march", AS_OF)
+        refresh.refresh_truth(store, *updates, AS_OF)
 
-    restated = refresh.refresh_truth(store, *exports, "march", AS_OF)
+    restated = refresh.refresh_truth(store, *updates, AS_OF)
     assert_same_rows(restated.collect(), [("2026-01", 2, 2, 1, 0, 20.0, 20.0, 5.0, 6.0)])
     truth = store.read(processed.TRUTH).select("sale_seq", "transaction_id", "is_ghost")
     assert_same_rows(truth.collect(), [(1, "ghost", False), (3, "late", False)])
     assert store.read(processed.EXCLUDED_SALES).first().transaction_id == "cancelled"
 
     once = contents(store, processed.OUTPUTS)
-    refresh.refresh_truth(store, *exports, "march", AS_OF)
+    refresh.refresh_truth(store, *updates, AS_OF)
     assert contents(store, processed.OUTPUTS) == once
+
+
+def test_an_export_is_known_by_its_content_and_its_day(spark, store, tmp_path):
+    def sales(*days):
+        return raw_rows(SALES, [{"transaction_id": day, "sale_date": day} for day in days])
+
+    def restated(updates, as_of=AS_OF):
+        tables = {SALES.table: sales("2026-02-01"), "transaction_updates": updates}
+        data_dir = write_folder(tmp_path / "data", tables)
+        found = queries.truth_refresh(spark, data_dir, as_of, store.root)
+        return sorted(found.select("sale_month", "old_rows", "new_rows").collect())
+
+    first, second = sales("2026-02-02"), sales("2026-02-03", "2026-02-04", "2026-03-09")
+    assert restated(first) == restated(first) == [("2026-02", 1, 2)]
+    assert restated(second) == [("2026-02", 2, 4)]
+    assert restated(first) == [("2026-02", 1, 2)] and store.current().version == 3
+    assert restated(second, date(2026, 3, 31)) == [("2026-02", 4, 4), ("2026-03", 0, 1)]

@@ -1,29 +1,38 @@
 """The shape of the plans: what must hold for the jobs to scale, whatever the size of the input."""
 
 import re
+import shutil
 from datetime import date
+from threading import Lock
 from types import SimpleNamespace
 
 import pytest
 
 from tallyhouse import runtime
+from tallyhouse.analytics import facts as facts_module
 from tallyhouse.analytics import overview, queries
 from tallyhouse.analytics.facts import sale_facts
 from tallyhouse.analytics.filters import SaleFilter
+from tallyhouse.cleaning import feedback
 from tallyhouse.cleaning.truth import HotKeys, assemble, build_truth, clean_tables
 from tallyhouse.definitions import definition
 from tallyhouse.operators.joins import measure_crowding
+from tallyhouse.plans import dashboard, processed
 from tallyhouse.plans.queries import truth_table
 from tallyhouse.rules import AS_OF
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_raw
 from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
 def plan(capsys):
+    one_at_a_time = Lock()
+
     def explain(frame, mode="formatted") -> str:
-        frame.explain(mode)
-        return capsys.readouterr().out
+        with one_at_a_time:
+            frame.explain(mode)
+            return capsys.readouterr().out
 
     return explain
 
@@ -33,11 +42,38 @@ def columns_read(plan_text: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-def test_the_truth_reads_each_table_once_and_stays_in_the_jvm(spark, small_dir, plan):
-    text = plan(build_truth(read_raw(spark, small_dir), AS_OF))
+@pytest.fixture
+def stored_plans(monkeypatch, plan):
+    """Collect the plans of what a module materializes."""
+
+    def watch(module) -> list[str]:
+        plans = []
+
+        def materialize(frame):
+            plans.append(plan(frame))
+            return runtime.materialize(frame)
+
+        monkeypatch.setattr(module, "materialize", materialize)
+        return plans
+
+    return watch
+
+
+@pytest.fixture(scope="module")
+def stored_facts(spark, small_dir, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("truth")))
+    truth_table(spark, small_dir, output_dir=store.root)
+    return sale_facts(*processed.read_truth(store.current()))
+
+
+def test_the_truth_reads_each_table_once_and_stays_in_the_jvm(spark, small_dir, plan, stored_plans):
+    deduplications = stored_plans(feedback)
+    joins = plan(build_truth(read_raw(spark, small_dir), AS_OF))
+    (deduplication,) = deduplications
+    text = joins + deduplication
     assert len(columns_read(text)) == 3
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window|comment_text", text)
-    assert "partial_min_by" in text
+    assert "partial_min_by" in deduplication and "min_by" not in joins
 
 
 def test_the_truth_is_the_same_with_every_join_salted(spark, awkward_dir):
@@ -51,13 +87,32 @@ def test_the_truth_is_the_same_with_every_join_salted(spark, awkward_dir):
     assert_matches_sql(assemble(clean, hot), awkward_dir, definition("truth_table"))
 
 
-def test_a_margin_query_reads_only_its_columns_and_no_feedback(spark, small_dir, plan):
-    text = plan(queries.loss_making_skus(spark, small_dir))
+def test_a_margin_query_reads_only_its_columns_and_no_feedback(spark, small_dir, tmp_path, plan):
+    for table in ("raw_inventory", "raw_transactions"):
+        shutil.copyfile(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    text = plan(queries.loss_making_skus(spark, str(tmp_path)))
     assert columns_read(text) == [
         {"sku_id", "sale_date", "quantity", "unit_price", "shipping_cost"},
         {"sku_id", "unit_cost"},
     ]
     assert "TakeOrderedAndProject" in text
+    assert queries.monthly_trend(spark, str(tmp_path)).count() > 0
+
+
+@pytest.mark.parametrize(
+    "query", [queries.loss_making_skus, queries.online_price_floor, queries.ghost_share]
+)
+def test_sku_queries_aggregate_both_sides_below_the_join(spark, small_dir, plan, query):
+    _, below = plan(query(spark, small_dir), "simple").split("Join", 1)
+    assert len(re.findall(r"HashAggregate\(keys=\[sku_id.*partial_", below)) == 2
+
+
+def test_the_dashboard_scans_once_for_labels_and_once_for_skus(stored_facts, plan, stored_plans):
+    roll_ups = stored_plans(facts_module)
+    panels = dashboard.panels(stored_facts, {1: SaleFilter(), 2: SaleFilter(categories=("Nan",))})
+    assert not columns_read(plan(panels))
+    scans = columns_read("".join(roll_ups))
+    assert sorted("sku_id" in columns for columns in scans) == [False, True]
 
 
 @pytest.mark.parametrize("query", [queries.correlation_matrix, queries.loss_causes])
@@ -73,10 +128,10 @@ def test_a_top_list_per_warehouse_is_cut_before_the_shuffle(spark, small_dir, pl
     assert re.search(r"row_number\(\), 50, Partial", text)
 
 
-def test_a_filter_reaches_the_scan_of_the_stored_truth(spark, small_dir, plan):
+def test_a_filter_prunes_months_and_reaches_the_scan_of_the_stored_truth(stored_facts, plan):
     chosen = SaleFilter(date(2025, 1, 1), date(2025, 1, 31), ("Laptops", "Tablets"))
-    facts = sale_facts(truth_table(spark, small_dir), AS_OF).where(chosen.condition())
-    text = plan(overview.monthly_trend(facts))
+    text = plan(overview.monthly_trend(stored_facts.where(chosen.condition())))
+    assert re.search(r"PartitionFilters: .*sale_month#\d+ >= 2025-01.*<= 2025-01", text)
     assert columns_read(text) == [{"sale_date", "category", "revenue", "margin"}]
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sale_date.*In\(category", text)
 

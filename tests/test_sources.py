@@ -1,5 +1,7 @@
 """Stores, CSV files and till exports. The odd text is made up for the tests."""
 
+import csv
+import random
 import shutil
 from datetime import date
 from pathlib import Path
@@ -12,12 +14,20 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import MISSING_TOKENS
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import ingest
-from tallyhouse.sources.csv_files import read_source_csv, write_csv
+from tallyhouse.sources import csv_records
+from tallyhouse.sources.csv_files import (
+    RefusedSourceError,
+    publish_csv,
+    read_published_csv,
+    read_source_csv,
+    write_csv,
+)
+from tallyhouse.sources.files import MissingTablesError
 from tallyhouse.sources.schemas import FEEDBACK, INVENTORY, SALES
-from tallyhouse.sources.store import MissingTablesError, Store
+from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import blank_missing, read_table
 from tallyhouse.sources.till_exports import read_lines
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, csv_rows
 
 
 @pytest.fixture
@@ -84,14 +94,17 @@ def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
         (text, index, index / 7, date(2025, 1, 1) if index % 2 else None, index % 3 == 0, text)
         for index, text in enumerate(texts)
     ]
-    frame = small_frame(spark, rows, "a string, b bigint, c double, d date, e boolean, f string")
-    store = Store(spark, str(tmp_path_factory.mktemp("export")))
-    store.publish({"table": frame.repartition(3), "nothing": frame.limit(0)}, "csv")
+    schema = "a string, b bigint, c double, d date, e boolean, f string"
+    frame, folder = small_frame(spark, rows, schema), tmp_path_factory.mktemp("export")
+    publish_csv({"table": frame.repartition(3), "nothing": frame.limit(0)}, str(folder))
+    loaded = read_published_csv(spark, str(folder), {"table": schema, "nothing": schema})
 
     expected = [[None if cell in MISSING_TOKENS else cell for cell in row] for row in rows]
-    assert store.read("table").dtypes == store.read("nothing").dtypes == frame.dtypes
-    assert_same_rows(store.read("table").collect(), expected)
-    assert store.read("nothing").count() == 0
+    assert loaded["table"].dtypes == loaded["nothing"].dtypes == frame.dtypes
+    assert_same_rows(loaded["table"].collect(), expected)
+    assert loaded["nothing"].count() == 0
+    _, records = csv_rows(folder / "table.csv")
+    assert sorted(record[0] for record in records) == sorted(text or "" for text in texts)
 
 
 def test_raw_tables_survive_csv_with_their_positions(spark, awkward_dir, tmp_path):
@@ -101,23 +114,68 @@ def test_raw_tables_survive_csv_with_their_positions(spark, awkward_dir, tmp_pat
     assert_same_rows(reloaded.collect(), raw.collect())
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_rows_without_positions_are_numbered_in_file_order(spark, tmp_path, multiline):
+def test_rows_without_positions_are_numbered_in_file_order(spark, tmp_path):
     header = "\N{BYTE ORDER MARK}" + ",".join([*reversed(INVENTORY.headers), "Extra"])
     for name, numbers in {"b.csv": range(40, 90_000), "a.csv": range(40), "c.csv": []}.items():
         lines = [header, *(f"some,long,filler,text,,,,{number},x" for number in numbers)]
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    raw = read_source_csv(spark, str(tmp_path), INVENTORY, multiline)
+    raw = read_source_csv(spark, str(tmp_path), INVENTORY)
     assert raw.columns == ["ingest_seq", *INVENTORY.columns]
     assert raw.agg(F.count("*"), F.expr("every(ingest_seq = sku_id + 1)")).first() == (90_000, True)
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    ("source", "line_end"), [(INVENTORY, "\n"), (SALES, "\r\n"), (FEEDBACK, "\n")]
+)
+def test_one_file_with_line_breaks_in_cells_is_read_by_many_tasks(
+    spark, tmp_path, tiny_splits, source, line_end
+):
+    draw = random.Random(3)
+    cells = ["x", " y ", 'a"b', '"', "c,d", "e\nf", "g\r\n\r\nh", "\n", "\\", "ñ📦"]
+    records = [draw.choices(cells, k=len(source.columns)) for _ in range(800)]
+    records[300][1] = 'longer than a split, "it" says\n' * 400
+    path = tmp_path / "source.csv"
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([source.headers, [], *records, []])
+
+    assert csv_records.scan_lines(spark, [str(path)]).rdd.getNumPartitions() > 10
+    found = read_source_csv(spark, str(path), source).collect()
+    assert_same_rows(found, [(place, *record) for place, record in enumerate(records, 1)])
+
+
+@pytest.mark.parametrize(
+    ("source", "line", "fault"),
+    [
+        (INVENTORY, 'a,"never closed', "open_quote"),
+        (SALES, "t,a,1/1/2026,1,12,5,3,2,ok,Cali,App", "too_many_fields"),
+        (FEEDBACK, 'f,said "no" twice', "bad_quotes"),
+    ],
+)
+def test_a_malformed_source_is_refused_with_its_line(
+    spark, tmp_path, tiny_splits, source, line, fault
+):
+    sound = ['a,"two\nlines"'] * 600
+    (tmp_path / "bad.csv").write_text("\n".join([",".join(source.headers), *sound, line, "a,b"]))
+    with pytest.raises(RefusedSourceError, match=f"bad.csv: {fault} at line 1202"):
+        read_source_csv(spark, str(tmp_path), source)
+
+
 def test_an_absent_source_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         read_source_csv(spark, str(tmp_path / "nowhere.csv"), SALES)
     (tmp_path / "short.csv").write_text(",".join(list(SALES.headers)[:-1]))
     with pytest.raises(ValueError, match="no column for channel"):
         read_source_csv(spark, str(tmp_path / "short.csv"), SALES)
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(RefusedSourceError, match="empty.csv: bad_header"):
+        read_source_csv(spark, str(tmp_path / "empty.csv"), SALES)
 
 
 def test_till_files_end_as_raw_sales_and_quarantined_lines(spark, store, tmp_path: Path):
@@ -146,3 +204,17 @@ def test_till_files_end_as_raw_sales_and_quarantined_lines(spark, store, tmp_pat
             ("three.csv", "t3,a,b", "bad_header"),
         ],
     )
+
+
+def test_later_till_files_add_to_earlier_ones_and_replace_only_their_namesakes(spark, store):
+    def take_in(name, *records):
+        lines = [(n, name, line) for n, line in enumerate([",".join(SALES.headers), *records], 1)]
+        schema = "ingest_seq bigint, file_name string, line_text string"
+        ingest.ingest_lines(small_frame(spark, lines, schema), store)
+
+    take_in("monday", "m1", 'm"2')
+    take_in("tuesday", "t1", 't"2')
+    take_in("tuesday", "t1", "t2")
+    accepted = store.read(ingest.ACCEPTED_SALES).select("ingest_seq", "transaction_id")
+    assert sorted(accepted.collect()) == [(2, "m1"), (5, "t1"), (6, "t2")]
+    assert [row.line_text for row in store.read(ingest.REJECTED_LINES).collect()] == ['m"2']
