@@ -1,12 +1,14 @@
 """Match arriving feedback with arriving sales, and flag cities and months with negative scores.
 
 A response may come before its sale, and may later be displaced by an earlier response with the same
-id, which can even be about another sale. A stream-to-stream join cannot take pairs back. This job
-keeps both sides in append-only tables instead, responses with a sign, and adds to its totals::
+id, which can even be about another sale. Three steps hand their results on through files:
 
-    new sales x all responses  +  earlier sales x changes to the responses
+1. Each batch is reduced to counts per sale id and to one contender per response id.
+2. Keyed state tells which contender is an id's first. A new first adds its figures to its sale id,
+   and the one that it displaces takes its own back.
+3. A stream-to-stream join multiplies sale counts by those signed figures, and adds up the products.
 
-Both sides are totalled per transaction id before they are multiplied, so no pair is ever formed.
+No step reads earlier batches again, and a stuck id costs one row per batch, however many it has.
 """
 
 from datetime import date
@@ -20,19 +22,15 @@ from tallyhouse.functions.arithmetic import MICROS, micros, sum_or_zero
 from tallyhouse.functions.labels import month_label
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import BROADCAST_ROWS, join_on
-from tallyhouse.runtime import concurrently
 from tallyhouse.sources.schemas import SEQUENCE
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.streaming.plumbing import add_to_totals, cached, compact, fold_into
+from tallyhouse.streaming.plumbing import add_to_totals, fold_into, relay, state_on_disk
 
-SALES_SEEN = "sales_seen"
-RESPONSE_CHANGES = "response_changes"
 TOTALS = "city_month_totals"
 ALERTS = "city_alerts"
 
 KEYS = ("city", "sale_month")
-_RESPONSE = ("feedback_id", SEQUENCE, "transaction_id", "nps", "has_ticket")
+_RESPONSE = (SEQUENCE, "transaction_id", "nps", "has_ticket")
 _FIGURES = ("pairs", "tickets", "scores", "score_micros")
 
 
@@ -42,19 +40,26 @@ def start(
     store: Store,
     as_of: date,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Start the job. Both streams feed one query, so that they share one checkpoint."""
+) -> list[StreamingQuery]:
+    """Start the job's queries. Without an ``interval``, each waits for those that feed it."""
     sold = (
         sales.kept(arriving_sales, as_of)
         .where("sale_date IS NOT NULL AND transaction_id IS NOT NULL")
-        .withColumn("sale_month", month_label("sale_date"))
-        .selectExpr("true AS is_sale", "transaction_id", *KEYS)
+        .select("transaction_id", "city", month_label("sale_date").alias("sale_month"))
     )
     responses = feedback.apply_limits(feedback.typed(arriving_feedback))
-    events = sold.unionByName(
-        responses.selectExpr("false AS is_sale", *_RESPONSE), allowMissingColumns=True
-    )
-    return fold_into(events, store, _update, interval)
+    responses = responses.select("feedback_id", *_RESPONSE)
+
+    with state_on_disk(store.spark):
+        counting, counts = relay(sold, _count_sales, f"{store.root}/_sales", interval)
+        choosing, contenders = relay(responses, _contenders, f"{store.root}/_contenders", interval)
+        changes = _changes(contenders)
+        signing, answers = relay(changes, _per_sale, f"{store.root}/_answers", interval)
+        gained = counts.join(answers, "transaction_id").selectExpr(
+            *KEYS, *(f"count * {name} AS {name}" for name in _FIGURES)
+        )
+        matching = fold_into(gained, store, _update, interval, output_mode="append")
+    return [counting, choosing, signing, matching]
 
 
 def read(store: Store) -> DataFrame:
@@ -62,60 +67,39 @@ def read(store: Store) -> DataFrame:
     return store.read(ALERTS)
 
 
-def _update(batch: DataFrame, draft: Draft) -> None:
-    earlier_sales = draft.read(SALES_SEEN) if SALES_SEEN in draft.tables else None
-    with cached(batch):
-        sold = batch.where("is_sale").groupBy("transaction_id", *KEYS).count()
-        responses = batch.where("NOT is_sale").select(*_RESPONSE)
-        new_sales, changes = concurrently(
-            batch.sparkSession,
-            lambda: draft.append(SALES_SEEN, sold),
-            lambda: draft.append(RESPONSE_CHANGES, _signed_changes(responses, draft)),
-        )
+def _count_sales(sold: DataFrame) -> DataFrame:
+    return sold.groupBy("transaction_id", *KEYS).count()
 
-    gained = _products(new_sales, _about(draft.read(RESPONSE_CHANGES), new_sales, "transaction_id"))
-    if earlier_sales is not None:
-        gained = gained.union(_products(_about(earlier_sales, changes, "transaction_id"), changes))
-    totals = add_to_totals(draft, TOTALS, gained, KEYS)
 
-    alerts = totals.where("pairs > 0").selectExpr(
-        *KEYS,
-        "pairs",
-        "tickets",
-        f"try_divide(score_micros, scores * {MICROS}D) AS nps",
-        "scores > 0 AND score_micros < 0 AS alert",
+def _contenders(responses: DataFrame) -> DataFrame:
+    return keep_first(responses, "feedback_id", SEQUENCE)
+
+
+def _changes(contenders: DataFrame) -> DataFrame:
+    """The responses that become their id's first, with sign 1, and those displaced, with -1.
+
+    The current timestamp of a stream is that of its batch, and is the same again on a replay.
+    """
+    seen = (
+        contenders.withColumn("batch", F.current_timestamp())
+        .groupBy("feedback_id")
+        .agg(F.collect_list(F.struct(*_RESPONSE, "batch")).alias("seen"))
     )
-    draft.write(ALERTS, alerts)
-    compact(draft, SALES_SEEN)
-    compact(draft, RESPONSE_CHANGES)
-
-
-def _signed_changes(responses: DataFrame, draft: Draft) -> DataFrame:
-    """The responses that become their id's first, with sign 1, and those displaced, with -1."""
-    contenders = keep_first(responses, "feedback_id", SEQUENCE).withColumn("sign", F.lit(1))
-    if RESPONSE_CHANGES not in draft.tables:
-        return contenders
-    history = _about(draft.read(RESPONSE_CHANGES), responses, "feedback_id")
-    holders = keep_first(history.where("sign = 1"), "feedback_id", SEQUENCE)
-    # Each id now has at most two rows: its holder and its contender.
     return (
-        contenders.union(holders.withColumn("sign", F.lit(-1)))
-        .selectExpr("*", f"min_by(sign, {SEQUENCE}) OVER (PARTITION BY feedback_id) AS winner")
-        .where("winner = 1")
-        .drop("winner")
+        seen.selectExpr(
+            "array_min(seen) AS first",
+            "array_min(filter(seen, response -> response.batch != current_timestamp())) AS former",
+        )
+        .where(f"first.{SEQUENCE} IS DISTINCT FROM former.{SEQUENCE}")
+        .selectExpr("stack(2, 1, first, -1, former) AS (sign, response)")
+        .select("sign", "response.*")
+        .where("transaction_id IS NOT NULL")
     )
 
 
-def _about(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Cut history down to a small batch's keys before it is shuffled; a large batch takes all."""
-    if batch.count() > BROADCAST_ROWS:
-        return history
-    return join_on(history, F.broadcast(batch.select(key)), [key], "semi")
-
-
-def _products(sale_counts: DataFrame, changes: DataFrame) -> DataFrame:
+def _per_sale(changes: DataFrame) -> DataFrame:
     sign = F.col("sign")
-    answers = changes.groupBy("transaction_id").agg(
+    return changes.groupBy("transaction_id").agg(
         *named(
             pairs=F.sum(sign),
             tickets=F.sum(sign * F.col("has_ticket").cast("int")),
@@ -123,5 +107,15 @@ def _products(sale_counts: DataFrame, changes: DataFrame) -> DataFrame:
             score_micros=sum_or_zero(sign * micros("nps")),
         )
     )
-    matched = sale_counts.join(answers, "transaction_id")
-    return matched.selectExpr(*KEYS, *(f"count * {name} AS {name}" for name in _FIGURES))
+
+
+def _update(gained: DataFrame, draft: Draft) -> None:
+    totals = add_to_totals(draft, TOTALS, gained, KEYS)
+    alerts = totals.where("pairs > 0").selectExpr(
+        *KEYS,
+        "pairs",
+        "tickets",
+        f"try_divide(score_micros, scores * {MICROS}D) AS nps",
+        "scores > 0 AND score_micros < 0 AS alert",
+    )
+    draft.write(ALERTS, alerts)

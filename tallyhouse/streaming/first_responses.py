@@ -7,7 +7,7 @@ from tallyhouse.cleaning import feedback
 from tallyhouse.operators.dedupe import keep_last
 from tallyhouse.sources.schemas import FEEDBACK, SEQUENCE
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.streaming.plumbing import compact, fold_into, state_on_disk
+from tallyhouse.streaming.plumbing import append_compacted, fold_into, state_on_disk
 
 TABLE = "first_responses"
 COLUMNS = (FEEDBACK.key, SEQUENCE, "transaction_id", "nps", "has_ticket", "repeats")
@@ -19,8 +19,7 @@ def start(
     """Start the job. Its state is one short row per id, and a batch writes only the ids it saw."""
 
     def update(changed: DataFrame, draft: Draft) -> None:
-        draft.append(TABLE, changed)
-        compact(draft, TABLE, _latest)
+        append_compacted(draft, TABLE, changed, _latest)
 
     responses = feedback.first_responses(arriving_feedback).select(*COLUMNS)
     with state_on_disk(store.spark):

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.analytics.facts import count_of, summarise, totals
 from tallyhouse.analytics.profit import IS_ONLINE
-from tallyhouse.cleaning import sales, truth
-from tallyhouse.functions.arithmetic import exact_sum, sum_or_zero
-from tallyhouse.operators.frames import named
-from tallyhouse.operators.joins import measure_crowding, measure_fan_out
-from tallyhouse.runtime import materialize
-from tallyhouse.sources.schemas import SEQUENCE
+from tallyhouse.analytics.sku_facts import costs_by_sku, sales_by_sku, with_costs
+from tallyhouse.cleaning import sales
+from tallyhouse.operators.dedupe import keep_last
+from tallyhouse.operators.frames import content_id
 from tallyhouse.sources.store import Draft, Store
-from tallyhouse.streaming.plumbing import add_to_totals, cached, fold_into
+from tallyhouse.streaming.plumbing import append_compacted, fold_into, state_on_disk
 
+COSTS = "sku_costs"
 TOTALS = "online_sku_totals"
-FREEZE_LIST = "freeze_list"
+SHIPPING_FILL = "shipping_fill"
 
 
 def start(
@@ -30,45 +30,49 @@ def start(
 ) -> StreamingQuery:
     """Start the job with fixed unit costs and a fixed stand-in for missing shipping costs.
 
-    The totals of all Online SKUs are kept, so that a SKU can leave the list and come back.
+    Both are stored at the first start, and a restart with others is refused: totals must not mix
+    them. State holds the sums of all Online SKUs, so that one can leave the list and come back, and
+    a batch writes only the SKUs that it has sales of.
     """
-    costs = materialize(clean_listings.select(SEQUENCE, "sku_id", "unit_cost"))
-    listed_skus = measure_fan_out(costs, "sku_id", "inventory_seq")
+    costs = _fixed_costs(store, costs_by_sku(clean_listings), shipping_fill)
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        with cached(batch):
-            hot = truth.HotKeys(measure_crowding(batch, "sku_id", "sale_seq"), listed_skus)
-            changes = truth.join_catalog(batch, costs, hot).select(
-                "sku_id",
-                *named(
-                    sale_count=F.lit(1),
-                    units=F.col("quantity"),
-                    revenue=sales.revenue(),
-                    margin=truth.margin(),
-                    last_sale=F.col("sale_date"),
-                ),
-            )
-            totals = add_to_totals(
-                draft,
-                TOTALS,
-                changes,
-                ["sku_id"],
-                units=sum_or_zero("units"),
-                revenue=exact_sum("revenue"),
-                margin=exact_sum("margin"),
-                last_sale=F.max("last_sale"),
-            )
-        draft.write(FREEZE_LIST, totals.where("margin < 0"))
+    def update(changed: DataFrame, draft: Draft) -> None:
+        figures = summarise(
+            with_costs(changed, costs),
+            ["sku_id"],
+            sale_count=count_of("sales"),
+            units=count_of("units"),
+            **totals("revenue", "margin"),
+            last_sale=F.max("last_sale"),
+        )
+        append_compacted(draft, TOTALS, figures, _latest)
 
     online = (
         sales.kept(arriving_sales, as_of)
         .where(f"{IS_ONLINE} AND sku_id IS NOT NULL")
         .withColumn("shipping_cost", F.coalesce("shipping_cost", F.lit(shipping_fill)))
-        .select(SEQUENCE, "sku_id", "sale_date", "quantity", "unit_price", "shipping_cost")
     )
-    return fold_into(online, store, update, interval)
+    with state_on_disk(store.spark):
+        return fold_into(sales_by_sku(online), store, update, interval)
 
 
 def read(store: Store) -> DataFrame:
     """The SKUs that are losing money Online right now."""
-    return store.read(FREEZE_LIST)
+    return _latest(store.read(TOTALS)).where("margin < 0")
+
+
+def _fixed_costs(store: Store, costs: DataFrame, shipping_fill: float | None) -> DataFrame:
+    given = {SHIPPING_FILL: shipping_fill, "unit_costs": content_id(costs)}
+    stored = store.current()
+    if COSTS not in stored.tables:
+        return store.publish({COSTS: costs}, **given)[COSTS]
+    if changed := [name for name, value in given.items() if stored.notes[name] != value]:
+        raise ValueError(
+            f"{store.root} was started with other {' and '.join(changed)}; use a new folder"
+        )
+    return stored.read(COSTS)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """A SKU's count of sales only ever grows, so it tells which of its rows is the newest."""
+    return keep_last(versions, "sku_id", "sale_count")

@@ -1,5 +1,6 @@
 """File sources and exactly-once sinks that the streaming jobs share."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.schemas import Source
 from tallyhouse.sources.store import Draft, Store
 
@@ -16,8 +18,8 @@ BYTES_PER_BATCH = 64 * 2**30
 # A job keeps this many of its own versions of a store, for readers that are still on one.
 KEPT_VERSIONS = 5
 
-# An appended table is rewritten as one piece when it has this many.
-MAX_PIECES = 32
+# This many pieces of an appended table, each covering equally many batches, are merged into one.
+PIECES_PER_MERGE = 8
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +46,7 @@ def fold_into(
     store: Store,
     update: Callable[[DataFrame, Draft], None],
     interval: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Let ``update`` apply each micro-batch to a store, exactly once.
 
@@ -53,16 +56,42 @@ def fold_into(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.current().notes.get("batch_id", -1):
-            # Stateful operators upstream commit their state only once the batch has been read.
-            batch.write.format("noop").mode("append").save()
-            return
+            return _drain(batch)
         with store.draft() as draft:
             update(batch, draft)
             draft.notes["batch_id"] = batch_id
         store.discard_own_history(KEPT_VERSIONS)
 
     sink = writer(stream, f"{store.root}/_checkpoint", interval)
-    return sink.outputMode("update").foreachBatch(apply).start()
+    return sink.outputMode(output_mode).foreachBatch(apply).start()
+
+
+def relay(
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    folder: str,
+    interval: str | None = None,
+) -> tuple[StreamingQuery, DataFrame]:
+    """Reduce each micro-batch on its own, and offer the results as a new stream, exactly once.
+
+    Spark allows only one aggregation that updates its results in a query; this chains several. A
+    batch's result is written aside and then renamed, so it appears whole or not at all. Without an
+    ``interval`` the query is awaited, so that the new stream has all there is.
+    """
+    files = Files(stream.sparkSession)
+
+    def hand_on(batch: DataFrame, batch_id: int) -> None:
+        if files.exists(finished := f"{folder}/batch-{batch_id}"):
+            return _drain(batch)
+        reduce(batch).write.parquet(pending := f"{folder}/pending-{uuid.uuid4().hex}")
+        files.rename(pending, finished)
+
+    sink = writer(stream, f"{folder}/_checkpoint", interval)
+    query = sink.outputMode("update").foreachBatch(hand_on).start()
+    if not interval:
+        query.awaitTermination()
+    reader = stream.sparkSession.readStream.schema(reduce(stream).schema)
+    return query, reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(f"{folder}/batch-*")
 
 
 def add_to_totals(
@@ -76,22 +105,18 @@ def add_to_totals(
     return draft.write(table, totals)
 
 
-def compact(
-    draft: Draft, table: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+def append_compacted(
+    draft: Draft, table: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Rewrite an appended table through ``reduce`` once it has too many pieces."""
-    if len(draft.paths(table)) >= MAX_PIECES:
-        draft.write(table, reduce(draft.read(table)))
+    """Append a batch's rows, and merge through ``reduce`` only pieces that are of one size.
 
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch while several actions read it; a lost executor's part is read again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
+    A row is so rewritten, and a reader opens pieces, only as often as the logarithm of the batches.
+    """
+    draft.append(table, rows)
+    batches = draft.notes[f"{table}_batches"] = draft.notes.get(f"{table}_batches", 0) + 1
+    while batches % PIECES_PER_MERGE == 0:
+        draft.merge_last(table, PIECES_PER_MERGE, reduce)
+        batches //= PIECES_PER_MERGE
 
 
 @contextmanager
@@ -105,3 +130,8 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(_STATE_STORE_SETTING)
+
+
+def _drain(batch: DataFrame) -> None:
+    """Read a replayed batch to no effect: stateful operators commit only once it has been read."""
+    batch.write.format("noop").mode("append").save()

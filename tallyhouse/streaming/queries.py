@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning import inventory, sales
 from tallyhouse.rules import AS_OF
-from tallyhouse.runtime import concurrently, scratch_folder
+from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.schemas import FEEDBACK, INVENTORY, SALES, Source
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.tables import read_table, table_path
@@ -53,16 +53,25 @@ def stream_ghost_revenue(
 
 
 def stream_online_freeze_list(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    output_dir: str | None = None,
+    shipping_fill: float | None = None,
 ) -> DataFrame:
-    """The SKUs that are losing money Online, kept current as sales arrive."""
+    """The SKUs that are losing money Online, kept current as sales arrive.
+
+    Without a ``shipping_fill``, the median of the sales present at the first start is kept.
+    """
     store = open_store(spark, output_dir)
-    listings, medians = concurrently(
-        spark,
-        lambda: inventory.clean_costs(read_table(spark, data_dir, INVENTORY.table)),
-        lambda: sales.measure(sales.kept(read_table(spark, data_dir, SALES.table), as_of)),
-    )
-    sold, shipping_fill = _stream(spark, data_dir, SALES), medians["shipping_cost"].value
+    notes = store.current().notes
+    if shipping_fill is None and freeze_list.SHIPPING_FILL in notes:
+        shipping_fill = notes[freeze_list.SHIPPING_FILL]
+    elif shipping_fill is None:
+        present = sales.kept(read_table(spark, data_dir, SALES.table), as_of)
+        shipping_fill = sales.measure(present)["shipping_cost"].value
+    listings = inventory.clean_costs(read_table(spark, data_dir, INVENTORY.table))
+    sold = _stream(spark, data_dir, SALES)
     freeze_list.start(sold, listings, shipping_fill, store, as_of).awaitTermination()
     return freeze_list.read(store)
 
@@ -73,7 +82,8 @@ def stream_city_nps_alerts(
     """Cities and months with negative satisfaction, from arriving sales and feedback."""
     store = open_store(spark, output_dir)
     sold, responses = _stream(spark, data_dir, SALES), _stream(spark, data_dir, FEEDBACK)
-    city_alerts.start(sold, responses, store, as_of).awaitTermination()
+    for query in city_alerts.start(sold, responses, store, as_of):
+        query.awaitTermination()
     return city_alerts.read(store)
 
 

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cleaning import inventory, sales
@@ -17,6 +18,7 @@ from tallyhouse.streaming import (
     freeze_list,
     ghost_revenue,
     plumbing,
+    queries,
     validation,
 )
 from tests import made_up
@@ -75,7 +77,8 @@ def run_freeze_list(inbox, store, raw):
 
 
 def run_city_alerts(inbox, store, raw=None):
-    city_alerts.start(inbox.stream(SALES), inbox.stream(FEEDBACK), store, AS_OF).awaitTermination()
+    for query in city_alerts.start(inbox.stream(SALES), inbox.stream(FEEDBACK), store, AS_OF):
+        query.awaitTermination()
     return city_alerts.read(store)
 
 
@@ -90,7 +93,7 @@ JOBS = {
 
 def forget_last_commit(folder: str) -> None:
     """Leave checkpoints as a crash does between writing a batch and recording that it is done."""
-    for commits in Path(folder).glob("_checkpoint/**/commits"):
+    for commits in Path(folder).glob("**/_checkpoint/**/commits"):
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -100,7 +103,7 @@ def forget_last_commit(folder: str) -> None:
 def test_shuffled_batches_and_a_crash_change_nothing(
     spark, inbox, store, awkward_dir, monkeypatch, name
 ):
-    monkeypatch.setattr(plumbing, "MAX_PIECES", 3)
+    monkeypatch.setattr(plumbing, "PIECES_PER_MERGE", 2)
     monkeypatch.setattr(plumbing, "KEPT_VERSIONS", 1)
     raw = read_raw(spark, awkward_dir)
     arrivals = [(SALES, raw.sales.collect()), (FEEDBACK, raw.feedback.collect())]
@@ -145,3 +148,64 @@ def test_an_earlier_response_that_arrives_late_moves_the_alert(inbox, store):
     assert run_city_alerts(inbox, store).collect() == [("A", "2026-01", 1, 0, -100.0, True)]
     inbox.deliver(FEEDBACK, made_up.raw_rows(FEEDBACK, [earlier]))
     assert run_city_alerts(inbox, store).collect() == [("B", "2026-01", 1, 1, None, False)]
+
+
+def test_a_resumed_freeze_list_keeps_the_fill_that_it_started_with(spark, tmp_path):
+    def deliver(name, source, *rows):
+        path = tmp_path / "data" / f"{source.table}.parquet" / f"{name}.parquet"
+        made_up.write_table(path, source.table, made_up.raw_rows(source, rows))
+        return path
+
+    def frozen(output, **options):
+        data_dir, output_dir = f"{tmp_path}/data", f"{tmp_path}/{output}"
+        found = queries.stream_online_freeze_list(spark, data_dir, AS_OF, output_dir, **options)
+        return found.select("sku_id", "sale_count", "margin").collect()
+
+    sale = {"sku_id": "a", "quantity": "1", "unit_price": "10", "channel": "Online"}
+    deliver("master", INVENTORY, {"sku_id": "a", "unit_cost": "10"})
+    first_file = deliver("monday", SALES, sale, sale | {"shipping_cost": "1"})
+    assert frozen("resumed") == [("a", 2, -2)]
+
+    # These sales move the median shipping cost from 1 to 9.
+    deliver("tuesday", SALES, sale, *[sale | {"shipping_cost": "9"}] * 2)
+    assert frozen("at once", shipping_fill=1.0) == [("a", 5, -21)]
+    first_file.write_text("a resumed job must not read this again")
+    assert frozen("resumed") == [("a", 5, -21)]
+    with pytest.raises(ValueError, match="other shipping_fill"):
+        frozen("resumed", shipping_fill=9.0)
+    deliver("recount", INVENTORY, {"sku_id": "b", "unit_cost": "10"})
+    with pytest.raises(ValueError, match="other unit_costs"):
+        frozen("resumed")
+
+
+@pytest.mark.parametrize("run", [run_dedupe, run_freeze_list, run_city_alerts])
+def test_a_batch_neither_reads_nor_rewrites_the_rows_of_earlier_batches(
+    spark, inbox, store, awkward_dir, run
+):
+    raw, size, seen, written = read_raw(spark, awkward_dir), 200, set(), []
+    for batch in range(3):
+        ids = [f"{batch}-{number}" for number in range(size)]
+        sale = {"sale_date": "2026-01-05", "channel": "Online"}
+        sold = [sale | {"transaction_id": code, "sku_id": code} for code in ids]
+        inbox.deliver(SALES, made_up.raw_rows(SALES, sold))
+        answers = [{"feedback_id": code, "transaction_id": code} for code in ids]
+        inbox.deliver(FEEDBACK, made_up.raw_rows(FEEDBACK, answers))
+        run(inbox, store, raw)
+
+        files = set(Path(store.root).rglob("*.parquet")) - seen
+        rows = {f: pq.read_metadata(f).num_rows for f in files if freeze_list.COSTS not in f.parts}
+        written.append(sum(rows.values()))
+        seen |= files
+        # A later batch would fail if it opened any of these.
+        for file in (file for file, count in rows.items() if count > 1):
+            file.write_text("corrupted for the test")
+    assert written == written[:1] * 3 and written[0] >= size
+
+
+def test_only_pieces_of_one_size_are_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(plumbing, "PIECES_PER_MERGE", 3)
+    for _ in range(14):
+        with store.draft() as draft:
+            plumbing.append_compacted(draft, "log", spark.range(1), lambda rows: rows)
+    sizes = [spark.read.parquet(path).count() for path in store.current().paths("log")]
+    assert sizes == [9, 3, 1, 1]
