@@ -6,7 +6,9 @@ import pytest
 
 from tallyhouse.analytics import overview, profit
 from tallyhouse.analytics.facts import sale_facts
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import audit, processed
+from tallyhouse.quality import drift, lineage, profile, raw_cells, thresholds
 from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.store import Store
 from tests.comparing import assert_same_rows
@@ -53,6 +55,11 @@ def facts(store):
     return sale_facts(store.read(processed.TRUTH), AS_OF)
 
 
+@pytest.fixture(scope="module")
+def raw(store):
+    return processed.read_tables(store.current(), processed.RAW)
+
+
 def test_inventory_is_repaired_and_loses_no_row(store):
     columns = ["sku_id", "category", "stock", "unit_cost", "lead_time_days", "warehouse"]
     assert_same_rows(
@@ -114,3 +121,108 @@ def test_audit_counts_a_sale_with_two_faults_twice_in_the_ledger_only(spark, sto
         [row[:4] for row in tables["quality_comparison"].collect()],
         [("Inventario", 5, 5, 1), ("Transacciones", 7, 5, 2), ("Feedback", 5, 4, 1)],
     )
+
+
+def test_health_scores(store, raw):
+    stored = processed.load(store)
+    overall = profile.overall_health(raw, stored.clean)
+    assert dict(overall.collect()) == {"before": 94.68, "after": 96.83}
+    comparison = [
+        ("Inventario", 5, 5, 1, 5.0, 2.5, 0, 95.0, 97.5),
+        ("Transacciones", 7, 5, 2, 4.29, 2.0, 0, 95.71, 98.0),
+        ("Feedback", 5, 4, 1, 6.67, 5.0, 1, 73.33, 95.0),
+    ]
+    found = profile.quality_comparison(raw, stored.clean, stored.excluded)
+    assert_same_rows(found.collect(), comparison)
+    assert_same_rows(
+        profile.health_by_stage(raw, stored.clean).collect(),
+        [(row[0], *score) for row in comparison for score in (("raw", row[7]), ("clean", row[8]))],
+    )
+
+
+def test_one_run_delivers_the_tables_and_their_audit(spark, raw, tmp_path):
+    store = Store(spark, str(tmp_path))
+    found = {row[:3]: row.amount for row in audit.build_with_audit(raw, store, AS_OF).collect()}
+    expected = {
+        ("before", "Transacciones", "row_count"): 7,
+        ("excluded", "Transacciones", "rows_removed"): 2,
+        ("after", "Transacciones", "row_count"): 5,
+        ("after", "Feedback", "column_count"): 10,
+        ("nulls_before", "Transacciones", "shipping_status"): 28.57,
+        ("nulls_after", "Inventario", "last_review"): 20,
+        ("health", "all", "before"): 94.68,
+        ("outputs", "truth_table", "control_total"): -52,
+    }
+    assert len(found) == 96 and expected.items() <= found.items()
+    assert store.current().require([*processed.OUTPUTS, audit.AUDIT]).version == 1
+
+
+def test_repair_log(raw):
+    assert_same_rows(
+        lineage.repair_log(raw, AS_OF).collect(),
+        [
+            ("unit_cost", 5, "outlier", "9000", 25.0),
+            ("stock", 2, "clamped", "-20", 0.0),
+            ("stock", 3, "missing", None, 20.0),
+            ("lead_time_days", 4, "missing", None, 7.5),
+            ("shipping_cost", 2, "missing", None, 8.0),
+            ("product_rating", 2, "out_of_range", "99", 4.0),
+            ("age", 2, "out_of_range", "195", 30.0),
+            ("nps", 1, "clamped", "150", 100.0),
+            ("nps", 4, "missing", None, 40.0),
+        ],
+    )
+
+
+def test_cleaning_impact(raw):
+    assert_same_rows(
+        lineage.cleaning_impact(raw, AS_OF).collect(),
+        [
+            ("recorded", False, 2, 0, 170.0, 96.0, 96.0),
+            ("recorded", True, 1, 1, 30.0, -38.0, 0.0),
+            ("replaced", False, 1, 1, 0.0, -110.0, -36010.0),
+            ("ghost", False, 1, 0, 200.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_revenue_reconciliation(raw):
+    assert_same_rows(
+        lineage.revenue_reconciliation(raw, AS_OF).collect(),
+        [
+            ("2026-01", 2, 130.0, 0, 0.0, 0, 0.0, 2, 130.0, 0.0),
+            ("2026-02", 2, 200.0, 1, 0.0, 0, 0.0, 1, 200.0, 200.0),
+            ("2026-03", 2, -250.0, 1, -250.0, 0, 0.0, 1, 0.0, 0.0),
+            ("undated", 1, 70.0, 0, 0.0, 0, 0.0, 1, 70.0, 0.0),
+        ],
+    )
+
+
+def test_quality_trend(raw):
+    assert_same_rows(
+        raw_cells.quality_trend(raw.sales, AS_OF).collect(),
+        [
+            ("2026-01", "Online", 2, 0, 0, 0, 10.0, None),
+            ("2026-02", "App", 2, 0, 1, 0, 0.0, None),
+            ("2026-03", "App", 1, 0, 0, 0, 0.0, 0.0),
+            ("2026-03", "Online", 1, 1, 1, 0, 10.0, None),
+            ("undated", "Físico", 1, 0, 0, 0, 0.0, None),
+        ],
+    )
+
+
+def test_export_drift(raw):
+    # The first two listings and sales are stored, and the others arrive as the next export.
+    sides = [table.where(f"ingest_seq {side}") for table in raw[:2] for side in ("< 3", "> 2")]
+    found = {row[0]: row[1:] for row in drift.export_drift(*sides).collect()}
+    assert found["stock"] == (2, 2, 1.0, 2)
+    assert found["delivery_days"] == (2, 5, 0.5, 1)
+    assert found["warehouse"] == (2, 3, pytest.approx(1 / 3), 1)
+    assert found["shipping_status"] == (1, 4, 0.75, 3)
+
+
+def test_costs_are_trimmed_until_none_is_an_outlier(spark):
+    costs = [("Laptops", cost) for cost in (10.0, 11.0, 12.0, 13.0, 20.0, 100.0)]
+    listings = small_frame(spark, costs, "category string, unit_cost double")
+    trimmed = thresholds.iterative_cost_trim(listings)
+    assert_same_rows(trimmed.collect(), [("Laptops", 2, 4, 2, 8.5, 14.5, 11.5)])
