@@ -5,18 +5,22 @@ all but the earliest occurrence of each are repeats, and the repeats of a docume
 maximal intervals of words to remove.
 
 There is a window for every word of the corpus, so windows travel in packed, compressed parcels of
-about ten bytes a window rather than as rows. A second, independent hash picks a window's bucket.
-Buckets grow in number with the corpus, which keeps the chance that a window is taken for another
-at about 1e-14 at any size. A window that is everywhere is reduced to its first occurrence in each
-slice of the input before the shuffle, and a bucket holds only its distinct windows in memory.
+about ten bytes a window rather than as rows. A task sends one parcel to each of at most a few
+thousand buckets, which keeps parcels full; a corpus that needs more buckets is divided in two or
+more steps. Every step first reduces a window to its earliest occurrence, so one that is everywhere
+never crowds a task.
+
+The first step picks buckets by a second, independent hash. The chance that a window is taken for
+another is then below 1e-13 up to 64 GB of text, and about 1e-10 at 100 TB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +33,15 @@ from tallyhouse.runtime import settle, ship_library
 WINDOW_WORDS = 20
 
 # Text per bucket; prose has a window for every six bytes or so.
-BUCKET_BYTES = 2 * 2**20
+BUCKET_BYTES = 8 * 2**20
+
+# The most buckets that one step divides windows into.
+MAX_FAN_OUT = 8192
 
 # Occurrences that a bucket gathers before it sifts out the repeats among them.
 SIFT_EVERY = 2**20
 
+_PARCELS = "bucket long, lane long, parcel binary"
 _OCCURRENCE = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 
 # Stands in for the hash of an occurrence that is known to be a repeat before the shuffle.
@@ -52,7 +60,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     one id are ordered by their hash. Rows with the same id and text are one document, so they get
     the same spans and do not count as repeats of each other.
     """
-    return unpack(_with_spans(docs, window), ["spans"])
+    if window < 1:
+        raise ValueError("A window must hold at least one word")
+    key = document_key(docs)
+    texts = docs.select(key.id.alias("id"), key.variant.alias("variant"), "text")
+    starts = F.sort_array(F.collect_list("start"))
+    spans = (
+        _repeated_windows(texts, window)
+        .groupBy("id", "variant")
+        .agg(let(starts, lambda ordered: _merged(ordered, window)).alias("spans"))
+        .select(F.struct("id", "variant").alias("key"), "spans")
+    )
+    joined = pack(docs, key=key).join(settle(spans), "key", "left")
+    return unpack(joined.withColumn("spans", F.coalesce("spans", F.array())), ["spans"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -68,37 +88,41 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return with_text(marked, text).withColumn("n_removed", removed)
 
 
-def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    if window < 1:
-        raise ValueError("A window must hold at least one word")
-    ship_library(docs.sparkSession)
-    key = document_key(docs)
-    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(text_bytes / BUCKET_BYTES), 8 * partitions)
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The document and the ``start`` of every window that has an earlier twin.
+
+    Until its last step a bucket is too large for one task, so it is dealt into ``lanes``.
+    """
+    ship_library(texts.sparkSession)
+    steps, fan_out = _division(texts)
 
     def parcel_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                yield _parcels(rows, window, buckets)
-
-    repeats = (
-        docs.select(key.id.alias("id"), key.variant.alias("variant"), "text")
-        .mapInArrow(parcel_windows, "bucket long, parcel binary")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "id long, variant long, start int")
-    )
-    spans = repeats.groupBy("id", "variant").agg(F.collect_list("start").alias("starts"))
-    spans = spans.select(
-        F.struct("id", "variant").alias("key"),
-        let(F.sort_array("starts"), lambda starts: _merged(starts, window)).alias("spans"),
-    )
-    joined = pack(docs, key=key).join(settle(spans), "key", "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
-
-
-def _parcels(rows: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """Hash all windows of some documents and pack them into one parcel per bucket."""
+                yield _parcels(*_windows(rows, window), fan_out)
+
+    # Where a repeat is sent depends on its neighbours, so a retried task must see the same ones.
+    # Sorting ensures that for the first step, and storing its parcels for each later one.
+    parcels = texts.sortWithinPartitions("id", "variant").mapInArrow(parcel_windows, _PARCELS)
+    for step in range(1, steps):
+        lanes = parcels.withColumn("lane", F.col("lane") % fan_out ** (steps - step))
+        divide = _divider(fan_out, digit=step - 1)
+        parcels = settle(lanes.groupBy("bucket", "lane").applyInArrow(divide, _PARCELS))
+    repeats = "id long, variant long, start int"
+    return parcels.drop("lane").groupBy("bucket").applyInArrow(_repeats_in_bucket, repeats)
+
+
+def _division(texts: DataFrame) -> tuple[int, int]:
+    """The fewest steps that reach enough buckets, and into how many each of them must divide."""
+    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(text_bytes / BUCKET_BYTES, min(8 * partitions, MAX_FAN_OUT))
+    steps = math.ceil(math.log2(buckets) / math.log2(MAX_FAN_OUT))
+    return steps, math.ceil(buckets ** (1 / steps))
+
+
+def _windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences of all windows in some documents, and the second hash of each."""
     tokens = hash_tokens(rows["text"])
     counts = np.maximum(np.diff(tokens.bounds) - window + 1, 0)
     texts, places = window_starts(tokens.bounds, counts)
@@ -109,36 +133,64 @@ def _parcels(rows: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     found["id"] = rows["id"].to_numpy()[texts]
     found["variant"] = rows["variant"].to_numpy()[texts]
     found["start"] = places
-    routes = rabin_karp(tokens.second_hashes, starts, starts + window) >> np.uint64(16)
+    return found, rabin_karp(tokens.second_hashes, starts, starts + window)
+
+
+def _parcels(
+    found: np.ndarray, routes: np.ndarray, fan_out: int, bucket: int = 0
+) -> pa.RecordBatch:
+    """Divide some occurrences of a bucket by their ``routes``, and pack a parcel for each part."""
+    # The low bits of a polynomial hash are its weakest.
+    routes = routes >> np.uint64(16)
+    lane = xxhash.xxh32_intdigest(found[:1].tobytes())
 
     # A known repeat needs no particular bucket, so the copies of a frequent window are spread out.
-    is_repeat = ~_is_earliest(found)
+    is_repeat = _is_repeat(found)
     found["hash"][is_repeat] = _KNOWN_REPEAT
-    routes[is_repeat] += starts[is_repeat].astype(np.uint64)
+    routes[is_repeat] += np.flatnonzero(is_repeat).astype(np.uint64)
 
-    routes = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(routes, kind="stable")
-    found, routes = found[order], routes[order].astype(np.int64)
-    firsts = np.flatnonzero(np.diff(routes, prepend=-1))
+    parts = (routes % np.uint64(fan_out)).astype(np.uint16)
+    order = np.argsort(parts, kind="stable")
+    found, parts = found[order], parts[order].astype(np.int64)
+    firsts = np.flatnonzero(np.diff(parts, prepend=-1))
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [
         compressor.compress(_to_planes(found[start:end]))
         for start, end in pairwise([*firsts, len(found)])
     ]
-    return pa.record_batch({"bucket": routes[firsts], "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch(
+        {
+            "bucket": bucket * fan_out + parts[firsts],
+            "lane": np.full(len(firsts), lane),
+            "parcel": pa.array(parcels, pa.binary()),
+        }
+    )
+
+
+def _divider(fan_out: int, digit: int) -> Callable:
+    """A further step, which divides a lane by one digit of its hashes in base ``fan_out``."""
+
+    def divide(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for found in _unpacked(batches):
+            routes = found["hash"] // np.uint64(fan_out**digit)
+            yield _parcels(found, routes, fan_out, bucket=key[0].as_py())
+
+    return divide
 
 
 def _repeats_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through a bucket's parcels, keeping the earliest occurrence of each window so far."""
     earliest = np.empty(0, _OCCURRENCE)
     for arrived in _unpacked(batches):
-        found = np.concatenate([earliest, *arrived])
-        is_earliest = _is_earliest(found) & (found["hash"] != _KNOWN_REPEAT)
-        earliest, repeats = _one_per_hash(found[is_earliest]), found[~is_earliest]
+        found = np.concatenate([_one_per_hash(earliest), arrived])
+        is_repeat = _is_repeat(found)
+        earliest, repeats = found[~is_repeat], found[is_repeat]
         yield pa.record_batch({name: repeats[name].copy() for name in ("id", "variant", "start")})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
     arrived, count = [], 0
     for batch in batches:
@@ -146,9 +198,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             arrived.append(_from_planes(decompressor.decompress(parcel.as_py())))
             count += len(arrived[-1])
             if count >= SIFT_EVERY:
-                yield arrived
+                yield np.concatenate(arrived)
                 arrived, count = [], 0
-    yield arrived
+    if arrived:
+        yield np.concatenate(arrived)
 
 
 def _hash_codes(found: np.ndarray) -> np.ndarray:
@@ -156,18 +209,18 @@ def _hash_codes(found: np.ndarray) -> np.ndarray:
     return pa.array(found["hash"].copy()).dictionary_encode().indices.to_numpy()
 
 
-def _is_earliest(found: np.ndarray) -> np.ndarray:
-    """Mark the occurrences that no other with the same hash precedes."""
+def _is_repeat(found: np.ndarray) -> np.ndarray:
+    """Mark the known repeats, and the occurrences that another with the same hash precedes."""
     codes = _hash_codes(found)
-    is_earliest = np.bincount(codes)[codes] == 1
-    contenders = np.flatnonzero(~is_earliest)
+    is_repeat = np.bincount(codes)[codes] > 1
+    contenders = np.flatnonzero(is_repeat)
     for name in ("id", "variant", "start"):
         values, groups = found[name][contenders], codes[contenders]
         least = np.full(len(found), np.iinfo(values.dtype).max, values.dtype)
         np.minimum.at(least, groups, values)
         contenders = contenders[values == least[groups]]
-    is_earliest[contenders] = True
-    return is_earliest
+    is_repeat[contenders] = False
+    return is_repeat | (found["hash"] == _KNOWN_REPEAT)
 
 
 def _one_per_hash(found: np.ndarray) -> np.ndarray:

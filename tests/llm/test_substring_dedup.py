@@ -23,8 +23,9 @@ def kept_by_brute_force(texts, window):
     return kept
 
 
-@pytest.mark.parametrize("window", [1, 6, 20])
-def test_removal_equals_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 8192), (6, 8192), (20, 8192), (6, 4)])
+def test_removal_equals_brute_force(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(substring_dedup, "MAX_FAN_OUT", fan_out)
     draw, shared = random.Random(1), prose(0, 60)
     texts = [prose(seed, draw.randrange(80), vocabulary=3) for seed in range(40)]
     texts += [f"{prose(seed, seed)}\n{shared}\t{prose(-seed, 5)}" for seed in range(1, 30)]
@@ -64,7 +65,7 @@ def test_an_empty_table_has_no_spans(spark):
 def test_a_bucket_may_sift_its_parcels_in_any_portions(monkeypatch):
     def parcel(doc_id):
         rows = pa.record_batch({"id": [doc_id], "variant": [0], "text": ["a b c a b c"]})
-        return substring_dedup._parcels(rows, window=3, buckets=1)
+        return substring_dedup._parcels(*substring_dedup._windows(rows, window=3), fan_out=1)
 
     monkeypatch.setattr(substring_dedup, "SIFT_EVERY", 2)
     batches = substring_dedup._repeats_in_bucket(map(parcel, [4, 2, 9, 1]))
