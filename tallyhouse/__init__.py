@@ -4,4 +4,4 @@ Raw inventory, sales and customer feedback are cleaned, joined into one sale-lev
 analysed for losses, slow deliveries, unlisted products, unloved stock and stale stock counts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,6 +9,12 @@ from tests import made_up
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4)
@@ -19,13 +25,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample of the shop's tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample that is large enough to judge models and estimates on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
