@@ -2,7 +2,8 @@
 
 Normalising and splitting are left to the ``tokenizers`` library, whose Unicode tables define the
 result. To spare it most of the work, texts are first cut into *segments* of about one word, at
-places that no pre-token spans, and each distinct segment of a batch is split once.
+places that no pre-token spans, and each distinct segment of a batch is split once. A segment that
+is just a word is spelled from what the library has made of each of its letters.
 """
 
 import json
@@ -30,7 +31,10 @@ _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # The last byte but one of every white space character beyond ASCII.
 _ENDS_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
-_PROBE = "It's 12 34, isn't it?\n\nYes.  No,\t sir.\r\n é  Σ.. a.b,c !\n"
+# Latin, Greek and Cyrillic letters, which never combine with each other.
+_SIMPLE_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
+_PROBE = "It's 12 34, isn't McÜberlänge ΟΔΟΣ?\n\nYes.  No,\t sir.\r\n é  Σ.. a.b,c !\n"
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,20 @@ class PreTokenizer:
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+        spellings = {letter: "".join(self.split(letter)) for letter in _SIMPLE_LETTERS}
+        self._spellings = {
+            ord(letter): spelled
+            for letter, spelled in spellings.items()
+            if self.split(f"a{letter}a") == [f"a{spelled}a"]
+        }
+        letters = "".join(map(chr, self._spellings))
+        self._word = re.compile(f"([ \n]?)([{letters}]+)")
+        # What a word's opening white space becomes: pre-tokens of its own, or the word's beginning.
+        self._openings = {}
+        for opening in ("", " ", "\n"):
+            *apart, joined = self.split(f"{opening}a")
+            self._openings[opening] = apart, joined[:-1]
+
     def split_all(self, texts: pa.Array) -> PreTokens:
         """Split many texts; a null text is empty."""
         content, text_bounds = utf8(texts)
@@ -90,7 +108,12 @@ class PreTokenizer:
 
         pieces, ends = [], [0]
         for segment in segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            pieces += self.split(segment)
+            if word := self._word.fullmatch(segment):
+                apart, beginning = self._openings[word[1]]
+                pieces += apart
+                pieces.append(beginning + word[2].translate(self._spellings))
+            else:
+                pieces += self.split(segment)
             ends.append(len(pieces))
         coded = pa.array(pieces, pa.string()).dictionary_encode()
         in_order = as_lists(coded.indices, ends).take(segments.indices)
