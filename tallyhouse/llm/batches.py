@@ -59,6 +59,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings(values: pa.Array) -> Iterator[str]:
+    """The items of a string array, turned into Python objects a few thousand at a time."""
+    for start in range(0, len(values), 4096):
+        yield from values.slice(start, 4096).to_numpy(zero_copy_only=False)
+
+
 def cut(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes between consecutive bounds, as a binary array that shares their memory."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]

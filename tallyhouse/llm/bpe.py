@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.batches import as_lists, bounds_of, extend
+from tallyhouse.llm.batches import as_lists, bounds_of, extend, slices, strings
 from tallyhouse.llm.pretokens import (
     SLICE_BYTES,
     SPECIAL_MARK,
@@ -43,14 +43,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_rows(rows: pa.RecordBatch) -> list[pa.Array]:
-        found = pre_tokenizer(shared.value).split_all(rows["text"])
-        encoder = prefix_encoder(shared.value)
-        ids, lengths = array("i"), []
-        for pre_token in found.distinct.to_numpy(zero_copy_only=False):
-            encoded = encoder.encode(pre_token)
-            ids.extend(encoded)
-            lengths.append(len(encoded))
-        return [expand(found, np.array(ids, np.int32), lengths)]
+        return [_encode_texts(rows["text"], shared.value)]
 
     return extend(docs, "text", "ids array<int>", encode_rows, SLICE_BYTES)
 
@@ -62,21 +55,26 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     a decoder in the file, the tokens are joined by spaces. Null and unknown ids are skipped, and a
     null list decodes to the empty text.
     """
-    spellings, separator = _spellings(tokenizer)
-    shared = encoded.sparkSession.sparkContext.broadcast(spellings)
+    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode_rows(rows: pa.RecordBatch) -> list[pa.Array]:
-        spellings = shared.value
-        ids = rows["ids"].flatten().fill_null(-1).to_numpy()
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        bounds = bounds_of(rows["ids"].value_lengths().fill_null(0).to_numpy())
-        known_bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        joined = pc.binary_join(as_lists(tokens.drop_null(), known_bounds), separator)
-        return [pa.array([text.decode(errors="replace") for text in joined.to_pylist()])]
+        return [_decode_lists(rows["ids"], shared.value)]
 
     return extend(encoded, "ids", "decoded string", decode_rows, _DECODED_AT_ONCE)
 
 
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(rows: pa.RecordBatch) -> list[pa.Array]:
+        ids = _encode_texts(rows["text"], shared.value)
+        parts = slices(pa.record_batch({"ids": ids}), "ids", _DECODED_AT_ONCE)
+        return [ids, pa.concat_arrays([_decode_lists(part["ids"], shared.value) for part in parts])]
+
+    return extend(docs, "text", "ids array<int>, decoded string", there_and_back, SLICE_BYTES)
+
+
 class PrefixEncoder:
     """Encodes single pre-tokens by dynamic programming over their prefixes."""
 
@@ -159,6 +157,28 @@ def prefix_encoder(file: TokenizerFile) -> PrefixEncoder:
     return PrefixEncoder(file)
 
 
+def _encode_texts(texts: pa.Array, file: TokenizerFile) -> pa.ListArray:
+    """Encode each distinct pre-token of the texts once."""
+    found, encoder = pre_tokenizer(file).split_all(texts), prefix_encoder(file)
+    ids, lengths = array("i"), []
+    for pre_token in strings(found.distinct):
+        encoded = encoder.encode(pre_token)
+        ids.extend(encoded)
+        lengths.append(len(encoded))
+    return expand(found, np.array(ids, np.int32), lengths)
+
+
+def _decode_lists(lists: pa.ListArray, file: TokenizerFile) -> pa.Array:
+    spellings, separator = _spellings(file)
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    known_bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
+    joined = pc.binary_join(as_lists(tokens.drop_null(), known_bounds), separator)
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
+
+
+@lru_cache(maxsize=2)
 def _spellings(file: TokenizerFile) -> tuple[pa.Array, bytes]:
     """The bytes that each id decodes to, and those that go between two tokens."""
     settings = file.settings()

@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import as_lists, bounds_of, cut, utf8
+from tallyhouse.llm.batches import as_lists, bounds_of, cut, strings, utf8
 
 # Precedes a special token among pre-tokens. The byte-level alphabet has no space of its own.
 SPECIAL_MARK = " "
 
 # Larger slices have fewer distinct words for their size.
-SLICE_BYTES = 12 * 2**20
+SLICE_BYTES = 6 * 2**20
 
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
@@ -107,7 +107,7 @@ class PreTokenizer:
         segments = cut(content, edges).dictionary_encode()
 
         pieces, ends = [], [0]
-        for segment in segments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+        for segment in strings(segments.dictionary.cast(pa.large_string())):
             if word := self._word.fullmatch(segment):
                 apart, beginning = self._openings[word[1]]
                 pieces += apart

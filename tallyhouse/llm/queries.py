@@ -67,8 +67,8 @@ def encoded_documents(
 ) -> DataFrame:
     """Encode and decode every document, and return digests of the ids and of the decoded text."""
     tokenizer = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded.drop("text"), tokenizer).select(
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

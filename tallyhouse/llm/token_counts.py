@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import as_lists, bounds_of, extend, owners, slices, sum_within
+from tallyhouse.llm.batches import as_lists, bounds_of, extend, owners, slices, strings, sum_within
 from tallyhouse.llm.pretokens import SLICE_BYTES, SPECIAL_MARK, TokenizerFile, pre_tokenizer
 from tallyhouse.runtime import settle, ship_library
 
@@ -74,7 +74,7 @@ def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
         model = pre_tokenizer(tokenizer.value).model
         counts = [
             1 if pre_token.startswith(SPECIAL_MARK) else len(model.tokenize(pre_token))
-            for pre_token in rows["pre_token"].to_numpy(zero_copy_only=False)
+            for pre_token in strings(rows["pre_token"])
         ]
         return [pa.array(counts, pa.int64())]
 

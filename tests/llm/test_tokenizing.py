@@ -37,6 +37,11 @@ def test_any_text_gets_the_library_s_ids(tokenizer, library, text):
     assert encoded_locally(tokenizer, text) == ids_of(library, text)
 
 
+def test_every_letter_is_spelled_as_by_the_library(tokenizer, library):
+    text = "".join(f" {letter}\n{letter}x{letter}," for letter in map(chr, range(0x600)))
+    assert encoded_locally(tokenizer, text) == ids_of(library, text)
+
+
 def test_every_token_s_text_is_encoded_as_by_the_library(tokenizer, library):
     encoder = bpe.prefix_encoder(tokenizer)
     for token in tokenizer.settings()["model"]["vocab"]:
@@ -64,6 +69,7 @@ def test_encoding_and_decoding_equal_the_library(spark, tokenizer, library):
     docs = with_clashes(table(spark, ROWS))
     found = bpe.decode(bpe.encode(docs, tokenizer), tokenizer).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(ROWS)
+    assert bpe.round_trip(docs, tokenizer).collect() == found
     for row in found:
         assert row.ids == ids_of(library, row.text)
         assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
