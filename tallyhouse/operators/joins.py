@@ -5,7 +5,6 @@ and never on the optional side of an outer join. The joins here salt crowded key
 with a crowded key get a salt, and only their partners on the other side are repeated.
 """
 
-import math
 import statistics
 from collections import defaultdict
 from collections.abc import Mapping, Sequence

@@ -143,8 +143,23 @@ def test_checkpoints_and_scratch_space_are_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_settling_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING)
+    settled = runtime.settle(spark.range(50).repartition(3, "id"))
+    assert spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING) == before
+    assert settled.count() == settled.distinct().count() == 50
+
+
+def test_the_library_is_shipped_once_through_the_shared_folder(spark):
+    for _ in range(2):
+        runtime.ship_library(spark)
+    (shipped,) = spark.sparkContext.listFiles
+    assert runtime.shared_folder(spark).removeprefix("file:") in shipped
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
