@@ -21,8 +21,13 @@ KEPT_VERSIONS = 5
 # This many pieces of an appended table, each covering equally many batches, are merged into one.
 PIECES_PER_MERGE = 8
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB would otherwise reserve some 70 MB of disk for each store of each partition.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def arriving(
@@ -122,14 +127,14 @@ def append_compacted(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries with their state in RocksDB, not on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    open_settings = [name for name in _STATE_ON_DISK if not spark.conf.get(name, None)]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def _drain(batch: DataFrame) -> None:
