@@ -3,9 +3,11 @@
 1. Documents with the same words collapse into one *node*, however many there are.
 2. Nodes are shuffled on their MinHash band hashes. Nodes that share a hash form a *bucket*; of
    several buckets with the same members only the first is kept.
-3. A large bucket is cut into blocks, and each pair of blocks is a *tile* for one task. A small
-   bucket is a single tile. Tiles get the texts and verify candidates on full n-gram sets.
-4. A tile returns a row per node, never per pair: its links there, and the smallest node that it
+3. In crowded buckets, each node is compared with one central text. Those close enough to it are a
+   *clique*: all are linked to each other, and no two of them need to meet.
+4. A crowded bucket is cut into blocks, and each pair of blocks that is still undecided is a *tile*
+   for one task. A small bucket is a single tile. Tiles verify candidates on full n-gram sets.
+5. A tile returns a row per node, never per pair: its links there, and the smallest node that it
    reaches. Connected components of those rows are the classes.
 """
 
@@ -19,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, slices
+from tallyhouse.llm.cliques import choose_hubs, find_cliques
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import MAX_BANDS, Banding, jaccard_matrix, ngram_hashes
-from tallyhouse.llm.rows import KEY_TYPE, document_key, pack, unpack
-from tallyhouse.operators.joins import balanced_join, measure_crowding
+from tallyhouse.llm.rows import KEY_TYPE, document_key, pack, spread_join, unpack
 from tallyhouse.runtime import settle, ship_library
 
 # Signatures are computed on this much text at a time, so that its hashes stay in the CPU's cache.
@@ -60,15 +62,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -
 
     ``n_links`` counts the other rows at or above the threshold, and ``n_copies`` those among them
     that have the very same words. A class is a connected component of links, named by its smallest
-    id. Counting every link takes work quadratic in the distinct texts of one bucket, spread over
-    tiles; ``drop_near_duplicates`` does without.
+    id. The work on a large group of close variants of one text grows in proportion to its size.
+    Only texts that stray further from it are compared with the whole group, spread over tiles.
 
     Words are compared unchanged. A text shorter than an n-gram matches only the same words, and all
     null, empty and blank texts are copies of each other. Repeated rows are copies too. A null id
     counts as the largest 64-bit number; classes whose smallest ids are equal get the same name.
     """
     corpus = _Corpus(docs, similarity)
-    verified = corpus.verify(_in_all_tiles(corpus.members, similarity.block_size))
+    verified = _all_links(corpus)
     roots = connected_components(verified)
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
@@ -81,7 +83,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -
             "copies - 1 AS n_copies",
         )
     )
-    return _spread_join(corpus.sketches, classes, "digest", "key").select(
+    return spread_join(corpus.sketches, classes, "digest", "key").select(
         "doc_id", "class_id", "n_links", "n_copies"
     )
 
@@ -96,9 +98,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     corpus = _Corpus(docs, similarity)
     size = similarity.block_size
     roots = connected_components(corpus.verify(_in_own_block(corpus.members, size)))
-    unfinished = corpus.members.where(F.col("load") > size)
-    if unfinished.count():
-        more = corpus.verify(_in_undecided_tiles(unfinished, roots, size))
+    if corpus.crowded.count():
+        more = corpus.verify(_in_undecided_tiles(corpus.crowded, roots, size))
         roots = connected_components(roots.unionByName(more.drop("links")))
 
     survivors = corpus.nodes.join(roots, "node", "anti").select(F.col("node").alias("key"))
@@ -125,9 +126,19 @@ class _Corpus:
             )
         )
         self.members = settle(_bucket_members(self.nodes))
+        self.crowded = self.members.where(F.col("load") > similarity.block_size)
 
-    def verify(self, seats: DataFrame) -> DataFrame:
-        """Send each node, in ``block`` of ``bucket``, to the tiles with the blocks it ``meets``."""
+    def with_texts(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``text`` of each ``node``."""
+        once = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+        texts = self.texts.selectExpr("key AS node", "text").withColumn("place", once)
+        return texts.where("place = 1").drop("place").join(settle(wanted), "node")
+
+    def verify(self, seats: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
+        """Send each node, in ``block`` of ``bucket``, to the tiles with the blocks it ``meets``.
+
+        Links within one of the ``cliques`` are not counted.
+        """
         tiles = F.transform(
             "meets",
             lambda other: F.struct(
@@ -138,24 +149,39 @@ class _Corpus:
             ),
         )
         wanted = seats.groupBy("node").agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
-        wanted = settle(wanted.join(self.nodes.select("node", "copies", "bands"), "node"))
-
-        once = F.row_number().over(Window.partitionBy("node").orderBy("node"))
-        texts = self.texts.selectExpr("key AS node", "text").withColumn("place", once)
+        wanted = wanted.join(self.nodes.select("node", "copies", "bands"), "node")
+        clique = F.col("node")
+        if cliques is not None:
+            wanted = wanted.join(cliques, "node", "left")
+            clique = F.coalesce("root", "node")
         similarity = self.similarity
 
         def verify_tile(tile: pa.Table) -> pa.Table:
             return _verify_tile(tile, similarity)
 
         return settle(
-            texts.where("place = 1")
-            .join(wanted, "node")
-            .select("node", "copies", "bands", "text", F.inline("tiles"))
+            self.with_texts(wanted)
+            .select("node", clique.alias("clique"), "copies", "bands", "text", F.inline("tiles"))
             .groupBy("bucket", "low", "high")
             .applyInArrow(verify_tile, f"node {KEY_TYPE}, root {KEY_TYPE}, links long")
         )
 
 
+def _all_links(corpus: _Corpus) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``links`` that between them count every link once."""
+    similarity = corpus.similarity
+    size = similarity.block_size
+    small = corpus.members.where(F.col("load") <= size)
+    if not corpus.crowded.count():
+        return corpus.verify(_in_own_block(small, size))
+    followers = choose_hubs(corpus.crowded).join(corpus.nodes.select("node", "copies"), "node")
+    proven = find_cliques(corpus.with_texts(followers), similarity.ngram, similarity.threshold)
+    cliques = proven.drop("links")
+    seats = _in_own_block(_in_mixed_buckets(small, cliques), size)
+    undecided = _in_undecided_tiles(corpus.crowded, cliques, size).select(seats.columns)
+    return corpus.verify(seats.unionByName(undecided), cliques).unionByName(proven)
+
+
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row, a digest of its words, its size in block places, and its band hashes."""
     banding = similarity.banding
@@ -196,7 +222,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .groupBy("load", "members_hash", "second_members_hash")
         .agg(F.min_by("bucket", F.pmod("bucket", F.lit(MAX_BANDS))).alias("bucket"))
     )
-    return _spread_join(banded, shared.select("bucket", "load"), "bucket", "node")
+    return spread_join(banded, shared.select("bucket", "load"), "bucket", "node")
+
+
+def _in_mixed_buckets(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The members of those small buckets that do not lie wholly within one clique."""
+    clique, bucket = F.coalesce("root", "node"), Window.partitionBy("bucket")
+    is_mixed = F.min(clique).over(bucket) != F.max(clique).over(bucket)
+    marked = members.join(cliques, "node", "left").withColumn("is_mixed", is_mixed)
+    return marked.where("is_mixed").select(members.columns)
 
 
 def _blocks(load: Column, block_size: int) -> Column:
@@ -207,14 +241,6 @@ def _any_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), blocks)
 
 
-def _in_all_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Seat the members so that every two of a bucket meet."""
-    blocks = _blocks(F.col("load"), block_size)
-    return members.withColumns(
-        {"block": _any_block(blocks), "meets": F.sequence(F.lit(0), blocks - 1)}
-    )
-
-
 def _in_own_block(members: DataFrame, block_size: int) -> DataFrame:
     """Seat each member once. Every bucket draws other blocks, so a tight group gets connected."""
     block = _any_block(_blocks(F.col("load"), block_size))
@@ -236,7 +262,7 @@ def _in_undecided_tiles(members: DataFrame, roots: DataFrame, block_size: int) -
     outer = _blocks(F.col("load") - F.col("largest.load"), block_size)
     block = F.when(is_inside, outer + _any_block(inner)).otherwise(_any_block(outer))
     meets = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    seated = _spread_join(classed, largest, "bucket", "node").where(outer > 0)
+    seated = spread_join(classed, largest, "bucket", "node").where(outer > 0)
     return seated.withColumns({"block": block, "meets": meets})
 
 
@@ -244,14 +270,15 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each linked node of a tile, the smallest node it reaches and the rows it is linked to.
 
     A pair may meet in many tiles. It is counted in just one: that of its own two blocks in the
-    first band where it agrees.
+    first band where it agrees. A pair from one clique is counted in none.
     """
     keys = tile["node"].combine_chunks()
     tile = tile.take(np.lexsort([keys.field("variant").to_numpy(), keys.field("id").to_numpy()]))
     nodes, texts, bands = (tile[name].combine_chunks() for name in ("node", "text", "bands"))
     linked = jaccard_matrix(*ngram_hashes(texts, similarity.ngram)) >= similarity.threshold
 
-    counted = linked & ~np.eye(len(tile), dtype=bool)
+    ids, variants = (part.to_numpy() for part in tile["clique"].flatten())
+    counted = linked & ((ids[:, None] != ids) | (variants[:, None] != variants))
     if tile["low"][0] != tile["high"][0]:
         blocks = tile["block"].to_numpy()
         counted &= blocks[:, None] != blocks
@@ -274,7 +301,3 @@ def _smallest_reached(linked: np.ndarray) -> np.ndarray:
             return reached
         np.minimum.at(nearer, reached, nearer.copy())
         reached = nearer[nearer]
-
-
-def _spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    return balanced_join(rows, lookup, key, left_crowding=measure_crowding(rows, key, row_id))

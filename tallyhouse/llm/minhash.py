@@ -1,6 +1,7 @@
 """Word n-grams, their MinHash bands, and exact Jaccard similarity among a bounded set of texts."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -69,6 +70,18 @@ def ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return rabin_karp(tokens.hashes, starts, ends), bounds_of(counts)
 
 
+def paired_jaccard(texts: pa.Array, others: pa.Array, n: int) -> Iterator[float]:
+    """The Jaccard similarity of the full n-gram sets of each text and the other at its place."""
+
+    def ngram_sets(side: pa.Array) -> Iterator[np.ndarray]:
+        grams, bounds = ngram_hashes(side, n)
+        return (np.unique(grams[start:end]) for start, end in pairwise(bounds))
+
+    for own, other in zip(ngram_sets(texts), ngram_sets(others), strict=True):
+        common = len(np.intersect1d(own, other, assume_unique=True))
+        yield common / (len(own) + len(other) - common)
+
+
 def jaccard_matrix(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of the full n-gram sets, from products of their incidence matrix."""
     count = len(bounds) - 1

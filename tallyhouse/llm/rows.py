@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import balanced_join, lookup_join, measure_crowding
 
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: long, variant: long>"
@@ -46,6 +46,11 @@ def look_up(packed: DataFrame, lookup: DataFrame, key: str, spread_by: Column) -
     return joined.drop("spread")
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Join a large table that has one row per key, with the crowded keys of ``rows`` salted."""
+    return balanced_join(rows, lookup, key, left_crowding=measure_crowding(rows, key, row_id))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` or a loop in it uses the result."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
