@@ -114,7 +114,8 @@ class _Corpus:
     def __init__(self, docs: DataFrame, similarity: Similarity):
         ship_library(docs.sparkSession)
         self.similarity = similarity
-        self.key = document_key(docs)
+        # With fields as nullable as a node's, joins need no cast and so no second shuffle of texts.
+        self.key = document_key(docs).cast(KEY_TYPE)
         self.texts = docs.select("doc_id", self.key.alias("key"), "text")
         self.sketches = settle(_sketch(self.texts, similarity))
         self.nodes = settle(

@@ -90,6 +90,16 @@ def test_odd_ids_repeated_rows_and_a_pair_right_at_the_threshold(spark):
     assert sorted(row.text for row in kept.collect()) == ["no id", "same id", "twice", rows[0][1]]
 
 
+def test_the_kept_texts_are_shuffled_once(spark, small_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drop_near_duplicates(queries.read(spark, small_dir, "documents")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange is for the documents, the other for the keys of those that stay.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(table(spark, [])).collect() == []
 
