@@ -228,10 +228,14 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame, cliques: DataFrame) -> DataFrame:
     """The members of those small buckets that do not lie wholly within one clique."""
-    clique, bucket = F.coalesce("root", "node"), Window.partitionBy("bucket")
-    is_mixed = F.min(clique).over(bucket) != F.max(clique).over(bucket)
-    marked = members.join(cliques, "node", "left").withColumn("is_mixed", is_mixed)
-    return marked.where("is_mixed").select(members.columns)
+    clique = F.coalesce("root", "node")
+    mixed = (
+        members.join(cliques, "node", "left")
+        .groupBy("bucket")
+        .agg((F.min(clique) != F.max(clique)).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    return members.join(settle(mixed), "bucket", "semi")
 
 
 def _blocks(load: Column, block_size: int) -> Column:
