@@ -24,7 +24,7 @@ from tallyhouse.llm.batches import as_lists, slices
 from tallyhouse.llm.cliques import choose_hubs, find_cliques
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import MAX_BANDS, Banding, jaccard_matrix, ngram_hashes
-from tallyhouse.llm.rows import KEY_TYPE, document_key, pack, spread_join, unpack
+from tallyhouse.llm.rows import KEY_TYPE, document_key, join_by_load, pack, spread_join, unpack
 from tallyhouse.runtime import settle, ship_library
 
 # Signatures are computed on this much text at a time, so that its hashes stay in the CPU's cache.
@@ -257,17 +257,17 @@ def _in_undecided_tiles(members: DataFrame, roots: DataFrame, block_size: int) -
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classed = settle(classed)
     largest = (
-        classed.groupBy("bucket", "root")
-        .agg(F.sum("places").alias("load"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("load", "root")).alias("largest"))
+        classed.groupBy("bucket", "load", "root")
+        .agg(F.sum("places").alias("places"))
+        .groupBy("bucket", "load")
+        .agg(F.max(F.struct("places", "root")).alias("largest"))
     )
     is_inside = F.col("root") == F.col("largest.root")
-    inner = _blocks(F.col("largest.load"), block_size)
-    outer = _blocks(F.col("load") - F.col("largest.load"), block_size)
+    inner = _blocks(F.col("largest.places"), block_size)
+    outer = _blocks(F.col("load") - F.col("largest.places"), block_size)
     block = F.when(is_inside, outer + _any_block(inner)).otherwise(_any_block(outer))
     meets = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    seated = spread_join(classed, largest, "bucket", "node").where(outer > 0)
+    seated = join_by_load(classed, largest, "bucket", "node").where(outer > 0)
     return seated.withColumns({"block": block, "meets": meets})
 
 

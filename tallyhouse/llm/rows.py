@@ -10,6 +10,9 @@ from tallyhouse.operators.joins import balanced_join, lookup_join, measure_crowd
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: long, variant: long>"
 
+# How much of one key's load meets the same copy of its lookup row.
+LOAD_PER_PIECE = 32
+
 
 def document_key(docs: DataFrame) -> Column:
     """A key that identifies and orders the documents of a table even if ids repeat or are null.
@@ -51,6 +54,18 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> Da
     return balanced_join(rows, lookup, key, left_crowding=measure_crowding(rows, key, row_id))
 
 
+def join_by_load(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Like ``spread_join`` where both sides have each key's ``load``, at least its number of rows.
+
+    Nothing has to be measured then, and every key is salted in proportion to its load.
+    """
+    pieces = F.ceil(F.col("load") / LOAD_PER_PIECE)
+    salted = rows.withColumn("piece", F.pmod(F.xxhash64(row_id), pieces))
+    repeated = lookup.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # The planner sizes the lookup as it was before being repeated, and might broadcast it.
+    return salted.join(repeated.drop("load").hint("merge"), [key, "piece"]).drop("piece")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` or a loop in it uses the result."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
