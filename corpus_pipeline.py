@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, importance, mixing, queries
+from tallyhouse.llm.batches import bound_batches
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.rows import pack, unpack, with_text
 from tallyhouse.llm.substring_dedup import remove_repeats
@@ -20,17 +21,20 @@ from tallyhouse.runtime import scratch_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards those labelled good."""
+    bound_batches(spark)
     judged = importance.select_quality(_sheltered(docs), queries.read(spark, sf_dir, "labels"))
     return _restored(judged.where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage that has occurred before, and drop the documents left without a word."""
+    bound_batches(spark)
     cut = _restored(remove_repeats(_sheltered(docs)))
     return with_text(cut, F.col("text")).where(F.col("text").rlike(NON_SPACE))
 
@@ -44,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids`` and their number, ``n_tokens``."""
+    bound_batches(spark)
     encoded = bpe.encode(docs, queries.tokenizer_file(queries.ENCODING_TOKENIZER))
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("long"))
 

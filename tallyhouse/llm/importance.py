@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import extend, owners, slices, sum_within
+from tallyhouse.llm.batches import extend, owners, releasing, slices, sum_within
 from tallyhouse.llm.words import hash_tokens, rabin_karp
 from tallyhouse.operators.ranking import rank_all
 from tallyhouse.runtime import materialize, ship_library
@@ -133,6 +133,7 @@ def _good_documents(population: int, labelled: int, good: int) -> int:
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     ship_library(docs.sparkSession)
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import as_lists, slices
+from tallyhouse.llm.batches import as_lists, releasing, slices
 from tallyhouse.llm.cliques import choose_hubs, find_cliques
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import MAX_BANDS, Banding, jaccard_matrix, ngram_hashes
@@ -187,6 +187,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row, a digest of its words, its size in block places, and its band hashes."""
     banding = similarity.banding
 
+    @releasing
     def sketch_batches(batches):
         for batch in batches:
             for rows in slices(batch, "text", _SKETCH_BYTES):

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import slices
+from tallyhouse.llm.batches import releasing, slices
 from tallyhouse.llm.rows import document_key, let, pack, unpack, with_text
 from tallyhouse.llm.words import NON_SPACE, SPACE, hash_tokens, rabin_karp, window_starts
 from tallyhouse.runtime import settle, ship_library
@@ -41,6 +41,9 @@ MAX_FAN_OUT = 8192
 # Occurrences that a bucket gathers before it sifts out the repeats among them.
 SIFT_EVERY = 2**20
 
+# Text that is hashed at a time; the working arrays are several times the size of the windows.
+_HASHED_BYTES = 2**20
+
 _PARCELS = "bucket long, lane long, parcel binary"
 _OCCURRENCE = np.dtype([("hash", "<u8"), ("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
 
@@ -96,6 +99,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     ship_library(texts.sparkSession)
     steps, fan_out = _division(texts)
 
+    @releasing
     def parcel_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
@@ -123,6 +127,12 @@ def _division(texts: DataFrame) -> tuple[int, int]:
 
 def _windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The occurrences of all windows in some documents, and the second hash of each."""
+    hashed = [_hash_windows(part, window) for part in slices(rows, "text", _HASHED_BYTES)]
+    found, second_hashes = zip(*hashed, strict=True)
+    return np.concatenate(found), np.concatenate(second_hashes)
+
+
+def _hash_windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = hash_tokens(rows["text"])
     counts = np.maximum(np.diff(tokens.bounds) - window + 1, 0)
     texts, places = window_starts(tokens.bounds, counts)
