@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning import inventory
 from tallyhouse.functions.cells import calendar_date
 from tallyhouse.operators.dedupe import keep_last
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, sift
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.schemas import INVENTORY, SALES, SEQUENCE, Source
 from tallyhouse.sources.store import Draft, Store
@@ -32,8 +32,11 @@ def merge_inventory(master: DataFrame, updates: DataFrame, as_of: date) -> DataF
         .withColumn("counted", calendar_date(F.col("last_review"), day_first=False))
         .withColumn("counted", F.when(F.col("counted") <= as_of, F.col("counted")))
     )
+    # Folded into one column, a row takes its recency through the shuffle once, not once per cell.
+    cells = F.struct(*master.drop("sku_id", "is_new").columns)
     recency = f"struct(counted, is_incoming, {SEQUENCE})"
-    return keep_last(rows, "sku_id", recency, is_new="bool_and(is_new)").select(*master.columns)
+    kept = keep_last(rows.withColumn("cells", cells), "sku_id", recency, is_new="bool_and(is_new)")
+    return kept.select("sku_id", "is_new", "cells.*").select(*master.columns)
 
 
 def load_current_master(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -51,9 +54,11 @@ def merge_sales(stored: DataFrame, updates: DataFrame) -> DataFrame:
     stored = _with_defaults(blank_missing(stored, SALES), outcome="unchanged")
     keyed = blank_missing(updates, SALES).where(f"{key} IS NOT NULL")
     latest = materialize(keep_last(keyed, key, SEQUENCE))
-    untouched = lookup_join(stored, latest.select(key), key, "anti", row_id=SEQUENCE)
+    candidates, others = sift(stored, latest, key)
+    unmatched = lookup_join(candidates, latest.select(key), key, "anti", row_id=SEQUENCE)
+    untouched = others.unionByName(unmatched)
     corrected = (
-        lookup_join(stored, latest.select(key), key, row_id=SEQUENCE)
+        lookup_join(candidates, latest.select(key), key, row_id=SEQUENCE)
         .where("outcome != 'inserted'")
         .selectExpr(key, "'updated' AS outcome")
         .distinct()

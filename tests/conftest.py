@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.session import local_session
 from tests import made_up
 
@@ -45,3 +46,26 @@ def empty_dir(tmp_path_factory) -> str:
     """Tables without rows, apart from the saved filters."""
     tables = {"saved_filters": made_up.FILTERS}
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def large_lookups(monkeypatch) -> None:
+    """Treat every lookup table as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+
+@pytest.fixture
+def rows_given_to(monkeypatch):
+    """Count the rows of the first argument in each call of a module's function."""
+
+    def watch(module, name: str) -> list[int]:
+        counts, function = [], getattr(module, name)
+
+        def counting(rows, *args, **options):
+            counts.append(rows.count())
+            return function(rows, *args, **options)
+
+        monkeypatch.setattr(module, name, counting)
+        return counts
+
+    return watch
