@@ -168,10 +168,11 @@ def write_feedback(draft: Draft, raw: DataFrame) -> DataFrame:
 def write_truth(draft: Draft, rows: DataFrame, as_of: date) -> DataFrame:
     """Write the truth table with a folder per month, so that a period opens only its own files.
 
-    Rows are rebalanced first: Spark then splits busy months and writes files of a good size.
+    Each task of the last join writes its own rows, a file per month. Gathering the months first
+    would give fewer files, but shuffle as many bytes as both joins together.
     """
     draft.notes["as_of"] = as_of.isoformat()
-    by_month = rows.withColumn(MONTH, month_label("sale_date")).hint("rebalance", MONTH)
+    by_month = rows.withColumn(MONTH, month_label("sale_date"))
     return draft.write(TRUTH, by_month, partitions=[MONTH])
 
 
