@@ -8,6 +8,7 @@ from tallyhouse.sources.store import Draft
 JOBS = [
     queries.truth_table,
     queries.dashboard_refresh,
+    queries.filter_summaries,
 ]
 
 
