@@ -9,6 +9,7 @@ JOBS = [
     queries.truth_table,
     queries.dashboard_refresh,
     queries.filter_summaries,
+    queries.findings_report,
 ]
 
 
