@@ -83,14 +83,18 @@ def roll_up_per_filter(
     filters: Mapping[int, SaleFilter],
     grains: Sequence[Keys],
     of: Sequence[str] | None = None,
+    gather_by: Keys = (),
 ) -> list[DataFrame]:
     """For each grain, rolled-up facts of the sales that pass each filter, with its ``filter_id``.
 
     A sale may pass many filters. Rather than repeating it for each, every sale gets a bit mask of
     those it passes. One scan rolls up by mask, and only the roll-ups are repeated per filter.
+
+    ``gather_by`` names keys with many values, such as the SKU. Their rows are brought together
+    before they are repeated, so that totals by filter and those keys need no further shuffle.
     """
     groups = list(batched(filters.items(), FILTERS_PER_MASK)) or [()]
-    rolled = [_roll_up_by_mask(facts, dict(group), grains, of) for group in groups]
+    rolled = [_roll_up_by_mask(facts, dict(group), grains, of, gather_by) for group in groups]
     return [stack(of_grain) for of_grain in zip(*rolled, strict=True)]
 
 
@@ -126,6 +130,7 @@ def _roll_up_by_mask(
     filters: Mapping[int, SaleFilter],
     grains: Sequence[Keys],
     of: Sequence[str] | None,
+    gather_by: Keys,
 ) -> list[DataFrame]:
     conditions = [chosen.condition() for chosen in filters.values()]
     bits = (holds(passes).cast("bigint") * (1 << bit) for bit, passes in enumerate(conditions))
@@ -133,4 +138,8 @@ def _roll_up_by_mask(
     masked = passing.withColumn("mask", sum(bits, F.lit(0)))
     in_mask = {key: F.expr(f"(mask & {1 << bit}) != 0") for bit, key in enumerate(filters)}
     rolled = roll_up_many(masked, [("mask", *grain) for grain in grains], of)
+    if gather_by:
+        # Without a count, Spark would size the tasks for rows that are not yet repeated.
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rolled = [rows.repartition(tasks, *gather_by) for rows in rolled]
     return [per_filter(rows, in_mask) for rows in rolled]

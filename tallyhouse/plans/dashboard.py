@@ -81,7 +81,7 @@ def panels(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
     by_labels, (by_sku,) = concurrently(
         facts.sparkSession,
         lambda: roll_up_per_filter(facts, filters, GRAINS),
-        lambda: roll_up_per_filter(online_or_not, filters, [sku_grain], sku_figures),
+        lambda: roll_up_per_filter(online_or_not, filters, [sku_grain], sku_figures, ["sku_id"]),
     )
 
     def source_for(keys: Keys) -> DataFrame:
