@@ -9,6 +9,7 @@ from tallyhouse.analytics import overview, profit, service
 from tallyhouse.analytics.facts import Keys, roll_up_many
 from tallyhouse.analytics.filters import SaleFilter, roll_up_per_filter, with_every_filter
 from tallyhouse.operators.frames import stack, unfold
+from tallyhouse.runtime import concurrently
 
 # The keys of the document: one for each headline figure, and one for each of the three maps.
 KPI_KEYS = {
@@ -26,7 +27,8 @@ WAREHOUSE_TICKETS = "bodegas_tickets"
 
 KPI_SECTION = "kpi"
 
-_GRAINS = (("sku_id",), service.ZONE)
+_SKU = ("sku_id",)
+_GRAINS = (_SKU, service.ZONE)
 _FIGURES = ("sales", "ghosts", "tickets", "revenue", "ghost_revenue", "margin", "nps")
 
 
@@ -36,8 +38,16 @@ def summary_entries(facts: DataFrame) -> DataFrame:
 
 
 def entries_per_filter(facts: DataFrame, filters: Mapping[int, SaleFilter]) -> DataFrame:
-    """The ``summary_entries`` of the sales that pass each filter, all from the same scan."""
-    by_sku, by_zone = roll_up_per_filter(facts, filters, _GRAINS, _FIGURES)
+    """The ``summary_entries`` of the sales that pass each filter.
+
+    The many SKUs need only margin and revenue, so they are rolled up apart from the zones.
+    ``facts`` are read once for each of the two, and should come from a stored table.
+    """
+    (by_sku,), (by_zone,) = concurrently(
+        facts.sparkSession,
+        lambda: roll_up_per_filter(facts, filters, [_SKU], ["margin", "revenue"], gather_by=_SKU),
+        lambda: roll_up_per_filter(facts, filters, [service.ZONE], _FIGURES),
+    )
     return _entries(by_sku, with_every_filter(by_zone, filters), within=("filter_id",))
 
 
