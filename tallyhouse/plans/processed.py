@@ -179,5 +179,5 @@ def write_truth(draft: Draft, rows: DataFrame, as_of: date) -> DataFrame:
 def rebuild_truth(draft: Draft, as_of: date) -> DataFrame:
     """Write the truth table from the clean tables that the draft holds."""
     clean = read_tables(draft, CLEAN)
-    rows = truth.assemble(clean, truth.measure_hot_keys(clean), stored=True)
+    rows = truth.assemble(clean, truth.measure_hot_keys(clean))
     return write_truth(draft, rows, as_of)
